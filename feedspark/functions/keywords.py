@@ -19,6 +19,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SPACE_RUN = re.compile(r"\s+")
 
@@ -28,7 +29,7 @@ def normal_form(text: str) -> str:
     return _SPACE_RUN.sub(" ", unicodedata.normalize("NFC", text)).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normal_form_udf(keywords: pd.Series) -> pd.Series:
     return keywords.map(normal_form, na_action="ignore")
 

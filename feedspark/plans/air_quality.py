@@ -143,3 +143,169 @@ def sido_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def pm10_diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.pm10_diurnal_profile(_readings(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the result of each job above, over the landed
+# tables registered as views under their own names.  The tests compare every
+# job with its statement.
+
+# Instant of the feed's 'yyyy-MM-dd HH:mm' Korean wall-clock text; '24:00' is next-day midnight.
+EVENT_TIME_SQL = r"""CASE WHEN regexp_full_match(dataTime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+      AND try_strptime(substr(dataTime, 1, 10), '%Y-%m-%d') IS NOT NULL
+      AND ((TRY_CAST(substr(dataTime, 12, 2) AS INT) <= 23 AND TRY_CAST(substr(dataTime, 15, 2) AS INT) <= 59)
+           OR substr(dataTime, 12, 5) = '24:00')
+    THEN timezone('Asia/Seoul', CAST(try_strptime(substr(dataTime, 1, 10), '%Y-%m-%d') AS TIMESTAMP)
+         + to_hours(TRY_CAST(substr(dataTime, 12, 2) AS BIGINT))
+         + to_minutes(TRY_CAST(substr(dataTime, 15, 2) AS BIGINT))) END"""
+
+
+def decimal_sql(column: str) -> str:
+    """DuckDB expression: trimmed text parsed as a plain decimal, else null."""
+    t = rf"regexp_replace({column}, '^\s+|\s+$', '', 'g')"
+    return rf"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST({t} AS DOUBLE) END)"
+
+
+AIR_COLUMNS_SQL = "dataTime, sidoName, stationName, so2Value, coValue, o3Value, no2Value, pm10Value"
+
+# Records of response.body.items of every response that is one complete JSON document.
+ITEMS_SQL = r"""items AS (
+    SELECT response_id, status, fetched_at, unnest(json_extract(body, '$.response.body.items[*]')) AS it
+    FROM air_responses
+    WHERE json_valid(body) AND json_type(body, '$.response.body.items') = 'ARRAY')"""
+
+ITEM_COLUMNS_SQL = """json_extract_string(it, '$.dataTime') AS dataTime, json_extract_string(it, '$.sidoName') AS sidoName,
+    json_extract_string(it, '$.stationName') AS stationName, json_extract_string(it, '$.so2Value') AS so2Value,
+    json_extract_string(it, '$.coValue') AS coValue, json_extract_string(it, '$.o3Value') AS o3Value,
+    json_extract_string(it, '$.no2Value') AS no2Value, json_extract_string(it, '$.pm10Value') AS pm10Value"""
+
+SEOUL_READINGS_SQL = f"""WITH {ITEMS_SQL},
+rows AS (SELECT {ITEM_COLUMNS_SQL} FROM items WHERE status = 200)
+SELECT * FROM rows WHERE sidoName = '서울'"""
+
+AIR_RESPONSE_CHECK_SQL = """SELECT response_id,
+    CASE WHEN status IS NULL OR status <> 200 THEN 'bad_status'
+         WHEN body IS NULL OR body = '' THEN 'no_body'
+         WHEN NOT json_valid(body) THEN 'not_json'
+         WHEN json_type(body, '$.response.body.items') IS DISTINCT FROM 'ARRAY' THEN 'no_items'
+         ELSE 'ok' END AS outcome,
+    CASE WHEN status = 200 AND json_valid(body) AND json_type(body, '$.response.body.items') = 'ARRAY'
+         THEN CAST(json_array_length(body, '$.response.body.items') AS INT) END AS item_count
+FROM air_responses"""
+
+STATUS_GATE_SQL = "SELECT * FROM air_responses WHERE status = 200"
+
+AIR_REQUEST_PLAN_SQL = """WITH ok AS (
+    SELECT params['sidoName'] AS sidoName, fetched_at,
+           TRY_CAST(json_extract_string(body, '$.response.body.totalCount') AS DOUBLE) AS total
+    FROM air_responses
+    WHERE status = 200 AND json_valid(body) AND json_type(body, '$.response.body.items') = 'ARRAY'),
+latest AS (
+    SELECT sidoName, total, row_number() OVER (PARTITION BY sidoName ORDER BY fetched_at DESC, total DESC NULLS LAST) AS rn
+    FROM ok WHERE sidoName IS NOT NULL)
+SELECT sidoName, CAST(p AS INT) AS page_no, 100 AS num_rows
+FROM latest, unnest(generate_series(1, CAST(ceil(total / 100) AS BIGINT))) AS t(p)
+WHERE rn = 1 AND ceil(total / 100) >= 1"""
+
+AIR_EVENT_TIME_SQL = f"SELECT {AIR_COLUMNS_SQL}, {EVENT_TIME_SQL} AS event_time FROM air_readings"
+
+AIR_NUMERIC_VALUES_SQL = f"""SELECT dataTime, sidoName, stationName, {decimal_sql('so2Value')} AS so2,
+    {decimal_sql('coValue')} AS co, {decimal_sql('o3Value')} AS o3, {decimal_sql('no2Value')} AS no2,
+    {decimal_sql('pm10Value')} AS pm10
+FROM air_readings"""
+
+AIR_DEDUP_SQL = f"SELECT DISTINCT {AIR_COLUMNS_SQL} FROM air_readings"
+
+AIR_PAGE_SLICE_SQL = f"""SELECT * FROM (
+    SELECT {AIR_COLUMNS_SQL}, CAST(row_number() OVER (ORDER BY dataTime DESC NULLS FIRST, sidoName NULLS FIRST,
+        stationName NULLS FIRST, so2Value NULLS FIRST, coValue NULLS FIRST, o3Value NULLS FIRST,
+        no2Value NULLS FIRST, pm10Value NULLS FIRST) AS INT) AS position
+    FROM air_readings)
+WHERE position BETWEEN 1 AND 100"""
+
+_KEYED = f"""keyed AS (
+    SELECT * FROM (SELECT {AIR_COLUMNS_SQL}, {EVENT_TIME_SQL} AS event_time FROM air_readings)
+    WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL)"""
+
+AIR_LATEST_PER_STATION_SQL = f"""WITH {_KEYED}
+SELECT sidoName, stationName, event_time AS latest_time, so2Value, coValue, o3Value, no2Value, pm10Value FROM (
+    SELECT *, row_number() OVER (PARTITION BY sidoName, stationName ORDER BY event_time DESC,
+        so2Value DESC NULLS LAST, coValue DESC NULLS LAST, o3Value DESC NULLS LAST,
+        no2Value DESC NULLS LAST, pm10Value DESC NULLS LAST) AS rn
+    FROM keyed)
+WHERE rn = 1"""
+
+CONFLICTING_READINGS_SQL = f"""WITH {_KEYED},
+versions AS (
+    SELECT sidoName, stationName, event_time, so2Value, coValue, o3Value, no2Value, pm10Value, count(*) AS n
+    FROM keyed GROUP BY ALL)
+SELECT sidoName, stationName, event_time, count(*) AS versions, CAST(sum(n) AS BIGINT) AS rows
+FROM versions GROUP BY sidoName, stationName, event_time HAVING count(*) >= 2"""
+
+
+def _missing(column: str, name: str) -> str:
+    return f"CAST(sum(CASE WHEN {decimal_sql(column)} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS {name}_missing"
+
+
+MISSING_READING_REPORT_SQL = f"""SELECT sidoName, stationName, count(*) AS rows, {_missing('so2Value', 'so2')},
+    {_missing('coValue', 'co')}, {_missing('o3Value', 'o3')}, {_missing('no2Value', 'no2')}, {_missing('pm10Value', 'pm10')}
+FROM air_readings GROUP BY sidoName, stationName"""
+
+STATION_HOUR_GAPS_SQL = f"""WITH {_KEYED},
+spans AS (
+    SELECT sidoName, stationName, min(event_time) AS first_time, max(event_time) AS last_time,
+           count(DISTINCT event_time) AS observed
+    FROM keyed GROUP BY sidoName, stationName)
+SELECT sidoName, stationName, first_time, last_time,
+       CAST((epoch_us(last_time) - epoch_us(first_time)) // 3600000000 + 1 AS BIGINT) AS expected, observed,
+       CAST((epoch_us(last_time) - epoch_us(first_time)) // 3600000000 + 1 - observed AS BIGINT) AS missing
+FROM spans"""
+
+_USABLE = f"""usable AS (
+    SELECT * FROM (SELECT {AIR_COLUMNS_SQL}, {EVENT_TIME_SQL} AS event_time, {decimal_sql('pm10Value')} AS pm10 FROM air_readings)
+    WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL AND pm10 IS NOT NULL)"""
+
+_DISTINCT_USABLE = f"""usable AS (
+    SELECT * FROM (SELECT {AIR_COLUMNS_SQL}, {EVENT_TIME_SQL} AS event_time, {decimal_sql('pm10Value')} AS pm10
+                   FROM (SELECT DISTINCT {AIR_COLUMNS_SQL} FROM air_readings))
+    WHERE sidoName IS NOT NULL AND event_time IS NOT NULL AND pm10 IS NOT NULL)"""
+
+PM10_EXCEEDANCE_HOURS_SQL = f"""WITH {_USABLE}
+SELECT sidoName, stationName, strftime(timezone('Asia/Seoul', event_time), '%Y-%m') AS month,
+       count(DISTINCT event_time) AS hours_observed,
+       count(DISTINCT CASE WHEN pm10 > 80 THEN event_time END) AS hours_over
+FROM usable GROUP BY ALL"""
+
+STATION_DAILY_MEANS_SQL = f"""WITH d AS (
+    SELECT * FROM (SELECT {AIR_COLUMNS_SQL}, {EVENT_TIME_SQL} AS event_time FROM (SELECT DISTINCT {AIR_COLUMNS_SQL} FROM air_readings))
+    WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL)
+SELECT sidoName, stationName, CAST(timezone('Asia/Seoul', event_time) AS DATE) AS day,
+       avg({decimal_sql('so2Value')}) AS so2_mean, avg({decimal_sql('coValue')}) AS co_mean,
+       avg({decimal_sql('o3Value')}) AS o3_mean, avg({decimal_sql('no2Value')}) AS no2_mean,
+       avg({decimal_sql('pm10Value')}) AS pm10_mean, count(*) AS readings
+FROM d GROUP BY ALL"""
+
+SIDO_HOURLY_PM10_SQL = f"""WITH {_DISTINCT_USABLE}
+SELECT sidoName, event_time, avg(pm10) AS pm10_mean, count(DISTINCT stationName) AS stations
+FROM usable GROUP BY sidoName, event_time"""
+
+PM10_ROLLING_24H_SQL = f"""WITH {_DISTINCT_USABLE},
+per_hour AS (
+    SELECT sidoName, stationName, event_time, sum(pm10) AS s, count(*) AS c
+    FROM usable WHERE stationName IS NOT NULL GROUP BY ALL)
+SELECT sidoName, stationName, event_time, sum(s) OVER w / sum(c) OVER w AS pm10_24h, CAST(sum(c) OVER w AS BIGINT) AS samples
+FROM per_hour
+WINDOW w AS (PARTITION BY sidoName, stationName ORDER BY epoch_us(event_time) RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)"""
+
+STATION_PM10_RANK_SQL = f"""WITH {_USABLE},
+per_station AS (SELECT sidoName, event_time, stationName, max(pm10) AS pm10 FROM usable GROUP BY ALL)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY sidoName, event_time ORDER BY pm10 DESC) AS INT) AS rank FROM per_station"""
+
+SIDO_STATION_COVERAGE_SQL = f"""WITH {_DISTINCT_USABLE}
+SELECT sidoName, strftime(timezone('Asia/Seoul', event_time), '%Y-%m') AS month,
+       count(DISTINCT stationName) AS stations, count(*) AS readings
+FROM usable WHERE stationName IS NOT NULL GROUP BY ALL"""
+
+PM10_DIURNAL_PROFILE_SQL = f"""WITH {_DISTINCT_USABLE}
+SELECT sidoName, CAST(hour(timezone('Asia/Seoul', event_time)) AS INT) AS hour, avg(pm10) AS pm10_mean, count(*) AS readings
+FROM usable GROUP BY ALL"""
