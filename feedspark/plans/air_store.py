@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from feedspark.functions.times import FEED_TZ, local_date, wall_text_to_instant
 from feedspark.operators import air as A
 from feedspark.operators.responses import AIR_COLUMNS, OK, accepted_air_items, classify_air_responses
+from feedspark.plans.air_quality import AIR_COLUMNS_SQL, EVENT_TIME_SQL, ITEM_COLUMNS_SQL, ITEMS_SQL
 from feedspark.session import checkpoint_root, run_folder
 from feedspark.sources.tables import append_table, read_stored, read_table
 
@@ -189,3 +190,40 @@ def air_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "air_responses"), None, f"{folder}/v1", f"{folder}/quarantine"
     ).select(*UPSERT_KEY, *A.POLLUTANT_COLUMNS, "fetched_at")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the stored tables each job reads back.
+
+AIR_INGEST_SQL = f"""WITH {ITEMS_SQL}
+SELECT {ITEM_COLUMNS_SQL} FROM items WHERE status = 200"""
+
+POLLUTION_ROUNDTRIP_SQL = f"""WITH {ITEMS_SQL}
+SELECT sidoName, so2Value, coValue, o3Value, no2Value, pm10Value FROM air_readings
+UNION ALL
+SELECT json_extract_string(it, '$.sidoName'), json_extract_string(it, '$.so2Value'), json_extract_string(it, '$.coValue'),
+       json_extract_string(it, '$.o3Value'), json_extract_string(it, '$.no2Value'), json_extract_string(it, '$.pm10Value')
+FROM items"""
+
+AIR_TABLE_APPEND_SQL = f"""SELECT {AIR_COLUMNS_SQL} FROM air_readings
+UNION ALL
+SELECT {AIR_COLUMNS_SQL} FROM air_readings"""
+
+AIR_TABLE_READ_SQL = f"SELECT {AIR_COLUMNS_SQL} FROM air_readings"
+
+AIR_READINGS_PARTITIONED_STORE_SQL = f"""SELECT {AIR_COLUMNS_SQL}, CAST(timezone('Asia/Seoul', {EVENT_TIME_SQL}) AS DATE) AS day
+FROM air_readings"""
+
+AIR_READINGS_UPSERT_SQL = f"""WITH {ITEMS_SQL},
+candidates AS (
+    SELECT * FROM (
+        SELECT {ITEM_COLUMNS_SQL}, fetched_at FROM items WHERE status = 200)),
+keyed AS (
+    SELECT sidoName, stationName, {EVENT_TIME_SQL} AS event_time, so2Value, coValue, o3Value, no2Value, pm10Value, fetched_at
+    FROM candidates)
+SELECT sidoName, stationName, event_time, so2Value, coValue, o3Value, no2Value, pm10Value, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY sidoName, stationName, event_time ORDER BY fetched_at DESC,
+        so2Value DESC NULLS LAST, coValue DESC NULLS LAST, o3Value DESC NULLS LAST, no2Value DESC NULLS LAST,
+        pm10Value DESC NULLS LAST) AS rn
+    FROM keyed WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL)
+WHERE rn = 1"""

@@ -72,3 +72,33 @@ def form_daily_usage(spark: SparkSession, data_dir: str, tz: str = FEED_TZ) -> D
     return once.groupBy(local_date("submitted_at", tz).alias("day"), "form").agg(
         F.count(F.lit(1)).alias("submissions"), F.count_distinct("name").alias("names")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each job's result.
+
+GREETING_TEXT_SQL = """SELECT submission_id, name, 'Hello! ' || name || '!!' AS greeting_excl, 'Hello ' || name || '!!' AS greeting_plain
+FROM form_inputs WHERE form = 'greet'"""
+
+CONDITIONAL_MESSAGE_SQL = """SELECT submission_id,
+    CASE WHEN is_morning THEN 'Good Morning' ELSE 'Good Evening' END || ' ' || name || '! It is '
+        || CAST(temp AS VARCHAR) || ' degrees today' AS message
+FROM form_inputs WHERE form = 'greet_weather'"""
+
+FAHRENHEIT_TO_CELSIUS_SQL = """SELECT submission_id, temp, round((temp - 32) * 5 / 9, 2) AS celsius
+FROM form_inputs WHERE form = 'greet_weather'"""
+
+WEATHER_GREETING_FORM_SQL = """SELECT submission_id,
+    CASE WHEN is_morning THEN 'Good Morning' ELSE 'Good Evening' END || ' ' || name || '! It is '
+        || CAST(temp AS VARCHAR) || ' degrees today' AS message,
+    round((temp - 32) * 5 / 9, 2) AS celsius
+FROM form_inputs WHERE form = 'greet_weather'"""
+
+REVERSE_TEXT_SQL = """SELECT submission_id, text, array_to_string(list_reverse(string_split(text, '')), '') AS flipped
+FROM form_inputs WHERE form = 'flip'"""
+
+FORM_DEDUP_SQL = "SELECT DISTINCT ON (submission_id) * FROM form_inputs"
+
+FORM_DAILY_USAGE_SQL = """WITH s AS (SELECT DISTINCT ON (submission_id) * FROM form_inputs)
+SELECT CAST(timezone('Asia/Seoul', submitted_at) AS DATE) AS day, form, count(*) AS submissions, count(DISTINCT name) AS names
+FROM s GROUP BY ALL"""

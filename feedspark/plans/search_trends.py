@@ -89,3 +89,74 @@ def audience_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_searchers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.distinct_searchers_daily(_log(spark, data_dir), REFERENCE_REQUEST)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each job's result from the raw search log.
+
+
+def normal_form_sql(column: str) -> str:
+    """DuckDB expression of a keyword's normal form."""
+    return rf"lower(trim(regexp_replace(nfc_normalize({column}), '\s+', ' ', 'g')))"
+
+
+DEDUPED_SQL = "s AS (SELECT DISTINCT ON (search_id) * FROM search_log)"
+
+SEOUL_DAY_SQL = "CAST(timezone('Asia/Seoul', searched_at) AS DATE)"
+
+# The standing request's keyword groups as (title, keyword normal form).
+REFERENCE_GROUPS_SQL = """g(title, kw) AS (VALUES ('벚꽃', '벚꽃'), ('벚꽃', 'cherry blossom'), ('봄노래', '봄노래'), ('봄노래', 'spring song'))"""
+
+_MATCHED_2023 = f"""{DEDUPED_SQL},
+{REFERENCE_GROUPS_SQL},
+f AS (
+    SELECT {SEOUL_DAY_SQL} AS day, {normal_form_sql('keyword')} AS kw, lower(trim(device)) AS dev, age_code, gender, user_id
+    FROM s),
+m AS (SELECT * FROM f JOIN g USING (kw) WHERE day BETWEEN DATE '2023-01-01' AND DATE '2023-12-31')"""
+
+_REQUEST_FILTER = "dev = 'mo' AND age_code IN ('2', '3', '4')"
+
+SEARCH_DEDUP_SQL = "SELECT DISTINCT ON (search_id) * FROM search_log"
+
+KEYWORD_COUNTS_SQL = f"""WITH {DEDUPED_SQL}
+SELECT {normal_form_sql('keyword')} AS keyword, count(*) AS searches FROM s WHERE keyword IS NOT NULL GROUP BY 1"""
+
+TOP_KEYWORDS_DAILY_SQL = f"""WITH {DEDUPED_SQL},
+d AS (SELECT {SEOUL_DAY_SQL} AS day, {normal_form_sql('keyword')} AS keyword, count(*) AS searches
+      FROM s WHERE keyword IS NOT NULL GROUP BY 1, 2)
+SELECT day, CAST(rank AS INT) AS rank, keyword, searches FROM (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY searches DESC, keyword ASC) AS rank FROM d)
+WHERE rank <= 10"""
+
+SEARCH_LATE_ARRIVALS_SQL = f"""WITH {DEDUPED_SQL}
+SELECT {SEOUL_DAY_SQL} AS day, count(*) AS searches,
+       CAST(sum(CASE WHEN epoch_us(logged_at) - epoch_us(searched_at) > 3600000000 THEN 1 ELSE 0 END) AS BIGINT) AS late,
+       CAST(max(floor((epoch_us(logged_at) - epoch_us(searched_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM s GROUP BY 1"""
+
+KEYWORD_TREND_SQL = f"""WITH {_MATCHED_2023}
+SELECT title, day AS period, count(*) AS hits FROM m WHERE {_REQUEST_FILTER} GROUP BY ALL"""
+
+KEYWORD_TREND_RATIO_SQL = f"""WITH {_MATCHED_2023},
+t AS (SELECT title, day AS period, count(*) AS hits FROM m WHERE {_REQUEST_FILTER} GROUP BY ALL)
+SELECT *, 100.0 * hits / max(hits) OVER () AS ratio FROM t"""
+
+KEYWORD_TREND_UNITS_SQL = f"""WITH {_MATCHED_2023}
+SELECT 'week' AS time_unit, title, CAST(date_trunc('week', day) AS DATE) AS period, count(*) AS hits
+FROM m WHERE {_REQUEST_FILTER} GROUP BY ALL
+UNION ALL
+SELECT 'month' AS time_unit, title, CAST(date_trunc('month', day) AS DATE) AS period, count(*) AS hits
+FROM m WHERE {_REQUEST_FILTER} GROUP BY ALL"""
+
+AUDIENCE_BREAKDOWN_SQL = f"""WITH {_MATCHED_2023}
+SELECT title, CASE WHEN dev = '' THEN NULL ELSE dev END AS device, age_code, gender, count(*) AS searches
+FROM m GROUP BY ALL"""
+
+DISTINCT_SEARCHERS_DAILY_SQL = f"""WITH {_MATCHED_2023}
+SELECT title, day AS period, count(DISTINCT user_id) AS searchers, count(*) AS searches
+FROM m WHERE {_REQUEST_FILTER} GROUP BY ALL"""
+
+# Exact distinct users per normal form and month; the job's estimates are checked against it.
+DISTINCT_SEARCHERS_EXACT_SQL = f"""SELECT {normal_form_sql('keyword')} AS keyword,
+       strftime(timezone('Asia/Seoul', searched_at), '%Y-%m') AS month, count(DISTINCT user_id) AS searchers
+FROM search_log WHERE user_id IS NOT NULL AND keyword IS NOT NULL GROUP BY ALL"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedspark.operators import trends as TR
 from feedspark.operators.responses import OK
 from feedspark.plans.air_store import merge_latest
+from feedspark.plans.search_trends import normal_form_sql
 from feedspark.session import checkpoint_root, run_folder, ship_package
 from feedspark.sources.tables import append_table, read_stored, read_table
 
@@ -108,3 +109,103 @@ def trend_points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "trend-upsert")
     merged = trend_points_upsert_job(_responses(spark, data_dir), None, f"{folder}/v1")
     return merged.select(*TREND_KEY, "title", "ratio", "fetched_at")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each job's result.
+
+
+_OK_TREND = """ok AS (
+    SELECT response_id, request_id, fetched_at, body FROM trend_responses
+    WHERE status = 200 AND json_valid(body) AND json_type(body, '$.results') = 'ARRAY')"""
+
+_RESULTS = """res AS (
+    SELECT response_id, request_id, fetched_at,
+           unnest(json_extract(body, '$.results[*]')) AS r,
+           generate_subscripts(json_extract(body, '$.results[*]'), 1) - 1 AS group_pos
+    FROM ok)"""
+
+_POINTS = """pts AS (
+    SELECT response_id, request_id, fetched_at, group_pos, json_extract_string(r, '$.title') AS title,
+           unnest(json_extract(r, '$.data[*]')) AS p,
+           generate_subscripts(json_extract(r, '$.data[*]'), 1) - 1 AS pos
+    FROM res),
+points AS (
+    SELECT response_id, request_id, fetched_at, CAST(group_pos AS INT) AS group_pos, CAST(pos AS INT) AS pos, title,
+           json_extract_string(p, '$.period') AS period, CAST(json_extract(p, '$.ratio') AS DOUBLE) AS ratio
+    FROM pts)"""
+
+TREND_RESPONSE_CHECK_SQL = f"""WITH {_OK_TREND}, {_RESULTS},
+counts AS (
+    SELECT response_id, CAST(sum(coalesce(json_array_length(r, '$.data'), 0)) AS BIGINT) AS points FROM res GROUP BY 1)
+SELECT t.response_id, t.request_id,
+    CASE WHEN t.status IS NULL OR t.status <> 200 THEN 'bad_status'
+         WHEN t.body IS NULL OR t.body = '' THEN 'no_body'
+         WHEN NOT json_valid(t.body) THEN 'not_json'
+         WHEN json_type(t.body, '$.results') IS DISTINCT FROM 'ARRAY' THEN 'no_results'
+         ELSE 'ok' END AS outcome,
+    CASE WHEN ok.response_id IS NOT NULL THEN CAST(json_array_length(ok.body, '$.results') AS INT) END AS groups,
+    CASE WHEN ok.response_id IS NOT NULL THEN coalesce(counts.points, 0) END AS points
+FROM trend_responses t LEFT JOIN ok ON t.response_id = ok.response_id LEFT JOIN counts ON t.response_id = counts.response_id"""
+
+TREND_SERIES_POINTS_SQL = f"""WITH {_OK_TREND}, {_RESULTS}, {_POINTS}
+SELECT response_id, request_id, group_pos, pos, title, period, ratio FROM points"""
+
+TREND_SERIES_HEAD_SQL = f"""WITH {_OK_TREND}, {_RESULTS}, {_POINTS}
+SELECT response_id, group_pos, pos, title, period, ratio FROM points WHERE pos < 5"""
+
+TREND_PEAK_PERIOD_SQL = f"""WITH {_OK_TREND}, {_RESULTS}, {_POINTS},
+sizes AS (SELECT response_id, CAST(group_pos AS INT) AS group_pos, CAST(json_array_length(r, '$.data') AS BIGINT) AS points FROM res),
+best AS (
+    SELECT response_id, group_pos, title, period AS peak_period, ratio AS peak_ratio,
+           row_number() OVER (PARTITION BY response_id, group_pos ORDER BY ratio DESC, period ASC) AS rn
+    FROM points WHERE ratio IS NOT NULL AND NOT isnan(ratio))
+SELECT response_id, group_pos, title, peak_period, peak_ratio, points FROM best JOIN sizes USING (response_id, group_pos) WHERE rn = 1"""
+
+TREND_INGEST_SQL = f"""WITH {_OK_TREND}, {_RESULTS}, {_POINTS}
+SELECT period, ratio, title FROM points"""
+
+TREND_POINTS_UPSERT_SQL = f"""WITH {_OK_TREND}, {_RESULTS}, {_POINTS}
+SELECT request_id, group_pos, period, title, ratio, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, group_pos, period
+                                 ORDER BY fetched_at DESC, title DESC NULLS LAST, ratio DESC NULLS LAST) AS rn
+    FROM points WHERE period IS NOT NULL)
+WHERE rn = 1"""
+
+# A spec is valid under the service's request rules.
+VALID_SPEC_SQL = r"""(regexp_full_match(startDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND regexp_full_match(endDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(startDate, '%Y-%m-%d') IS NOT NULL AND try_strptime(endDate, '%Y-%m-%d') IS NOT NULL
+    AND try_strptime(startDate, '%Y-%m-%d') >= TIMESTAMP '2016-01-01'
+    AND try_strptime(startDate, '%Y-%m-%d') <= try_strptime(endDate, '%Y-%m-%d')
+    AND timeUnit IN ('date', 'week', 'month')
+    AND len(keywordGroups) BETWEEN 1 AND 5
+    AND coalesce(list_bool_and(list_transform(keywordGroups, lambda g: coalesce(
+            g.groupName IS NOT NULL AND regexp_replace(g.groupName, '\s', '', 'g') <> ''
+            AND len(g.keywords) BETWEEN 1 AND 20
+            AND list_bool_and(list_transform(g.keywords, lambda k: coalesce(k IS NOT NULL AND regexp_replace(k, '\s', '', 'g') <> '', false))),
+            false))), false)
+    AND (device IS NULL OR device IN ('', 'pc', 'mo'))
+    AND (ages IS NULL OR coalesce(list_bool_and(list_transform(ages, lambda a: coalesce(a IN ('1','2','3','4','5','6','7','8','9','10','11'), false))), true))
+    AND (gender IS NULL OR gender IN ('', 'm', 'f')))"""
+
+TREND_REQUEST_VALID_SQL = f"SELECT request_id, coalesce({VALID_SPEC_SQL}, false) AS is_valid FROM trend_requests"
+
+TREND_BATCH_EVALUATE_SQL = f"""WITH v AS (SELECT * FROM trend_requests WHERE coalesce({VALID_SPEC_SQL}, false)),
+grp AS (SELECT request_id, unnest(keywordGroups) AS g, generate_subscripts(keywordGroups, 1) - 1 AS group_pos FROM v),
+kw0 AS (SELECT request_id, CAST(group_pos AS INT) AS group_pos, g.groupName AS title, unnest(g.keywords) AS k FROM grp),
+kw AS (SELECT DISTINCT request_id, group_pos, title, {normal_form_sql('k')} AS kw FROM kw0),
+s AS (SELECT DISTINCT ON (search_id) * FROM search_log),
+f AS (SELECT CAST(timezone('Asia/Seoul', searched_at) AS DATE) AS day, {normal_form_sql('keyword')} AS kw,
+             lower(trim(device)) AS dev, age_code, gender AS gen FROM s),
+m AS (
+    SELECT kw.request_id, kw.group_pos, kw.title,
+           CASE v.timeUnit WHEN 'date' THEN f.day WHEN 'week' THEN CAST(date_trunc('week', f.day) AS DATE)
+                ELSE CAST(date_trunc('month', f.day) AS DATE) END AS period
+    FROM f JOIN kw USING (kw) JOIN v USING (request_id)
+    WHERE f.day BETWEEN CAST(v.startDate AS DATE) AND CAST(v.endDate AS DATE)
+      AND (v.device IS NULL OR v.device = '' OR f.dev = v.device)
+      AND (v.ages IS NULL OR len(v.ages) = 0 OR list_contains(v.ages, f.age_code))
+      AND (v.gender IS NULL OR v.gender = '' OR f.gen = v.gender)),
+t AS (SELECT request_id, group_pos, title, period, count(*) AS hits FROM m GROUP BY ALL)
+SELECT *, 100.0 * hits / max(hits) OVER (PARTITION BY request_id) AS ratio FROM t"""

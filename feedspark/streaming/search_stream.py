@@ -88,3 +88,16 @@ def keyword_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_keyword_trend_stream(spark, landed_glob(data_dir, "search_log"), schema, f"{folder}/updates", f"{folder}/checkpoint")
     q.awaitTermination()
     return current_counts(spark, f"{folder}/updates")
+
+
+# Reference SQL (DuckDB) of the final sink contents.
+SEARCH_STREAM_DEDUP_SQL = "SELECT DISTINCT ON (search_id) * FROM search_log"
+
+KEYWORD_TREND_STREAM_SQL = r"""WITH g(title, kw) AS (
+    VALUES ('벚꽃', '벚꽃'), ('벚꽃', 'cherry blossom'), ('봄노래', '봄노래'), ('봄노래', 'spring song')),
+f AS (
+    SELECT search_id, searched_at, lower(trim(regexp_replace(nfc_normalize(keyword), '\s+', ' ', 'g'))) AS kw
+    FROM search_log)
+SELECT title, timezone('Asia/Seoul', date_trunc('hour', timezone('Asia/Seoul', searched_at))) AS hour_start,
+       count(DISTINCT search_id) AS searches
+FROM f JOIN g USING (kw) GROUP BY ALL"""
