@@ -108,12 +108,15 @@ def with_partition_day(df: DataFrame, tz: str = FEED_TZ) -> DataFrame:
 def partitioned_store_job(readings: DataFrame, table: str, tz: str = FEED_TZ) -> DataFrame:
     """Write the readings partitioned by province and day; return the table read back.
 
-    The write shuffles by (sidoName, day) first, so each output partition is
-    written by one task as a few files instead of every task writing a small
-    file into every partition.
+    Rows are first range-partitioned on (sidoName, day, stationName): each
+    task writes a contiguous key range, so a province-day gets few files, and
+    the sampled range bounds split a hot province-day across several tasks
+    instead of sending it all to one.
     """
     rows = with_partition_day(A.air_project(readings), tz)
-    rows.repartition("sidoName", "day").write.mode("append").partitionBy("sidoName", "day").parquet(table)
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(tasks, "sidoName", "day", "stationName")
+    ranged.write.mode("append").partitionBy("sidoName", "day").parquet(table)
     return read_partitioned(readings.sparkSession, table)
 
 
