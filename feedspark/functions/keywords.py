@@ -37,3 +37,13 @@ def _normal_form_udf(keywords: pd.Series) -> pd.Series:
 def normalize_keyword(keyword: Column | str) -> Column:
     """Column expression giving the normal form of a keyword column."""
     return _normal_form_udf(F.col(keyword) if isinstance(keyword, str) else keyword)
+
+
+def normal_form_key(keyword: Column | str) -> Column:
+    """Normal form as a join key: never null (a null keyword maps to '', which no group holds).
+
+    A non-nullable key keeps Spark from inferring a not-null filter on the
+    UDF's result and pushing it below the pre-aggregation, where it would run
+    the UDF once per log row.
+    """
+    return F.coalesce(normalize_keyword(keyword), F.lit(""))

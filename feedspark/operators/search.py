@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedspark.functions.keywords import normalize_keyword
+from feedspark.functions.keywords import normal_form_key, normalize_keyword
 from feedspark.functions.times import FEED_TZ, day_bounds_utc, local_date, month_first, week_monday
 
 TIME_UNITS = ("date", "week", "month")
@@ -42,9 +42,14 @@ class TrendRequest:
 
 
 def searches_deduped(log: DataFrame, columns) -> DataFrame:
-    """One row per ``search_id`` carrying ``columns`` (copies are identical, any one serves)."""
+    """One row per ``search_id`` carrying ``columns``.
+
+    Redelivered copies are identical, so this is a distinct over the projected
+    columns: a hash aggregate that drops copies within each task before the
+    shuffle, which hashes on every column and so spreads evenly.
+    """
     cols = [c for c in columns if c != "search_id"]
-    return log.groupBy("search_id").agg(*[F.first(c).alias(c) for c in cols])
+    return log.select("search_id", *cols).distinct()
 
 
 def normalize_device(device: Column | str = "device") -> Column:
@@ -113,7 +118,7 @@ def match_groups(counted: DataFrame, groups: DataFrame) -> DataFrame:
     once per distinct raw keyword and group key.  ``groups`` comes from one
     request, at most 5 groups of 20 keywords, so it is broadcast.
     """
-    normal = counted.withColumn("keyword", normalize_keyword("keyword"))
+    normal = counted.withColumn("keyword", normal_form_key("keyword"))
     return normal.join(F.broadcast(groups), "keyword", "inner")
 
 

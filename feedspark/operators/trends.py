@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedspark.functions.keywords import normalize_keyword
+from feedspark.functions.keywords import normal_form_key
 from feedspark.functions.times import FEED_TZ, local_date
 from feedspark.operators.responses import (
     BAD_STATUS,
@@ -189,7 +189,7 @@ def spec_keywords(valid_specs: DataFrame) -> DataFrame:
         "request_id", F.col("group_pos").cast("int").alias("group_pos"), F.col("g.groupName").alias("title"),
         F.explode("g.keywords").alias("raw"),
     )
-    return words.withColumn("keyword", normalize_keyword("raw")).drop("raw").distinct()
+    return words.withColumn("keyword", normal_form_key("raw")).drop("raw").distinct()
 
 
 def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> DataFrame:
@@ -223,7 +223,7 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
         "age_code",
         "gender",
     ).agg(F.count(F.lit(1)).alias("n"))
-    normal = counted.withColumn("keyword", normalize_keyword("keyword"))
+    normal = counted.withColumn("keyword", normal_form_key("keyword"))
     # Combine raw spellings that share a normal form before the join.
     normal = normal.groupBy("day", "keyword", "device", "age_code", "gender").agg(F.sum("n").alias("n"))
     matched = normal.join(keywords.join(s, "request_id"), "keyword")

@@ -60,15 +60,13 @@ def reverse_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def form_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per submission_id (double clicks send identical copies)."""
-    forms = read_table(spark, data_dir, "form_inputs")
-    cols = [c for c in forms.columns if c != "submission_id"]
-    return forms.groupBy("submission_id").agg(*[F.first(c).alias(c) for c in cols]).select(*forms.columns)
+    # Copies sharing a submission_id are identical, so a distinct keeps one of each.
+    return read_table(spark, data_dir, "form_inputs").distinct()
 
 
 def form_daily_usage(spark: SparkSession, data_dir: str, tz: str = FEED_TZ) -> DataFrame:
     """Submissions and distinct names per form and Korean calendar day."""
-    forms = read_table(spark, data_dir, "form_inputs").select("submission_id", "submitted_at", "form", "name")
-    once = forms.groupBy("submission_id").agg(*[F.first(c).alias(c) for c in ("submitted_at", "form", "name")])
+    once = read_table(spark, data_dir, "form_inputs").select("submission_id", "submitted_at", "form", "name").distinct()
     return once.groupBy(local_date("submitted_at", tz).alias("day"), "form").agg(
         F.count(F.lit(1)).alias("submissions"), F.count_distinct("name").alias("names")
     )

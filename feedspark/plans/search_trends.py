@@ -42,7 +42,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per search_id, all columns as stored."""
     log = _log(spark, data_dir)
-    return S.searches_deduped(log, log.columns).select(*log.columns)
+    return S.searches_deduped(log, log.columns)
 
 
 def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:

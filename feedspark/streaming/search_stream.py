@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedspark.functions.keywords import normalize_keyword
+from feedspark.functions.keywords import normal_form_key
 from feedspark.functions.times import FEED_TZ, local_hour_start
 from feedspark.operators.search import TrendRequest, keyword_group_table
 from feedspark.plans.air_store import latest_per_key
@@ -54,7 +54,7 @@ def search_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_group_counts(log: DataFrame, groups: DataFrame, tz: str = FEED_TZ) -> DataFrame:
     """Streaming hourly searches per group title (distinct search events)."""
     once = deduped_searches(log.select("search_id", "searched_at", "logged_at", "keyword"))
-    matched = once.withColumn("keyword", normalize_keyword("keyword")).join(F.broadcast(groups), "keyword")
+    matched = once.withColumn("keyword", normal_form_key("keyword")).join(F.broadcast(groups), "keyword")
     return matched.groupBy("title", local_hour_start("searched_at", tz).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("searches")
     )
