@@ -17,7 +17,7 @@ from feedspark.sources.tables import read_table
 
 # The project's standing trend request: every day of 2023 on mobile, age
 # bands 2-4, comparing the cherry-blossom group with the spring-song group.
-REFERENCE_REQUEST = TrendRequest(
+STANDING_REQUEST = TrendRequest(
     start_date="2023-01-01",
     end_date="2023-12-31",
     time_unit="date",
@@ -27,10 +27,10 @@ REFERENCE_REQUEST = TrendRequest(
 )
 
 # The same groups and days without an audience filter.
-REFERENCE_GROUPS_2023 = TrendRequest(
+STANDING_GROUPS_2023 = TrendRequest(
     start_date="2023-01-01",
     end_date="2023-12-31",
-    groups=REFERENCE_REQUEST.groups,
+    groups=STANDING_REQUEST.groups,
 )
 
 
@@ -63,13 +63,13 @@ def distinct_searchers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hits per group of the standing request."""
-    series = S.keyword_trend(_log(spark, data_dir), REFERENCE_REQUEST)
+    series = S.keyword_trend(_log(spark, data_dir), STANDING_REQUEST)
     return series.select("title", "period", "hits")
 
 
 def keyword_trend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing request's daily series relative to its busiest day (100)."""
-    series = S.keyword_trend(_log(spark, data_dir), REFERENCE_REQUEST)
+    series = S.keyword_trend(_log(spark, data_dir), STANDING_REQUEST)
     return S.with_ratio(series).select("title", "period", "hits", "ratio")
 
 
@@ -78,17 +78,17 @@ def keyword_trend_units(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     parts = []
     for unit in ("week", "month"):
-        req = TrendRequest(**{**REFERENCE_REQUEST.__dict__, "time_unit": unit})
+        req = TrendRequest(**{**STANDING_REQUEST.__dict__, "time_unit": unit})
         parts.append(S.keyword_trend(log, req).select(F.lit(unit).alias("time_unit"), "title", "period", "hits"))
     return parts[0].unionByName(parts[1])
 
 
 def audience_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.audience_breakdown(_log(spark, data_dir), REFERENCE_GROUPS_2023)
+    return S.audience_breakdown(_log(spark, data_dir), STANDING_GROUPS_2023)
 
 
 def distinct_searchers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.distinct_searchers_daily(_log(spark, data_dir), REFERENCE_REQUEST)
+    return S.distinct_searchers_daily(_log(spark, data_dir), STANDING_REQUEST)
 
 
 # ---------------------------------------------------------------------------
@@ -105,10 +105,10 @@ DEDUPED_SQL = "s AS (SELECT DISTINCT ON (search_id) * FROM search_log)"
 SEOUL_DAY_SQL = "CAST(timezone('Asia/Seoul', searched_at) AS DATE)"
 
 # The standing request's keyword groups as (title, keyword normal form).
-REFERENCE_GROUPS_SQL = """g(title, kw) AS (VALUES ('벚꽃', '벚꽃'), ('벚꽃', 'cherry blossom'), ('봄노래', '봄노래'), ('봄노래', 'spring song'))"""
+STANDING_GROUPS_SQL = """g(title, kw) AS (VALUES ('벚꽃', '벚꽃'), ('벚꽃', 'cherry blossom'), ('봄노래', '봄노래'), ('봄노래', 'spring song'))"""
 
 _MATCHED_2023 = f"""{DEDUPED_SQL},
-{REFERENCE_GROUPS_SQL},
+{STANDING_GROUPS_SQL},
 f AS (
     SELECT {SEOUL_DAY_SQL} AS day, {normal_form_sql('keyword')} AS kw, lower(trim(device)) AS dev, age_code, gender, user_id
     FROM s),
