@@ -26,7 +26,7 @@ from feedspark.operators.responses import (
     parse_json_body,
     status_ok,
 )
-from feedspark.operators.search import normalize_device, period_of, searches_deduped
+from feedspark.operators.search import match_normal_forms, normalize_device, period_of, searches_deduped
 
 POINT = T.StructType([T.StructField("period", T.StringType()), T.StructField("ratio", T.DoubleType())])
 RESULT = T.StructType(
@@ -196,8 +196,9 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
     """Answer every valid spec from the raw log: request_id, group_pos, title, period, hits, ratio.
 
     The log is first reduced to counts per raw keyword, day and audience
-    (device, age band, gender); normal forms are computed on that small table
-    and joined to the specs' keywords.  The spec table grows with the data,
+    (device, age band, gender); normal forms are computed once per distinct
+    raw keyword and matched to the specs' keywords, and only matching raw
+    spellings are joined back to the counts.  The spec table grows with the data,
     so the join is left to adaptive execution, which broadcasts it only when
     its measured size is small.
     """
@@ -223,10 +224,7 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
         "age_code",
         "gender",
     ).agg(F.count(F.lit(1)).alias("n"))
-    normal = counted.withColumn("keyword", normal_form_key("keyword"))
-    # Combine raw spellings that share a normal form before the join.
-    normal = normal.groupBy("day", "keyword", "device", "age_code", "gender").agg(F.sum("n").alias("n"))
-    matched = normal.join(keywords.join(s, "request_id"), "keyword")
+    matched = match_normal_forms(counted, keywords.join(s, "request_id"))
     hit = (
         matched.where(
             (F.col("day") >= F.col("start_day"))
