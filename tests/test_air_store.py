@@ -57,3 +57,18 @@ def test_ingest_quarantines_every_rejected_response(spark, odd_dir, tmp_path):
     ).fetchall()[0][0]
     assert quarantine.count() == expected
     assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {"bad_status", "no_body", "not_json", "no_items"}
+
+
+def test_status_gate_modes(spark, odd_dir, tmp_path):
+    from pyspark.errors import PySparkException
+
+    from feedspark.operators.responses import status_gate
+
+    responses = spark.read.parquet(f"{odd_dir}/air_responses.parquet")
+    assert status_gate(responses, on_error="keep").count() == responses.count()
+    assert status_gate(responses, on_error="drop").where("status <> 200 OR status IS NULL").count() == 0
+    with pytest.raises(PySparkException):
+        status_gate(responses, on_error="fail").write.parquet(str(tmp_path / "gated"))
+    assert not (tmp_path / "gated" / "_SUCCESS").exists()
+    clean = responses.where("status = 200")
+    assert status_gate(clean, on_error="fail").count() == clean.count()

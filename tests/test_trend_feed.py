@@ -53,3 +53,20 @@ def test_request_body_round_trip(spark, request, folder):
         assert [g.get("keywords") for g in body["keywordGroups"]] == [
             None if g["keywords"] is None else list(g["keywords"]) for g in groups
         ]
+
+
+def test_trend_upsert_rerun_leaves_table_unchanged(spark, odd_dir, tmp_path):
+    responses = spark.read.parquet(f"{odd_dir}/trend_responses.parquet")
+    first = Q.trend_points_upsert_job(responses, None, str(tmp_path / "v1"))
+    second = Q.trend_points_upsert_job(responses, first, str(tmp_path / "v2"))
+    assert sorted(first.collect()) == sorted(second.collect())
+    keys = first.select("request_id", "group_pos", "period")
+    assert keys.count() == keys.distinct().count()
+
+
+def test_trend_ingest_quarantines_rejects(spark, odd_dir, tmp_path):
+    responses = spark.read.parquet(f"{odd_dir}/trend_responses.parquet")
+    Q.trend_ingest_job(responses, str(tmp_path / "trend"), str(tmp_path / "quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    checked = Q.trend_response_check(spark, odd_dir)
+    assert quarantine.count() == checked.where("outcome <> 'ok'").count()
