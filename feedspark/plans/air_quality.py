@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedspark.functions.numbers import decimal_value
+from feedspark.functions.times import local_date
 from feedspark.operators import air as A
 from feedspark.operators.responses import (
     OK,
@@ -145,6 +147,41 @@ def pm10_diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+FEED_ITEM_FIELDS = ("dataTime", "sidoName", "stationName", "mangName", "pm25Value")
+
+
+def _feed_items(spark: SparkSession, data_dir: str, fields) -> DataFrame:
+    """Records of accepted responses, the given fields as sent, with the response id."""
+    responses = _responses(spark, data_dir).select("response_id", "status", "body")
+    return accepted_air_items(responses, item_fields=fields, keep=("response_id",))
+
+
+def pm25_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean PM2.5 per station from the landed responses (the readings table does not keep it).
+
+    Records repeated across re-fetches count once: distinct (sidoName,
+    stationName, dataTime, pm25Value) with a full station key and event time.
+    """
+    items = _feed_items(spark, data_dir, ("dataTime", "sidoName", "stationName", "pm25Value"))
+    rows = A.keyed_readings(items.select("dataTime", "sidoName", "stationName", "pm25Value").distinct())
+    rows = rows.withColumn("pm25", decimal_value("pm25Value")).withColumn("day", local_date("event_time"))
+    return rows.groupBy("sidoName", "stationName", "day").agg(
+        F.avg("pm25").alias("pm25_mean"), F.count("pm25").alias("readings"), F.count(F.lit(1)).alias("records")
+    )
+
+
+def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station seen in accepted responses: network types, first and last reading, responses."""
+    items = A.keyed_readings(_feed_items(spark, data_dir, FEED_ITEM_FIELDS))
+    return items.groupBy("sidoName", "stationName").agg(
+        F.min("mangName").alias("network"),
+        F.count_distinct("mangName").alias("networks"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        F.count_distinct("response_id").alias("responses"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating the result of each job above, over the landed
 # tables registered as views under their own names.  The tests compare every
@@ -309,3 +346,26 @@ FROM usable WHERE stationName IS NOT NULL GROUP BY ALL"""
 PM10_DIURNAL_PROFILE_SQL = f"""WITH {_DISTINCT_USABLE}
 SELECT sidoName, CAST(hour(timezone('Asia/Seoul', event_time)) AS INT) AS hour, avg(pm10) AS pm10_mean, count(*) AS readings
 FROM usable GROUP BY ALL"""
+
+_FEED_ITEMS_SQL = r"""items AS (
+    SELECT response_id, unnest(json_extract(body, '$.response.body.items[*]')) AS it
+    FROM air_responses
+    WHERE status = 200 AND json_valid(body) AND json_type(body, '$.response.body.items') = 'ARRAY'),
+fields AS (
+    SELECT response_id, json_extract_string(it, '$.dataTime') AS dataTime, json_extract_string(it, '$.sidoName') AS sidoName,
+           json_extract_string(it, '$.stationName') AS stationName, json_extract_string(it, '$.mangName') AS mangName,
+           json_extract_string(it, '$.pm25Value') AS pm25Value
+    FROM items)"""
+
+PM25_DAILY_MEANS_SQL = f"""WITH {_FEED_ITEMS_SQL},
+d AS (SELECT DISTINCT dataTime, sidoName, stationName, pm25Value FROM fields),
+k AS (SELECT *, {EVENT_TIME_SQL} AS event_time FROM d)
+SELECT sidoName, stationName, CAST(timezone('Asia/Seoul', event_time) AS DATE) AS day,
+       avg({decimal_sql('pm25Value')}) AS pm25_mean, count({decimal_sql('pm25Value')}) AS readings, count(*) AS records
+FROM k WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+STATION_REGISTRY_SQL = f"""WITH {_FEED_ITEMS_SQL},
+k AS (SELECT *, {EVENT_TIME_SQL} AS event_time FROM fields)
+SELECT sidoName, stationName, min(mangName) AS network, count(DISTINCT mangName) AS networks,
+       min(event_time) AS first_time, max(event_time) AS last_time, count(DISTINCT response_id) AS responses
+FROM k WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""

@@ -111,6 +111,37 @@ def trend_points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*TREND_KEY, "title", "ratio", "fetched_at")
 
 
+def trend_service_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every accepted trend answer with the series computed from the search log.
+
+    One row per accepted response and result: periods in either series,
+    periods in both, the largest absolute ratio difference over shared
+    periods, and periods only the service reported or only the log gives.
+    A request whose spec is invalid has no computed series.
+    """
+    ship_package(spark)
+    responses = _responses(spark, data_dir).select("response_id", "request_id", "status", "body")
+    results = TR.accepted_results(responses, keep=("response_id", "request_id"))
+    keys = results.select("response_id", "request_id", F.col("group_pos").cast("int").alias("group_pos"), F.col("result.title").alias("title"))
+    reported = TR.series_points(results, keep=("response_id", "request_id")).select(
+        "response_id", "request_id", "group_pos", "title",
+        F.try_to_date("period", "yyyy-MM-dd").alias("period"), F.col("ratio").alias("reported"),
+    )
+    computed = TR.evaluate_requests(_requests(spark, data_dir), read_table(spark, data_dir, "search_log")).select(
+        "request_id", "group_pos", "period", F.col("ratio").alias("computed")
+    )
+    expected = keys.join(computed, ["request_id", "group_pos"])
+    both = reported.join(expected, ["response_id", "request_id", "group_pos", "title", "period"], "full_outer")
+    shared = F.col("reported").isNotNull() & F.col("computed").isNotNull()
+    return both.groupBy("response_id", "request_id", "group_pos", "title").agg(
+        F.count(F.lit(1)).alias("periods"),
+        F.count(F.when(shared, 1)).alias("matched"),
+        F.max(F.when(shared, F.abs(F.col("reported") - F.col("computed")))).alias("max_ratio_diff"),
+        F.count(F.when(F.col("computed").isNull(), 1)).alias("only_reported"),
+        F.count(F.when(F.col("reported").isNull(), 1)).alias("only_computed"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating each job's result.
 
@@ -209,3 +240,23 @@ m AS (
       AND (v.gender IS NULL OR v.gender = '' OR f.gen = v.gender)),
 t AS (SELECT request_id, group_pos, title, period, count(*) AS hits FROM m GROUP BY ALL)
 SELECT *, 100.0 * hits / max(hits) OVER (PARTITION BY request_id) AS ratio FROM t"""
+
+TREND_SERVICE_PARITY_SQL = f"""WITH computed AS ({TREND_BATCH_EVALUATE_SQL}),
+{_OK_TREND}, {_RESULTS}, {_POINTS},
+keys AS (SELECT response_id, request_id, CAST(group_pos AS INT) AS group_pos, json_extract_string(r, '$.title') AS title FROM res),
+reported AS (SELECT response_id, request_id, group_pos, title, CAST(try_strptime(period, '%Y-%m-%d') AS DATE) AS period,
+                    ratio AS reported FROM points),
+expected AS (SELECT k.response_id, k.request_id, k.group_pos, k.title, c.period, c.ratio AS computed
+             FROM keys k JOIN computed c ON k.request_id = c.request_id AND k.group_pos = c.group_pos),
+both_sides AS (
+    SELECT coalesce(r.response_id, e.response_id) AS response_id, coalesce(r.request_id, e.request_id) AS request_id,
+           coalesce(r.group_pos, e.group_pos) AS group_pos, coalesce(r.title, e.title) AS title, r.reported, e.computed
+    FROM reported r FULL OUTER JOIN expected e
+      ON r.response_id = e.response_id AND r.request_id = e.request_id AND r.group_pos = e.group_pos
+     AND r.title = e.title AND r.period = e.period)
+SELECT response_id, request_id, group_pos, title, count(*) AS periods,
+       count(CASE WHEN reported IS NOT NULL AND computed IS NOT NULL THEN 1 END) AS matched,
+       max(CASE WHEN reported IS NOT NULL AND computed IS NOT NULL THEN abs(reported - computed) END) AS max_ratio_diff,
+       count(CASE WHEN computed IS NULL THEN 1 END) AS only_reported,
+       count(CASE WHEN reported IS NULL THEN 1 END) AS only_computed
+FROM both_sides GROUP BY ALL"""

@@ -27,6 +27,8 @@ CASES = [
     (Q.station_pm10_rank, Q.STATION_PM10_RANK_SQL),
     (Q.sido_station_coverage, Q.SIDO_STATION_COVERAGE_SQL),
     (Q.pm10_diurnal_profile, Q.PM10_DIURNAL_PROFILE_SQL),
+    (Q.pm25_daily_means, Q.PM25_DAILY_MEANS_SQL),
+    (Q.station_registry, Q.STATION_REGISTRY_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (Q.trend_ingest, Q.TREND_INGEST_SQL),
     (Q.trend_points_upsert, Q.TREND_POINTS_UPSERT_SQL),
     (Q.trend_batch_evaluate, Q.TREND_BATCH_EVALUATE_SQL),
+    (Q.trend_service_parity, Q.TREND_SERVICE_PARITY_SQL),
 ]
 
 
