@@ -37,3 +37,22 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_quantiles_within_rank_error(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {r.sidoName: r for r in Q.pm10_quantiles_approx(spark, data_dir).collect()}
+    values = duck(data_dir).sql(
+        f"""SELECT sidoName, list(pm10 ORDER BY pm10) FROM (
+                SELECT sidoName, {Q.decimal_sql('pm10Value')} AS pm10 FROM (SELECT DISTINCT * FROM air_readings))
+            WHERE sidoName IS NOT NULL AND pm10 IS NOT NULL GROUP BY sidoName"""
+    ).fetchall()
+    assert set(got) == {s for s, _ in values}
+    for sido, nums in values:
+        n = len(nums)
+        assert got[sido].readings == n
+        for q, v in ((0.5, got[sido].pm10_p50), (0.9, got[sido].pm10_p90)):
+            positions = [i + 1 for i, x in enumerate(nums) if x == v]
+            assert positions, (sido, q, v)
+            assert min(abs(p - q * n) for p in positions) <= 0.01 * n + 1, (sido, q, v)
