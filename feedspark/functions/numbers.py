@@ -24,4 +24,4 @@ def decimal_value(text: Column | str) -> Column:
     The feed's '-' placeholder, empty text, null and any other text give null.
     """
     t = strip_space(F.col(text) if isinstance(text, str) else text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))

@@ -37,8 +37,9 @@ def wall_text_to_instant(text: Column | str, tz: str = FEED_TZ) -> Column:
     t = _col(text)
     shaped = t.rlike(_WALL_TIME_PATTERN)
     day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
-    hour = F.substring(t, 12, 2).cast("int")
-    minute = F.substring(t, 15, 2).cast("int")
+    # try_cast: Spark may evaluate these before the shape test that guards them.
+    hour = F.substring(t, 12, 2).try_cast("int")
+    minute = F.substring(t, 15, 2).try_cast("int")
     valid = (
         shaped
         & day.isNotNull()

@@ -205,8 +205,8 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
     valid = validate_requests(specs).where("is_valid")
     s = valid.select(
         "request_id",
-        F.to_date("startDate").alias("start_day"),
-        F.to_date("endDate").alias("end_day"),
+        F.try_to_date("startDate", "yyyy-MM-dd").alias("start_day"),
+        F.try_to_date("endDate", "yyyy-MM-dd").alias("end_day"),
         "timeUnit",
         F.when(F.col("device") != "", F.col("device")).alias("f_device"),
         F.when(F.size("ages") > 0, F.col("ages")).alias("f_ages"),
