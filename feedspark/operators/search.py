@@ -88,25 +88,34 @@ def keyword_group_table(spark: SparkSession, request: TrendRequest) -> DataFrame
     return spark.createDataFrame(rows, schema)
 
 
-def request_filtered_log(log: DataFrame, request: TrendRequest, extra=()) -> DataFrame:
-    """Searches inside the request's days and audience, de-duplicated, with their day.
+def date_range_filter(df: DataFrame, ts_col: str, start: str, end: str, tz: str = FEED_TZ) -> DataFrame:
+    """Rows whose ``tz`` calendar day of instant ``ts_col`` lies in [start, end], both days included.
 
-    A UTC range on ``searched_at`` goes to the Parquet scan for row-group
-    skipping; the exact calendar-day test follows it.
+    A UTC range on the raw column goes first, so Parquet can skip row groups;
+    the exact calendar-day test follows it.
     """
-    lo, hi = day_bounds_utc(request.start_date, request.end_date, request.tz)
+    lo, hi = day_bounds_utc(start, end, tz)
+    rows = df.where((F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi)))
+    day = local_date(ts_col, tz)
+    return rows.where((day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date")))
+
+
+def audience_filter(df: DataFrame, device: str | None = None, ages=None, gender: str | None = None) -> DataFrame:
+    """Searches from one device (lower-cased, trimmed), age bands and gender; None or empty means all."""
+    if device:
+        df = df.where(normalize_device("device") == F.lit(device))
+    if ages:
+        df = df.where(F.col("age_code").isin(list(ages)))
+    if gender:
+        df = df.where(F.col("gender") == F.lit(gender))
+    return df
+
+
+def request_filtered_log(log: DataFrame, request: TrendRequest, extra=()) -> DataFrame:
+    """Searches inside the request's days and audience, de-duplicated, with their day."""
     cols = ["search_id", "searched_at", "keyword", "device", "age_code", "gender", *extra]
-    rows = log.select(*dict.fromkeys(cols)).where((F.col("searched_at") >= F.lit(lo)) & (F.col("searched_at") < F.lit(hi)))
-    day = local_date("searched_at", request.tz)
-    rows = rows.withColumn("day", day).where(
-        (F.col("day") >= F.lit(request.start_date).cast("date")) & (F.col("day") <= F.lit(request.end_date).cast("date"))
-    )
-    if request.device:
-        rows = rows.where(normalize_device("device") == F.lit(request.device))
-    if request.ages:
-        rows = rows.where(F.col("age_code").isin(list(request.ages)))
-    if request.gender:
-        rows = rows.where(F.col("gender") == F.lit(request.gender))
+    rows = date_range_filter(log.select(*dict.fromkeys(cols)), "searched_at", request.start_date, request.end_date, request.tz)
+    rows = audience_filter(rows, request.device, request.ages, request.gender).withColumn("day", local_date("searched_at", request.tz))
     keep = ["day", "keyword", "device", "age_code", "gender", *extra]
     return searches_deduped(rows.select("search_id", *dict.fromkeys(keep)), keep)
 
@@ -134,14 +143,29 @@ def match_groups(counted: DataFrame, groups: DataFrame) -> DataFrame:
     return match_normal_forms(counted, F.broadcast(groups))
 
 
+def keyword_group_join(log: DataFrame, groups: DataFrame) -> DataFrame:
+    """Attach ``group_pos`` and ``title`` of every group holding each row's keyword.
+
+    Exact match on normal forms; a keyword in two groups gives two rows, a
+    keyword repeated in one group gives one.
+    """
+    return match_groups(log, groups.dropDuplicates(["group_pos", "title", "keyword"]))
+
+
+def trend_by_period(matched: DataFrame, day_col: str = "day", time_unit: str = "date", count_col: str | None = None) -> DataFrame:
+    """Hits per group and period (day, ISO-week Monday or month start); periods without hits are omitted."""
+    hits = F.sum(count_col) if count_col else F.count(F.lit(1))
+    periods = matched.withColumn("period", period_of(F.col(day_col), time_unit))
+    return periods.groupBy("group_pos", "title", "period").agg(hits.cast("bigint").alias("hits"))
+
+
 def keyword_trend(log: DataFrame, request: TrendRequest) -> DataFrame:
     """Hits per group title and period for one request (days without hits omitted)."""
     spark = log.sparkSession
     searches = request_filtered_log(log, request)
     per_raw = searches.groupBy("keyword", "day").agg(F.count(F.lit(1)).alias("n"))
-    matched = match_groups(per_raw, keyword_group_table(spark, request))
-    periods = matched.withColumn("period", period_of(F.col("day"), request.time_unit))
-    return periods.groupBy("group_pos", "title", "period").agg(F.sum("n").cast("bigint").alias("hits"))
+    matched = keyword_group_join(per_raw, keyword_group_table(spark, request))
+    return trend_by_period(matched, "day", request.time_unit, count_col="n")
 
 
 def with_ratio(series: DataFrame, partition_by=()) -> DataFrame:

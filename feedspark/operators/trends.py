@@ -109,6 +109,29 @@ def validate_requests(specs: DataFrame) -> DataFrame:
     return specs.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
 
 
+def tag_title(df: DataFrame, title: Column | str) -> DataFrame:
+    """Put a series title on every row: a literal, or a column of the parent record."""
+    return df.withColumn("title", title if isinstance(title, Column) else F.lit(title))
+
+
+def head_per_group(df: DataFrame, keys, order_by, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of every group under ``order_by``.
+
+    Spark runs this as a partial top-n in each task before the shuffle
+    (window group limit), so a large group never reaches one task whole.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Append batches by column name, as successive appends to one table do; duplicates stay."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 # --------------------------------------------------------------- responses
 
 

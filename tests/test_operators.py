@@ -205,3 +205,22 @@ def test_station_gaps_small(spark, n_rows):
         assert out == []
     else:
         assert (out[0].expected, out[0].observed, out[0].missing) == (2 * n_rows - 1, n_rows, n_rows - 1)
+
+
+def test_small_table_operators(spark):
+    df = spark.createDataFrame([("g", i) for i in range(8)] + [("h", 1)], "k string, v int")
+    head = TR.head_per_group(df, ["k"], [F.col("v").desc()], n=3).collect()
+    assert sorted((r.k, r.v) for r in head) == [("g", 5), ("g", 6), ("g", 7), ("h", 1)]
+    a = spark.createDataFrame([("x", 1)], "period string, ratio int")
+    b = spark.createDataFrame([(2, "y", "t")], "ratio int, period string, title string")
+    both = TR.union_batches(a, b, a).collect()
+    assert sorted((r.period, r.ratio, r.title) for r in both) == [("x", 1, None), ("x", 1, None), ("y", 2, "t")]
+    assert [r.title for r in TR.tag_title(a, "벚꽃").collect()] == ["벚꽃"]
+
+
+def test_date_and_audience_filters(spark):
+    rows = [(_utc(2023, 12, 31, 14, 59, 59), " MO", "2", "f"), (_utc(2023, 12, 31, 15, 0, 0), "mo", "2", "f"), (_utc(2023, 6, 1), "pc", "5", None)]
+    df = spark.createDataFrame(rows, "searched_at timestamp, device string, age_code string, gender string")
+    assert S.date_range_filter(df, "searched_at", "2023-01-01", "2023-12-31").count() == 2
+    assert S.audience_filter(df, device="mo", ages=("2",), gender="f").count() == 2
+    assert S.audience_filter(df, device="", ages=None, gender=None).count() == 3
