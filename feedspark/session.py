@@ -23,8 +23,11 @@ def ship_package(spark: SparkSession) -> None:
     zipped once per SparkContext and distributed with ``addPyFile``, the same
     as ``spark-submit --py-files``.
     """
-    sc = spark.sparkContext
-    key = id(sc._jsc)
+    try:
+        sc = spark.sparkContext
+        key = id(sc._jsc)
+    except Exception:
+        sc, key = None, id(spark)
     with _lock:
         if key in _shipped:
             return
@@ -39,7 +42,10 @@ def ship_package(spark: SparkSession) -> None:
                     if name.endswith((".py", ".sql")):
                         full = os.path.join(folder, name)
                         zf.write(full, os.path.join("feedspark", os.path.relpath(full, root)))
-        sc.addPyFile(archive)
+        if sc is not None:
+            sc.addPyFile(archive)
+        else:
+            spark.addArtifacts(archive, pyfile=True)
         _shipped.add(key)
 
 
@@ -50,7 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh temporary folder, so
     tests and single-machine runs work out of the box.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
