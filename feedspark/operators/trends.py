@@ -26,7 +26,7 @@ from feedspark.operators.responses import (
     parse_json_body,
     status_ok,
 )
-from feedspark.operators.search import match_normal_forms, normalize_device, period_of, searches_deduped
+from feedspark.operators.search import date_range_filter, match_normal_forms, normalize_device, period_of, searches_deduped
 
 POINT = T.StructType([T.StructField("period", T.StringType()), T.StructField("ratio", T.DoubleType())])
 RESULT = T.StructType(
@@ -236,10 +236,15 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
         F.when(F.col("gender") != "", F.col("gender")).alias("f_gender"),
     )
     keywords = spec_keywords(valid)
-    searches = searches_deduped(
-        log.select("search_id", "searched_at", "keyword", "device", "age_code", "gender"),
-        ["searched_at", "keyword", "device", "age_code", "gender"],
-    )
+    rows = log.select("search_id", "searched_at", "keyword", "device", "age_code", "gender")
+    # The days any valid spec can ask for: two scalars from the spec table,
+    # pushed to the log scan as a range so row groups outside it are skipped.
+    span = s.agg(F.min("start_day").alias("lo"), F.max("end_day").alias("hi")).first()
+    if span is None or span.lo is None:
+        rows = rows.limit(0)
+    else:
+        rows = date_range_filter(rows, "searched_at", span.lo.isoformat(), span.hi.isoformat(), tz)
+    searches = searches_deduped(rows, ["searched_at", "keyword", "device", "age_code", "gender"])
     counted = searches.groupBy(
         local_date("searched_at", tz).alias("day"),
         "keyword",
