@@ -32,7 +32,8 @@ POLLUTION_TABLE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in
 def _validated(responses: DataFrame) -> DataFrame:
     """Classified responses, materialised in the shared checkpoint folder."""
     checkpoint_root(responses.sparkSession)
-    return classify_air_responses(responses).checkpoint(eager=True)
+    checked = classify_air_responses(responses).select("response_id", "outcome", "items")
+    return checked.checkpoint(eager=True)
 
 
 def air_ingest_job(responses: DataFrame, table: str, quarantine: str) -> DataFrame:
@@ -68,7 +69,7 @@ def pollution_roundtrip_job(responses: DataFrame, table: str, report: str) -> Da
         responses.select("response_id", F.lit(200).alias("status"), "body"), item_fields=A.POLLUTION_COLUMNS
     )
     checkpoint_root(responses.sparkSession)
-    checked = checked.checkpoint(eager=True)
+    checked = checked.select("response_id", "outcome", "items").checkpoint(eager=True)
     added_nothing = checked.where((F.col("outcome") != OK) | (F.size("items") == 0)).select(
         "response_id", F.when(F.col("outcome") == OK, F.lit("empty_items")).otherwise(F.col("outcome")).alias("reason")
     )

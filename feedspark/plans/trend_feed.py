@@ -82,7 +82,8 @@ def trend_ingest_job(responses: DataFrame, table: str, quarantine: str) -> DataF
     not stored.
     """
     checkpoint_root(responses.sparkSession)
-    checked = TR.classify_trend_responses(responses.select("response_id", "status", "body")).checkpoint(eager=True)
+    checked = TR.classify_trend_responses(responses.select("response_id", "status", "body"))
+    checked = checked.select("response_id", "outcome", "results").checkpoint(eager=True)
     append_table(checked.where(F.col("outcome") != OK).select("response_id", F.col("outcome").alias("reason")), quarantine)
     results = checked.where(F.col("outcome") == OK).select(F.posexplode("results").alias("group_pos", "result"))
     points = TR.series_points(results).select("period", "ratio", "title")
