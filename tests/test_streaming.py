@@ -63,3 +63,13 @@ def test_keyword_trend_stream_restart(spark, sf_mid, tmp_path):
     pq.write_table(later, src / "part-2.parquet")
     search_stream.start_keyword_trend_stream(spark, str(src), schema, updates, ck).awaitTermination()
     assert_same(search_stream.current_counts(spark, updates), duck(sf_mid), search_stream.KEYWORD_TREND_STREAM_SQL)
+
+
+def test_air_stream_dedup_keeps_one_version_per_station_hour(spark, sf_mid):
+    deduped = air_stream.air_stream_dedup(spark, sf_mid)
+    appended = air_stream.air_stream_append(spark, sf_mid)
+    key = ["sidoName", "stationName", "event_time"]
+    with_key = deduped.where("sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL")
+    assert with_key.count() == with_key.select(*key).distinct().count()
+    assert deduped.select(*key).distinct().count() == appended.select(*key).distinct().count()
+    assert deduped.count() < appended.count()
