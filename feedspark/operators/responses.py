@@ -83,6 +83,34 @@ def parse_json_body(df: DataFrame, schema: T.StructType, body: str = "body", out
     return df.withColumn(out, F.when(complete, parsed))
 
 
+def parse_responses(responses: DataFrame, schema: T.StructType, on_error: str = "fail", body: str = "body", out: str = "doc") -> DataFrame:
+    """Add ``out``: each body parsed against ``schema``.
+
+    A body that is not one complete JSON document (or is null) is handled by
+    ``on_error``:
+
+    * ``"fail"``: the job fails, naming the first such body it meets;
+    * ``"drop"``: the row is removed;
+    * ``"null"``: the row stays with a null ``out``.
+    """
+    if on_error not in ("fail", "drop", "null"):
+        raise ValueError(f"unknown on_error mode: {on_error!r}")
+    added = CORRUPT not in schema.fieldNames()
+    full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())]) if added else schema
+    parsed = parse_json_body(responses, full, body, out)
+    if added:
+        parsed = parsed.withColumn(out, F.col(out).dropFields(CORRUPT))
+    doc = F.col(out)
+    if on_error == "drop":
+        return parsed.where(doc.isNotNull())
+    if on_error == "fail":
+        guard = F.when(doc.isNotNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("response body is not one JSON document: "), F.coalesce(F.substring(F.col(body), 1, 200), F.lit("null"))))
+        )
+        return parsed.where(guard)
+    return parsed
+
+
 def is_json(body: Column) -> Column:
     """True when ``body`` is one complete JSON document of any shape."""
     return F.get_json_object(body, "$").isNotNull() & ends_complete(body)
@@ -151,3 +179,27 @@ def accepted_air_items(responses: DataFrame, item_fields=AIR_COLUMNS, keep=(), c
 def unnest_records(df: DataFrame, path: str, keep=()) -> DataFrame:
     """One row per element of the array of records at ``path``; ``keep`` columns repeat."""
     return df.select(*keep, F.inline(F.col(path)))
+
+
+def unnest_series(df: DataFrame, groups: str = "results", points: str = "data", keep=()) -> DataFrame:
+    """Two-level flatten: one row per point of every group of the ``groups`` array.
+
+    Columns: ``keep``, ``group_pos`` and ``pos`` (0-based positions in the
+    arrays), the point fields, then the group's other fields (such as its
+    title) repeated on each of its points.  A group without points (empty or
+    null array) gives no rows.  Both levels are generators inside one stage.
+    """
+    group_type = df.schema[groups].dataType.elementType
+    parent = [f.name for f in group_type.fields if f.name != points]
+    point_fields = group_type[points].dataType.elementType.fieldNames()
+    by_group = df.select(*keep, F.posexplode(groups).alias("group_pos", "_group"))
+    by_point = by_group.select(
+        *keep, "group_pos", *[F.col(f"_group.{n}").alias(n) for n in parent], F.posexplode(f"_group.{points}").alias("pos", "_point")
+    )
+    return by_point.select(
+        *keep,
+        F.col("group_pos").cast("int").alias("group_pos"),
+        F.col("pos").cast("int").alias("pos"),
+        *[F.col(f"_point.{n}").alias(n) for n in point_fields],
+        *parent,
+    )

@@ -6,7 +6,7 @@ Each job takes ``(spark, data_dir)``: it reads ``air_responses`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedspark.functions.numbers import decimal_value
@@ -170,6 +170,25 @@ def pm25_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def khai_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-hours per province, Korean calendar day and integrated air-quality grade.
+
+    The grade is the feed's khaiGrade text as sent (null is its own bucket).  A
+    station-hour fetched again counts once per grade it was sent with.  ``share``
+    is the fraction of the province-day's station-hours in the grade.  Both steps
+    are hash aggregates with map-side partial counts, so a province holding most
+    readings is reduced in every task before the shuffle.
+    """
+    items = _feed_items(spark, data_dir, ("dataTime", "sidoName", "stationName", "khaiGrade"))
+    hours = A.keyed_readings(items).select("sidoName", "stationName", "event_time", "khaiGrade").distinct()
+    counts = hours.groupBy("sidoName", local_date("event_time").alias("day"), "khaiGrade").agg(
+        F.count(F.lit(1)).alias("station_hours"), F.count_distinct("stationName").alias("stations")
+    )
+    # One window row per grade of a province-day: a handful of rows per partition.
+    day = Window.partitionBy("sidoName", "day")
+    return counts.withColumn("share", F.col("station_hours") / F.sum("station_hours").over(day))
+
+
 def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station seen in accepted responses: network types, first and last reading, responses."""
     items = A.keyed_readings(_feed_items(spark, data_dir, FEED_ITEM_FIELDS))
@@ -354,7 +373,7 @@ _FEED_ITEMS_SQL = r"""items AS (
 fields AS (
     SELECT response_id, json_extract_string(it, '$.dataTime') AS dataTime, json_extract_string(it, '$.sidoName') AS sidoName,
            json_extract_string(it, '$.stationName') AS stationName, json_extract_string(it, '$.mangName') AS mangName,
-           json_extract_string(it, '$.pm25Value') AS pm25Value
+           json_extract_string(it, '$.pm25Value') AS pm25Value, json_extract_string(it, '$.khaiGrade') AS khaiGrade
     FROM items)"""
 
 PM25_DAILY_MEANS_SQL = f"""WITH {_FEED_ITEMS_SQL},
@@ -369,3 +388,10 @@ k AS (SELECT *, {EVENT_TIME_SQL} AS event_time FROM fields)
 SELECT sidoName, stationName, min(mangName) AS network, count(DISTINCT mangName) AS networks,
        min(event_time) AS first_time, max(event_time) AS last_time, count(DISTINCT response_id) AS responses
 FROM k WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+KHAI_GRADE_DISTRIBUTION_SQL = f"""WITH {_FEED_ITEMS_SQL},
+k AS (SELECT DISTINCT sidoName, stationName, {EVENT_TIME_SQL} AS event_time, khaiGrade FROM fields),
+c AS (SELECT sidoName, CAST(timezone('Asia/Seoul', event_time) AS DATE) AS day, khaiGrade,
+             count(*) AS station_hours, count(DISTINCT stationName) AS stations
+      FROM k WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, station_hours / sum(station_hours) OVER (PARTITION BY sidoName, day) AS share FROM c"""

@@ -29,6 +29,7 @@ CASES = [
     (Q.pm10_diurnal_profile, Q.PM10_DIURNAL_PROFILE_SQL),
     (Q.pm25_daily_means, Q.PM25_DAILY_MEANS_SQL),
     (Q.station_registry, Q.STATION_REGISTRY_SQL),
+    (Q.khai_grade_distribution, Q.KHAI_GRADE_DISTRIBUTION_SQL),
 ]
 
 

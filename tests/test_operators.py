@@ -224,3 +224,55 @@ def test_date_and_audience_filters(spark):
     assert S.date_range_filter(df, "searched_at", "2023-01-01", "2023-12-31").count() == 2
     assert S.audience_filter(df, device="mo", ages=("2",), gender="f").count() == 2
     assert S.audience_filter(df, device="", ages=None, gender=None).count() == 3
+
+
+def test_parse_responses_modes(spark):
+    from pyspark.sql import types as T
+
+    from feedspark.operators.responses import parse_responses
+
+    bodies = [
+        (1, '{"a": 1, "b": ["x"]}'),
+        (2, '  {"a": 2}  '),
+        (3, '{"a": 3} trailing'),
+        (4, "not json"),
+        (5, ""),
+        (6, None),
+        (7, '{"a": "text"}'),
+    ]
+    df = spark.createDataFrame(bodies, "request_id int, body string")
+    st = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.ArrayType(T.StringType()))])
+    kept = {r.request_id: r.doc for r in parse_responses(df, st, on_error="null").collect()}
+    assert kept[1].asDict() == {"a": 1, "b": ["x"]}
+    assert kept[2].asDict() == {"a": 2, "b": None}
+    assert [k for k, v in sorted(kept.items()) if v is None] == [3, 4, 5, 6, 7]
+    assert parse_responses(df, st, on_error="null").schema["doc"].dataType == st
+    assert sorted(r.request_id for r in parse_responses(df, st, on_error="drop").collect()) == [1, 2]
+    with pytest.raises(Exception, match="not one JSON document"):
+        parse_responses(df, st, on_error="fail").collect()
+    assert parse_responses(df.where("request_id <= 2"), st, on_error="fail").count() == 2
+    with pytest.raises(ValueError):
+        parse_responses(df, st, on_error="skip")
+
+
+def test_unnest_series_matches_python(spark):
+    from feedspark.operators.responses import unnest_series
+
+    rows = [
+        (1, [("g1", [("2023-01-01", 10.0), ("2023-01-02", None)]), ("g2", [("2023-01-01", 100.0)])]),
+        (2, [("empty", []), ("none", None), ("g3", [("2023-02-01", 1.5)])]),
+        (3, []),
+        (4, None),
+        (5, [("g1", [("2023-01-01", 10.0)]), ("g1", [("2023-01-01", 10.0)])]),
+    ]
+    schema = "request_id int, results array<struct<title:string, data:array<struct<period:string, ratio:double>>>>"
+    df = spark.createDataFrame(rows, schema)
+    got = sorted(tuple(r) for r in unnest_series(df, keep=("request_id",)).collect())
+    want = sorted(
+        (rid, g, p, period, ratio, title)
+        for rid, results in rows
+        for g, (title, data) in enumerate(results or [])
+        for p, (period, ratio) in enumerate(data or [])
+    )
+    assert got == want
+    assert unnest_series(df, keep=("request_id",)).columns == ["request_id", "group_pos", "pos", "period", "ratio", "title"]
