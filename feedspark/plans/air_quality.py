@@ -189,6 +189,61 @@ def khai_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("station_hours") / F.sum("station_hours").over(day))
 
 
+LATE_MINUTES = 60  # a station-hour first fetched more than this long after its hour counts as late
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon the feed delivers each station-hour, per province and Korean day.
+
+    For every station-hour in accepted responses, the delay is the time from
+    its hour to the first fetch that carried it, in minutes.  Per province and
+    day: station-hours, mean and largest delay, hours first seen more than
+    ``LATE_MINUTES`` late, and extra copies delivered by later fetches.
+    """
+    responses = _responses(spark, data_dir).select("fetched_at", "status", "body")
+    items = accepted_air_items(responses, item_fields=("dataTime", "sidoName", "stationName"), keep=("fetched_at",))
+    first = A.keyed_readings(items).groupBy("sidoName", "stationName", "event_time").agg(
+        F.min("fetched_at").alias("first_fetch"), F.count(F.lit(1)).alias("copies")
+    )
+    # Delays stay exact integer microseconds until the one division per output value.
+    delay_us = F.unix_micros("first_fetch") - F.unix_micros("event_time")
+    per_day = (
+        first.withColumn("delay_us", delay_us)
+        .groupBy("sidoName", local_date("event_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("station_hours"),
+            F.sum("delay_us").alias("_sum"),
+            F.count("delay_us").alias("_n"),
+            F.max("delay_us").alias("_max"),
+            F.sum(F.when(F.col("delay_us") > LATE_MINUTES * 60_000_000, 1).otherwise(0)).alias("late_hours"),
+            F.sum(F.col("copies") - 1).alias("extra_copies"),
+        )
+    )
+    return per_day.select(
+        "sidoName",
+        "day",
+        "station_hours",
+        F.when(F.col("_n") > 0, F.col("_sum") / (F.col("_n") * F.lit(60_000_000.0))).alias("mean_delay_minutes"),
+        (F.col("_max") / F.lit(60_000_000.0)).alias("max_delay_minutes"),
+        "late_hours",
+        "extra_copies",
+    )
+
+
+def pm10_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-hours whose PM10 the feed flagged (maintenance, bad data, link failure), per station and flag.
+
+    A flag is the feed's pm10Flag text; unflagged hours are left out.  A
+    station-hour fetched again with the same flag counts once.
+    """
+    items = _feed_items(spark, data_dir, ("dataTime", "sidoName", "stationName", "pm10Flag"))
+    flagged = A.keyed_readings(items.where(F.col("pm10Flag").isNotNull()))
+    hours = flagged.select("sidoName", "stationName", "pm10Flag", "event_time").distinct()
+    return hours.groupBy("sidoName", "stationName", "pm10Flag").agg(
+        F.count(F.lit(1)).alias("station_hours"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    )
+
+
 def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station seen in accepted responses: network types, first and last reading, responses."""
     items = A.keyed_readings(_feed_items(spark, data_dir, FEED_ITEM_FIELDS))
@@ -395,3 +450,33 @@ c AS (SELECT sidoName, CAST(timezone('Asia/Seoul', event_time) AS DATE) AS day,
              count(*) AS station_hours, count(DISTINCT stationName) AS stations
       FROM k WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2, 3)
 SELECT *, station_hours / sum(station_hours) OVER (PARTITION BY sidoName, day) AS share FROM c"""
+
+FEED_FRESHNESS_SQL = f"""WITH items AS (
+    SELECT fetched_at, unnest(json_extract(body, '$.response.body.items[*]')) AS it
+    FROM air_responses
+    WHERE status = 200 AND json_valid(body) AND json_type(body, '$.response.body.items') = 'ARRAY'),
+fields AS (
+    SELECT fetched_at, json_extract_string(it, '$.dataTime') AS dataTime, json_extract_string(it, '$.sidoName') AS sidoName,
+           json_extract_string(it, '$.stationName') AS stationName
+    FROM items),
+k AS (SELECT *, {EVENT_TIME_SQL} AS event_time FROM fields),
+f AS (SELECT sidoName, stationName, event_time, min(fetched_at) AS first_fetch, count(*) AS copies
+      FROM k WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL),
+d AS (SELECT *, epoch_us(first_fetch) - epoch_us(event_time) AS delay_us FROM f)
+SELECT sidoName, CAST(timezone('Asia/Seoul', event_time) AS DATE) AS day, count(*) AS station_hours,
+       CASE WHEN count(delay_us) > 0 THEN CAST(sum(delay_us) AS DOUBLE) / (count(delay_us) * 60000000.0) END AS mean_delay_minutes,
+       max(delay_us) / 60000000.0 AS max_delay_minutes,
+       sum(CASE WHEN delay_us > 3600000000 THEN 1 ELSE 0 END) AS late_hours, sum(copies - 1) AS extra_copies
+FROM d GROUP BY 1, 2"""
+
+PM10_FLAG_REPORT_SQL = f"""WITH items AS (
+    SELECT unnest(json_extract(body, '$.response.body.items[*]')) AS it
+    FROM air_responses
+    WHERE status = 200 AND json_valid(body) AND json_type(body, '$.response.body.items') = 'ARRAY'),
+fields AS (
+    SELECT json_extract_string(it, '$.dataTime') AS dataTime, json_extract_string(it, '$.sidoName') AS sidoName,
+           json_extract_string(it, '$.stationName') AS stationName, json_extract_string(it, '$.pm10Flag') AS pm10Flag
+    FROM items),
+k AS (SELECT DISTINCT sidoName, stationName, pm10Flag, {EVENT_TIME_SQL} AS event_time FROM fields WHERE pm10Flag IS NOT NULL)
+SELECT sidoName, stationName, pm10Flag, count(*) AS station_hours, min(event_time) AS first_time, max(event_time) AS last_time
+FROM k WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2, 3"""

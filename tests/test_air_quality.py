@@ -30,6 +30,8 @@ CASES = [
     (Q.pm25_daily_means, Q.PM25_DAILY_MEANS_SQL),
     (Q.station_registry, Q.STATION_REGISTRY_SQL),
     (Q.khai_grade_distribution, Q.KHAI_GRADE_DISTRIBUTION_SQL),
+    (Q.feed_freshness, Q.FEED_FRESHNESS_SQL),
+    (Q.pm10_flag_report, Q.PM10_FLAG_REPORT_SQL),
 ]
 
 
