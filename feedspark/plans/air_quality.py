@@ -257,7 +257,7 @@ def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the result of each job above, over the landed
+# DuckDB statements stating the result of each job above, over the landed
 # tables registered as views under their own names.  The tests compare every
 # job with its statement.
 

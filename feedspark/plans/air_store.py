@@ -197,7 +197,7 @@ def air_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the stored tables each job reads back.
+# DuckDB statements of the stored tables each job reads back.
 
 AIR_INGEST_SQL = f"""WITH {ITEMS_SQL}
 SELECT {ITEM_COLUMNS_SQL} FROM items WHERE status = 200"""

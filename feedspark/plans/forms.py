@@ -73,7 +73,7 @@ def form_daily_usage(spark: SparkSession, data_dir: str, tz: str = FEED_TZ) -> D
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each job's result.
+# DuckDB statements stating each job's result.
 
 GREETING_TEXT_SQL = """SELECT submission_id, name, 'Hello! ' || name || '!!' AS greeting_excl, 'Hello ' || name || '!!' AS greeting_plain
 FROM form_inputs WHERE form = 'greet'"""

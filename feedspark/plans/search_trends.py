@@ -92,7 +92,7 @@ def distinct_searchers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each job's result from the raw search log.
+# DuckDB statements stating each job's result from the raw search log.
 
 
 def normal_form_sql(column: str) -> str:

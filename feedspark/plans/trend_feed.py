@@ -144,7 +144,7 @@ def trend_service_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each job's result.
+# DuckDB statements stating each job's result.
 
 
 _OK_TREND = """ok AS (

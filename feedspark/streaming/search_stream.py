@@ -90,7 +90,7 @@ def keyword_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_counts(spark, f"{folder}/updates")
 
 
-# Reference SQL (DuckDB) of the final sink contents.
+# DuckDB statements of the final sink contents.
 SEARCH_STREAM_DEDUP_SQL = "SELECT DISTINCT ON (search_id) * FROM search_log"
 
 KEYWORD_TREND_STREAM_SQL = r"""WITH g(title, kw) AS (
