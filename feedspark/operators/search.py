@@ -25,6 +25,9 @@ from feedspark.functions.keywords import normal_form_key, normalize_keyword
 from feedspark.functions.times import FEED_TZ, day_bounds_utc, local_date, month_first, week_monday
 
 TIME_UNITS = ("date", "week", "month")
+# A trend request holds at most 5 keyword groups of at most 20 keywords each.
+MAX_GROUPS = 5
+MAX_KEYWORDS = 20
 
 
 @dataclass(frozen=True)
@@ -71,10 +74,15 @@ def period_of(day: Column, time_unit: Column | str) -> Column:
 def keyword_group_table(spark: SparkSession, request: TrendRequest) -> DataFrame:
     """(group_pos, title, keyword) rows of a request, keywords in normal form, repeats removed.
 
-    A keyword in two groups appears once per group.
+    A keyword in two groups appears once per group.  The request's limits
+    (``MAX_GROUPS`` groups of ``MAX_KEYWORDS`` keywords) bound the table, which
+    is what lets the jobs broadcast it.
     """
     from feedspark.functions.keywords import normal_form
 
+    if len(request.groups) > MAX_GROUPS or any(len(k) > MAX_KEYWORDS for _t, k in request.groups):
+        raise ValueError(f"a trend request holds at most {MAX_GROUPS} groups of {MAX_KEYWORDS} keywords")
+
     rows = sorted(
         {(pos, title, normal_form(k)) for pos, (title, keywords) in enumerate(request.groups) for k in keywords}
     )

@@ -26,7 +26,7 @@ from feedspark.operators.responses import (
     parse_json_body,
     status_ok,
 )
-from feedspark.operators.search import date_range_filter, match_normal_forms, normalize_device, period_of, searches_deduped
+from feedspark.operators.search import MAX_GROUPS, MAX_KEYWORDS, date_range_filter, match_normal_forms, normalize_device, period_of, searches_deduped
 
 POINT = T.StructType([T.StructField("period", T.StringType()), T.StructField("ratio", T.DoubleType())])
 RESULT = T.StructType(
@@ -50,8 +50,6 @@ REQUEST_FIELDS = ("startDate", "endDate", "timeUnit", "keywordGroups", "device",
 
 # Request rules of the trend service.
 EARLIEST_START = "2016-01-01"
-MAX_GROUPS = 5
-MAX_KEYWORDS = 20
 DEVICES = ("", "pc", "mo")
 AGE_CODES = tuple(str(a) for a in range(1, 12))
 GENDERS = ("", "m", "f")

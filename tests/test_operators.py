@@ -127,6 +127,17 @@ def test_keyword_groups_repeat_and_overlap(spark):
     assert got == {("a", 2), ("b", 2)}
 
 
+def test_keyword_group_table_is_bounded(spark):
+    six = tuple((f"g{i}", ("k",)) for i in range(S.MAX_GROUPS + 1))
+    with pytest.raises(ValueError):
+        S.keyword_group_table(spark, S.TrendRequest("2023-01-01", "2023-01-31", groups=six))
+    wide = (("g", tuple(f"k{i}" for i in range(S.MAX_KEYWORDS + 1))),)
+    with pytest.raises(ValueError):
+        S.keyword_group_table(spark, S.TrendRequest("2023-01-01", "2023-01-31", groups=wide))
+    full = tuple((f"g{i}", tuple(f"k{i}-{j}" for j in range(S.MAX_KEYWORDS))) for i in range(S.MAX_GROUPS))
+    assert S.keyword_group_table(spark, S.TrendRequest("2023-01-01", "2023-01-31", groups=full)).count() == 100
+
+
 def test_series_positions_and_head(spark):
     import json
 
