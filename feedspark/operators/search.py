@@ -176,6 +176,32 @@ def keyword_trend(log: DataFrame, request: TrendRequest) -> DataFrame:
     return trend_by_period(matched, "day", request.time_unit, count_col="n")
 
 
+def keyword_group_shares(log: DataFrame, request: TrendRequest) -> DataFrame:
+    """Hits per group title, period and member keyword (normal form), with the
+    member's share of its group's hits in that period.
+
+    Counts are combined by raw keyword and day before matching, like
+    ``keyword_trend``.  The share window covers one group and period, so at
+    most ``MAX_KEYWORDS`` rows.
+    """
+    spark = log.sparkSession
+    searches = request_filtered_log(log, request)
+    per_raw = searches.groupBy("keyword", "day").agg(F.count(F.lit(1)).alias("n"))
+    members = keyword_group_table(spark, request).withColumn("member", F.col("keyword"))
+    matched = keyword_group_join(per_raw, members)
+    counts = matched.groupBy("title", period_of(F.col("day"), request.time_unit).alias("period"), "member").agg(
+        F.sum("n").cast("bigint").alias("hits")
+    )
+    group_period = Window.partitionBy("title", "period")
+    return counts.select(
+        "title",
+        "period",
+        F.col("member").alias("keyword"),
+        "hits",
+        (F.col("hits") / F.sum("hits").over(group_period)).alias("share"),
+    )
+
+
 def with_ratio(series: DataFrame, partition_by=()) -> DataFrame:
     """ratio = 100 * hits / the largest hits of the request (per ``partition_by``).
 

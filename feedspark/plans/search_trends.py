@@ -83,6 +83,11 @@ def keyword_trend_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def keyword_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keywords carry each group of the standing request, day by day."""
+    return S.keyword_group_shares(_log(spark, data_dir), STANDING_REQUEST)
+
+
 def audience_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.audience_breakdown(_log(spark, data_dir), STANDING_GROUPS_2023)
 
@@ -148,6 +153,10 @@ UNION ALL
 SELECT 'month' AS time_unit, title, CAST(date_trunc('month', day) AS DATE) AS period, count(*) AS hits
 FROM m WHERE {_REQUEST_FILTER} GROUP BY ALL"""
 
+KEYWORD_GROUP_SHARES_SQL = f"""WITH {_MATCHED_2023},
+t AS (SELECT title, day AS period, kw AS keyword, count(*) AS hits FROM m WHERE {_REQUEST_FILTER} GROUP BY ALL)
+SELECT *, hits / sum(hits) OVER (PARTITION BY title, period) AS share FROM t"""
+
 AUDIENCE_BREAKDOWN_SQL = f"""WITH {_MATCHED_2023}
 SELECT title, CASE WHEN dev = '' THEN NULL ELSE dev END AS device, age_code, gender, count(*) AS searches
 FROM m GROUP BY ALL"""

@@ -16,6 +16,7 @@ CASES = [
     (Q.keyword_trend, Q.KEYWORD_TREND_SQL),
     (Q.keyword_trend_ratio, Q.KEYWORD_TREND_RATIO_SQL),
     (Q.keyword_trend_units, Q.KEYWORD_TREND_UNITS_SQL),
+    (Q.keyword_group_shares, Q.KEYWORD_GROUP_SHARES_SQL),
     (Q.audience_breakdown, Q.AUDIENCE_BREAKDOWN_SQL),
     (Q.distinct_searchers_daily, Q.DISTINCT_SEARCHERS_DAILY_SQL),
     (search_stream.search_stream_dedup, search_stream.SEARCH_STREAM_DEDUP_SQL),
