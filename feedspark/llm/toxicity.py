@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedspark.llm.words import PUNCTUATION, Words, find_words, mix, text_slices
 from feedspark.session import checkpoint_root, ship_package
@@ -26,8 +27,8 @@ from feedspark.sources.tables import read_table
 #: Labelled texts that train the model at most; the lowest hashes of doc_id are taken.
 SAMPLE_ROWS = 50_000
 #: Prior mass as a share of all tokens, and the least z-score of a token's log-odds that counts.
-PRIOR_SHARE = 0.01
-MIN_Z = 4.0
+PRIOR_SHARE = 0.1
+MIN_Z = 3.0
 #: Least log-odds of a token that counts: about 20 times likelier in toxic text.
 MIN_ODDS = 3.0
 #: Every other token speaks against a passage, so that a segment doesn't run on through clean text.
@@ -175,15 +176,16 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     return ToxicModel(tokens, odds, OTHER_ODDS, (hits + 0.5) / max(1, length or 0), min(max(decay, 0.5), 2.0))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicModel, passages: bool = False) -> DataFrame:
-    """Score every whole text of ``docs`` (doc_id, text): doc_id, score (0 to 1), toxic_passages.
+def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
+    """Add score (0 to 1) and passages to the rows of ``docs`` (text and any columns).
 
-    With ``passages`` a further column lists the significant passages as (start,
-    end, score) in UTF-8 bytes.  Null and empty texts score 0.  Repeated rows are
-    scored each; other columns are left out.
+    ``passages`` lists the significant toxic passages as (start, end, score), in
+    UTF-8 bytes.  Columns of these two names are replaced.  Null and empty texts
+    score 0.  Repeated rows are scored each.
     """
     ship_package(docs.sparkSession)
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.drop("score", "passages")
+    names = docs.columns
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,21 +194,15 @@ def score_toxicity(docs: DataFrame, model: ToxicModel, passages: bool = False) -
             odds = token_odds(words, model.tokens, model.odds, model.other)
             lengths, scores, spans = words.counts(), np.zeros(len(texts)), [[]] * len(texts)
             for i in np.unique(words.owner()[odds > 0]).tolist():
-                first = words.first[i]
+                first, offset = words.first[i], words.offsets[i]
                 segments = maximal_segments(odds[first : words.first[i + 1]])
                 each = model.score(np.array([s for _, _, s in segments]), np.full(len(segments), lengths[i]))
                 scores[i] = each.max()
-                offset = words.offsets[i]
                 spans[i] = [{"start": words.starts[first + a] - offset, "end": words.ends[first + b - 1] - offset, "score": x} for (a, b, _), x in zip(segments, each.tolist(), strict=True) if x >= TOXIC_SCORE]
-            columns = [batch.column(0), pa.array(scores), pa.array([len(s) for s in spans], pa.int64())]
-            names = ["doc_id", "score", "toxic_passages"]
-            if passages:
-                columns.append(pa.array(spans, pa.list_(span)))
-                names.append("passages")
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(spans, pa.list_(span))], [*names, "score", "passages"])
 
-    schema = f"doc_id {kind}, score double, toxic_passages long" + ", passages array<struct<start:long,end:long,score:double>>" * passages
-    return docs.select("doc_id", "text").mapInArrow(score, schema)
+    schema = StructType([*docs.schema.fields, *StructType.fromDDL("score double, passages array<struct<start:long,end:long,score:double>>").fields])
+    return docs.mapInArrow(score, schema)
 
 
 def held_out() -> Column:
@@ -218,5 +214,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score, predicted, toxic_passages."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~held_out())
-    scored = score_toxicity(docs, train(docs, labels))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "toxic_passages")
+    scored = score_toxicity(docs.select("doc_id", "text"), train(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), F.size("passages").alias("toxic_passages"))
