@@ -41,7 +41,7 @@ def build_filter(keys: DataFrame) -> np.ndarray:
         used = np.flatnonzero(words)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(words[used])], ["place", "bits"])
 
-    rows = keys.mapInArrow(fill, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toPandas()
+    rows = keys.mapInArrow(fill, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow().to_pandas()
     words = np.zeros(1 << (LOG_BITS - 6), np.int64)
     words[rows.place.to_numpy(np.int64)] = rows.bits.to_numpy(np.int64)
     return words

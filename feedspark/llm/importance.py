@@ -61,7 +61,7 @@ def count_features(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.zeros(BUCKETS)
     counts[rows.bucket.to_numpy(np.int64)] = rows.n.to_numpy(float)
     return counts
@@ -113,7 +113,7 @@ def keep_highest(rows: DataFrame, k: int) -> DataFrame:
         if width <= 1e-12 * max(1.0, abs(high)):
             break
         place = F.least(F.floor((F.col("key") - low) / width), F.lit(_BINS - 1))
-        bins = inside.groupBy(place.alias("bin")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).toPandas().sort_values("bin", ascending=False)
+        bins = inside.groupBy(place.alias("bin")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).toArrow().to_pandas().sort_values("bin", ascending=False)
         at = int((bins.n.cumsum() >= left).to_numpy().argmax())
         left -= int(bins.n.iloc[:at].sum())
         low, high = float(bins.low.iloc[at]), float(bins.high.iloc[at])

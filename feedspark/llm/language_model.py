@@ -116,7 +116,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
 
 def _threshold(counts: DataFrame, rows: int) -> int:
     """Least n that at most ``rows`` rows of ``counts`` reach."""
-    sizes = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().toPandas().sort_values("n", ascending=False)
+    sizes = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().toArrow().to_pandas().sort_values("n", ascending=False)
     over = sizes["count"].cumsum() > rows
     return int(sizes.n[over].iloc[0]) + 1 if over.any() else 1
 
@@ -192,7 +192,7 @@ def train_ppm(counts: DataFrame, max_nodes: int = MAX_NODES) -> PpmModel:
     followers = followers.checkpoint()
     contexts = followers.groupBy("depth", "context").agg(F.sum("n").alias("n"))
     kept = contexts.where(F.col("n") >= _threshold(contexts, max_nodes)).select("depth", "context")
-    return build_trie(followers.join(F.broadcast(kept), ["depth", "context"]).toPandas())
+    return build_trie(followers.join(F.broadcast(kept), ["depth", "context"]).toArrow().to_pandas())
 
 
 def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
     words = counts.where("kind = 0").select(F.col("key").alias("word"), "n")
     total, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
     least = _threshold(words, MAX_HEAD_WORDS)
-    head = words.where(F.col("n") >= least).toPandas().sort_values("word")
+    head = words.where(F.col("n") >= least).toArrow().to_pandas().sort_values("word")
     table = spark.sparkContext.broadcast((head.word.to_numpy(np.int64), head.n.to_numpy(np.int64)))
     scale = np.log10(total + SMOOTHING * (distinct + 1))
     kind = docs.schema["doc_id"].dataType.simpleString()

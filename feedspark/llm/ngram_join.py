@@ -11,9 +11,10 @@ what its shingles cost:
   shingles, and must then share ``extra`` more of them with a partner before the
   pair is verified.  Texts that have just a passage in common fail this test.
 
-Equal sets are one node.  Where a shingle is held by very many nodes, each is
-first verified against one leader; only nodes outside the leader's group are
-then compared with the rest.  No link is lost, and no group forms all pairs.
+Equal sets are one node.  Each node is first verified against one partner; only
+pairs between the groups that this leaves are verified next.  Where very many
+nodes hold a shingle, the partner is the first of them, and only nodes outside
+its group are compared with the rest.  No link is lost, and no group forms all pairs.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ def _near_in_size(a: str, b: str) -> Column:
 
 
 def _pairs(postings: DataFrame) -> DataFrame:
-    """Pairs to verify: all that share enough prefix shingles few nodes hold, and each node with the leaders of the others."""
+    """Pairs (a < b) that share enough of the prefix shingles that few nodes hold."""
     large = postings.where(F.col("nodes") > _COSTLY)
     in_large = large.groupBy("node").agg(F.count("*").alias("large"))
     small = postings.where(F.col("nodes") <= _COSTLY).select("token", "node", "n", "matches")
@@ -133,14 +134,19 @@ def _pairs(postings: DataFrame) -> DataFrame:
     for end in "ab":
         met = met.join(in_large.select(F.col("node").alias(end), F.col("large").alias(f"large_{end}")), end, "left")
     unseen = F.least(F.coalesce("large_a", F.lit(0)), F.coalesce("large_b", F.lit(0)))
-    few = met.where(F.col("met") + unseen >= F.col("needed")).select("a", "b")
+    return met.where(F.col("met") + unseen >= F.col("needed")).select("a", "b").checkpoint()
+
+
+def _stars(postings: DataFrame) -> DataFrame:
+    """Where very many nodes hold a shingle, each of them with the first."""
+    large = postings.where(F.col("nodes") > _COSTLY)
     first = F.first(F.struct("node", "n")).over(Window.partitionBy("token").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
     stars = large.select("node", "n", first.alias("leader")).where((F.col("leader.node") < F.col("node")) & _near_in_size("leader.n", "n"))
-    return few.union(stars.select("leader.node", "node")).distinct()
+    return stars.select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
 
 
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Stored table of the whole sets of ``nodes`` (node): node, tokens."""
+    """Stored table of the whole sets of ``nodes`` (node) and a few others: node, tokens."""
     wanted = docs.sparkSession.sparkContext.broadcast(build_filter(nodes))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,28 +158,22 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), lists], ["node", "tokens"])
 
-    sets = docs.select("doc_id", "text").mapInArrow(collect, "node long, tokens array<long>")
-    return sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    return docs.select("doc_id", "text").mapInArrow(collect, "node long, tokens array<long>").checkpoint()
 
 
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) whose whole sets overlap enough."""
+    one, two = (sets.select(F.col("node").alias(end), F.col("tokens").alias(name)) for end, name in (("a", "one"), ("b", "two")))
+    common = F.size(F.array_intersect("one", "two"))
+    enough = 100 * common >= PERCENT * (F.size("one") + F.size("two") - common)
+    return pairs.join(one, "a").join(two, "b").where(enough).select("a", "b").checkpoint()
 
-    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = np.zeros(len(batch), bool)
-            left, right = batch.column(2), batch.column(3)
-            values = [np.asarray(x.values).view(np.uint64) for x in (left, right)]
-            places = [np.asarray(x.offsets) for x in (left, right)]
-            for i in range(len(batch)):
-                one, two = (v[p[i] : p[i + 1]] for v, p in zip(values, places, strict=True))
-                both = np.sort(np.concatenate((one, two)), kind="stable")
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked[i] = 100 * common >= PERCENT * (len(both) - common)
-            yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("one")), "a").join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("two")), "b")
-    return joined.select("a", "b", "one", "two").mapInArrow(overlap, "a long, b long").checkpoint()
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs whose ends are not in one group yet."""
+    for end in "ab":
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component_id").alias(f"group_{end}")), end, "left")
+    return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
 def _rest_of_large(postings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -201,12 +201,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nodes = nodes.where("node is not null").checkpoint()
     postings = nodes.select(F.explode("prefix").alias("token"), "node", F.col("n_shingles").alias("n"), "matches")
     postings = postings.withColumn("nodes", F.count("*").over(Window.partitionBy("token"))).where("nodes > 1").checkpoint()
-    pairs = _pairs(postings).checkpoint()
+    pairs = _pairs(postings)
     in_large = postings.where(F.col("nodes") > _COSTLY).select("node")
-    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).union(in_large).distinct().checkpoint())
-    links = _verify(pairs, sets)
-    if not in_large.isEmpty():
-        links = links.union(_verify(_rest_of_large(postings, connected_components(links)), sets))
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).union(in_large))
+    # One partner for each node first: most groups come together, and only pairs between groups are left.
+    links = _verify(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").union(_stars(postings)).distinct(), sets)
+    groups = connected_components(links)
+    links = links.union(_verify(_between(pairs, groups).union(_rest_of_large(postings, groups)).distinct(), sets))
     groups = nodes.select("print", "n_shingles", "node").join(connected_components(links), "node", "left")
     groups = groups.select("print", "n_shingles", F.coalesce("component_id", "node").alias("component_id"))
     joined = rows.select("doc_id", "n_shingles", "print").join(groups, ["print", "n_shingles"], "left")

@@ -106,7 +106,7 @@ def plan_resharding(docs: DataFrame, old_shard: Column, capacities: np.ndarray |
     """
     sizes = docs.select(old_shard.cast("int").alias("old_shard"), block_of().alias("block"), text_size().alias("size"))
     sizes = sizes.groupBy("old_shard", "block").agg(F.sum("size").alias("n_bytes"), F.count("*").alias("n_rows"))
-    blocks = sizes.limit(MAX_SHARDS * BLOCKS + 1).toPandas().astype(np.int64)
+    blocks = sizes.limit(MAX_SHARDS * BLOCKS + 1).toArrow().to_pandas().astype(np.int64)
     if len(blocks) > MAX_SHARDS * BLOCKS:
         raise ValueError(f"over {MAX_SHARDS} old shards")
     old = int(blocks.old_shard.max()) + 1 if len(blocks) else 1

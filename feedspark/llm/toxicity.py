@@ -5,7 +5,8 @@ with a Dirichlet prior taken from both together, so that rare tokens stay near
 0.  A linear scan over a text's tokens finds all maximal segments with a
 positive sum: its candidate passages.  How high a segment of clean text gets by
 chance follows an extreme-value distribution whose location grows with the
-logarithm of the text's length; a passage counts when it is beyond that.
+logarithm of the text's length.  A passage counts when it is beyond that, and a
+text when its highest passages together are.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ CLEAN_RATE = 0.001
 class ToxicModel:
     """Log-odds of known tokens (hashes in rising order), of any other token, and the calibration.
 
-    The highest segment of a clean text with n tokens is above x with the chance
-    ``1 - exp(-rate * n * exp(-decay * x))``.
+    A clean text with n tokens has ``rate * n * exp(-decay * x)`` segments above
+    x on average, in a Poisson distribution.
     """
 
     tokens: np.ndarray
@@ -55,10 +56,21 @@ class ToxicModel:
     rate: float
     decay: float
 
-    def score(self, heights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Scores from 0 to 1: 0.5 where clean text of this length gets with the chance CLEAN_RATE."""
-        log_chance = np.minimum(0.0, np.log(self.rate) + np.log(np.maximum(lengths, 1)) - self.decay * heights)
-        return np.where(heights > 0, 1 / (1 + np.exp(np.clip(log_chance - math.log(CLEAN_RATE), -50, 50))), 0.0)
+    def _score(self, log_chance: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(np.clip(log_chance - math.log(CLEAN_RATE), -50, 50)))
+
+    def _log_means(self, heights: np.ndarray, length: int) -> np.ndarray:
+        return math.log(self.rate * max(length, 1)) - self.decay * heights
+
+    def passage_scores(self, heights: np.ndarray, length: int) -> np.ndarray:
+        """Score of each segment alone: 0.5 where clean text has one with the chance CLEAN_RATE."""
+        return self._score(np.minimum(0.0, self._log_means(heights, length)))
+
+    def text_score(self, heights: np.ndarray, length: int) -> float:
+        """Score of a text from all its segments: the r highest together, for the r that is least likely by chance."""
+        means = self._log_means(-np.sort(-heights), length)
+        ranks = np.arange(1, len(means) + 1)
+        return float(self._score(np.minimum(0.0, (ranks * means - np.cumsum(np.log(ranks))).min())))
 
 
 def token_odds(words: Words, tokens: np.ndarray, odds: np.ndarray, other: float) -> np.ndarray:
@@ -116,7 +128,7 @@ def _significant(counted: DataFrame, n_toxic: float, n_clean: float, min_odds: f
     against_rest = lambda n, total: F.log(n + prior) - F.log(total + mass - n - prior)
     odds = against_rest(F.col("toxic"), n_toxic) - against_rest(F.col("clean"), n_clean)
     z = odds / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    known = counted.select("token", odds.alias("odds"), z.alias("z")).where((F.col("z") >= MIN_Z) & (F.col("odds") >= min_odds)).orderBy(F.desc("z"), "token").limit(MAX_TOKENS).toPandas()
+    known = counted.select("token", odds.alias("odds"), z.alias("z")).where((F.col("z") >= MIN_Z) & (F.col("odds") >= min_odds)).orderBy(F.desc("z"), "token").limit(MAX_TOKENS).toArrow().to_pandas()
     order = np.argsort(known.token.to_numpy(np.int64).view(np.uint64))
     return known.token.to_numpy(np.int64).view(np.uint64)[order], known.odds.to_numpy(float)[order]
 
@@ -196,8 +208,9 @@ def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
             for i in np.unique(words.owner()[odds > 0]).tolist():
                 first, offset = words.first[i], words.offsets[i]
                 segments = maximal_segments(odds[first : words.first[i + 1]])
-                each = model.score(np.array([s for _, _, s in segments]), np.full(len(segments), lengths[i]))
-                scores[i] = each.max()
+                heights = np.array([s for _, _, s in segments])
+                scores[i] = model.text_score(heights, int(lengths[i]))
+                each = model.passage_scores(heights, int(lengths[i]))
                 spans[i] = [{"start": words.starts[first + a] - offset, "end": words.ends[first + b - 1] - offset, "score": x} for (a, b, _), x in zip(segments, each.tolist(), strict=True) if x >= TOXIC_SCORE]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(spans, pa.list_(span))], [*names, "score", "passages"])
 
