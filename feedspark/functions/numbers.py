@@ -15,7 +15,7 @@ POLLUTANT_NAMES = ("so2", "co", "o3", "no2", "pm10")
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space (not only the space character)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def decimal_value(text: Column | str) -> Column:

@@ -95,13 +95,20 @@ def month_first(day: Column | str) -> Column:
     return F.trunc(_col(day), "month")
 
 
-def day_bounds_utc(start: str, end: str, tz: str = FEED_TZ) -> tuple[_dt.datetime, _dt.datetime]:
+def day_bounds_utc(start: str, end: str, tz: str = FEED_TZ) -> tuple[_dt.datetime | None, _dt.datetime | None]:
     """UTC instants [lo, hi) covering the ``tz`` calendar days start..end.
 
+    A bound outside the years 1 to 9999 is None: there is nothing beyond it.
+
     Used to add a range predicate on a raw timestamp column that Parquet can
     use to skip row groups, next to the exact calendar-day filter.
     """
     zone = ZoneInfo(tz)
-    lo = _dt.datetime.combine(_dt.date.fromisoformat(start), _dt.time(), zone)
-    hi = _dt.datetime.combine(_dt.date.fromisoformat(end) + _dt.timedelta(days=1), _dt.time(), zone)
-    return lo.astimezone(_dt.timezone.utc), hi.astimezone(_dt.timezone.utc)
+
+    def midnight(day: str, later: int) -> _dt.datetime | None:
+        try:
+            return _dt.datetime.combine(_dt.date.fromisoformat(day) + _dt.timedelta(days=later), _dt.time(), zone).astimezone(_dt.timezone.utc)
+        except OverflowError:
+            return None
+
+    return midnight(start, 0), midnight(end, 1)

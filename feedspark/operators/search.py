@@ -57,7 +57,7 @@ def searches_deduped(log: DataFrame, columns) -> DataFrame:
 
 def normalize_device(device: Column | str = "device") -> Column:
     """Device code lower-cased and trimmed; an empty result becomes null."""
-    d = F.lower(F.regexp_replace(F.col(device) if isinstance(device, str) else device, r"^\s+|\s+$", ""))
+    d = F.lower(F.regexp_replace(F.col(device) if isinstance(device, str) else device, r"(?U)^\s+|\s+$", ""))
     return F.when(d != "", d)
 
 
@@ -103,7 +103,8 @@ def date_range_filter(df: DataFrame, ts_col: str, start: str, end: str, tz: str
     the exact calendar-day test follows it.
     """
     lo, hi = day_bounds_utc(start, end, tz)
-    rows = df.where((F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi)))
+    rows = df if lo is None else df.where(F.col(ts_col) >= F.lit(lo))
+    rows = rows if hi is None else rows.where(F.col(ts_col) < F.lit(hi))
     day = local_date(ts_col, tz)
     return rows.where((day >= F.lit(start).cast("date")) & (day <= F.lit(end).cast("date")))
 

@@ -70,7 +70,7 @@ def build_request_body(specs: DataFrame) -> DataFrame:
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.regexp_replace(c, r"\s", "") == "")
+    return c.isNull() | (F.regexp_replace(c, r"(?U)\s", "") == "")
 
 
 def _all(arr: Column, pred) -> Column:

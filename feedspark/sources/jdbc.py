@@ -11,11 +11,12 @@ driver on the classpath works (MySQL needs its connector jar).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedspark.sources.rest import secret
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -29,7 +30,7 @@ class Connection:
         if self.user is not None:
             opts["user"] = self.user
         if self.password_env:
-            opts["password"] = os.environ.get(self.password_env, "")
+            opts["password"] = secret(self.password_env)
         if self.driver:
             opts["driver"] = self.driver
         return opts

@@ -16,6 +16,7 @@ error text.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import os
 import re
 import time
@@ -51,6 +52,13 @@ def scrub(text: str) -> str:
     return _QUERY.sub("?…", text)
 
 
+def secret(variable: str) -> str:
+    """Value of an environment variable that holds a credential; it must be set."""
+    if variable not in os.environ:
+        raise RuntimeError(f"set the environment variable {variable}")
+    return os.environ[variable]
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Live HTTP calls with a timeout, bounded retries and a per-task pace.
@@ -70,9 +78,9 @@ class HttpTransport:
 
     def __call__(self, request: dict) -> tuple[int | None, str | None, str | None]:
         params = dict(request.get("params") or {})
-        params.update({k: os.environ.get(v, "") for k, v in self.secret_params.items()})
+        params.update({k: secret(v) for k, v in self.secret_params.items()})
         headers = dict(request.get("headers") or {})
-        headers.update({k: os.environ.get(v, "") for k, v in self.secret_headers.items()})
+        headers.update({k: secret(v) for k, v in self.secret_headers.items()})
         url = request["url"]
         if params:
             url = f"{url}?{urllib.parse.urlencode(params)}"
@@ -90,7 +98,7 @@ class HttpTransport:
                 status, text = exc.code, exc.read().decode("utf-8", errors="replace")
                 if status not in self.retry_statuses or attempt == self.retries:
                     return status, text, None
-            except (urllib.error.URLError, OSError) as exc:
+            except (urllib.error.URLError, http.client.HTTPException, OSError) as exc:
                 error = scrub(str(exc))
                 if attempt == self.retries:
                     return None, None, error
