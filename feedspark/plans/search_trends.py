@@ -16,12 +16,17 @@ from feedspark.session import ship_package
 from feedspark.sources.tables import read_table
 
 # The project's standing trend request: every day of 2023 on mobile, age
-# bands 2-4, comparing the cherry-blossom group with the spring-song group.
+# bands 2-4, comparing cherry blossom, the singer of its song, and spring songs.
+STANDING_GROUPS = (
+    ("벚꽃", ("벚꽃", "cherry blossom")),
+    ("장범준", ("장범준", "버스커버스커")),
+    ("봄노래", ("봄노래", "spring song")),
+)
 STANDING_REQUEST = TrendRequest(
     start_date="2023-01-01",
     end_date="2023-12-31",
     time_unit="date",
-    groups=(("벚꽃", ("벚꽃", "cherry blossom")), ("봄노래", ("봄노래", "spring song"))),
+    groups=STANDING_GROUPS,
     device="mo",
     ages=("2", "3", "4"),
 )
@@ -30,7 +35,7 @@ STANDING_REQUEST = TrendRequest(
 STANDING_GROUPS_2023 = TrendRequest(
     start_date="2023-01-01",
     end_date="2023-12-31",
-    groups=STANDING_REQUEST.groups,
+    groups=STANDING_GROUPS,
 )
 
 
@@ -110,7 +115,8 @@ DEDUPED_SQL = "s AS (SELECT DISTINCT ON (search_id) * FROM search_log)"
 SEOUL_DAY_SQL = "CAST(timezone('Asia/Seoul', searched_at) AS DATE)"
 
 # The standing request's keyword groups as (title, keyword normal form).
-STANDING_GROUPS_SQL = """g(title, kw) AS (VALUES ('벚꽃', '벚꽃'), ('벚꽃', 'cherry blossom'), ('봄노래', '봄노래'), ('봄노래', 'spring song'))"""
+STANDING_GROUPS_SQL = """g(title, kw) AS (VALUES ('벚꽃', '벚꽃'), ('벚꽃', 'cherry blossom'), ('장범준', '장범준'),
+    ('장범준', '버스커버스커'), ('봄노래', '봄노래'), ('봄노래', 'spring song'))"""
 
 _MATCHED_2023 = f"""{DEDUPED_SQL},
 {STANDING_GROUPS_SQL},

@@ -16,6 +16,7 @@ from feedspark.functions.keywords import normal_form_key
 from feedspark.functions.times import FEED_TZ, local_hour_start
 from feedspark.operators.search import TrendRequest, keyword_group_table
 from feedspark.plans.air_store import latest_per_key
+from feedspark.plans.search_trends import STANDING_GROUPS, STANDING_GROUPS_SQL
 from feedspark.session import run_folder, ship_package
 from feedspark.streaming.air_stream import landed_glob, read_landed_stream
 
@@ -23,7 +24,7 @@ from feedspark.streaming.air_stream import landed_glob, read_landed_stream
 LIVE_GROUPS = TrendRequest(
     start_date="2016-01-01",
     end_date="2016-01-01",
-    groups=(("벚꽃", ("벚꽃", "cherry blossom")), ("봄노래", ("봄노래", "spring song"))),
+    groups=STANDING_GROUPS,
 )
 
 SEARCH_COLUMNS = ("search_id", "searched_at", "logged_at", "user_id", "keyword", "device", "age_code", "gender")
@@ -93,8 +94,7 @@ def keyword_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of the final sink contents.
 SEARCH_STREAM_DEDUP_SQL = "SELECT DISTINCT ON (search_id) * FROM search_log"
 
-KEYWORD_TREND_STREAM_SQL = r"""WITH g(title, kw) AS (
-    VALUES ('벚꽃', '벚꽃'), ('벚꽃', 'cherry blossom'), ('봄노래', '봄노래'), ('봄노래', 'spring song')),
+KEYWORD_TREND_STREAM_SQL = rf"""WITH {STANDING_GROUPS_SQL},
 f AS (
     SELECT search_id, searched_at, lower(trim(regexp_replace(nfc_normalize(keyword), '\s+', ' ', 'g'))) AS kw
     FROM search_log)
