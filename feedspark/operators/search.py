@@ -133,21 +133,17 @@ def match_normal_forms(counted: DataFrame, targets: DataFrame) -> DataFrame:
     """Join rows keyed by a raw ``keyword`` to every ``targets`` row whose
     ``keyword`` (a normal form) equals the raw keyword's normal form.
 
-    The normal form is computed once per distinct raw keyword (the
-    vocabulary), never per row; the vocabulary is joined to the targets, and
-    only the raw spellings that match any target are joined back to
-    ``counted``.  The result drops the keyword column.
+    ``counted`` is already combined by raw keyword, so the normal form is computed
+    for few rows and the log is read once.  The result drops the keyword column.
     """
-    vocabulary = counted.select(F.col("keyword").alias("raw")).distinct().withColumn("keyword", normal_form_key("raw"))
-    spellings = vocabulary.join(targets, "keyword").drop("keyword")
-    return counted.withColumnRenamed("keyword", "raw").join(spellings, "raw").drop("raw")
+    return counted.withColumn("keyword", normal_form_key("keyword")).join(targets, "keyword").drop("keyword")
 
 
 def match_groups(counted: DataFrame, groups: DataFrame) -> DataFrame:
     """Attach every group holding the row's keyword (raw ``keyword`` column).
 
     ``groups`` comes from one request, at most 5 groups of 20 keywords, so it
-    is broadcast to the vocabulary.
+    is broadcast.
     """
     return match_normal_forms(counted, F.broadcast(groups))
 

@@ -217,11 +217,10 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
     """Answer every valid spec from the raw log: request_id, group_pos, title, period, hits, ratio.
 
     The log is first reduced to counts per raw keyword, day and audience
-    (device, age band, gender); normal forms are computed once per distinct
-    raw keyword and matched to the specs' keywords, and only matching raw
-    spellings are joined back to the counts.  The spec table grows with the data,
-    so the join is left to adaptive execution, which broadcasts it only when
-    its measured size is small.
+    (device, age band, gender), then to one daily series per keyword and audience
+    that any spec asks for.  Specs pick their days from these series, so the work
+    grows with the answers.  The spec table grows with the data, so the joins are
+    left to adaptive execution, which broadcasts only what it measured as small.
     """
     valid = validate_requests(specs).where("is_valid")
     s = valid.select(
@@ -233,6 +232,8 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
         F.when(F.size("ages") > 0, F.col("ages")).alias("f_ages"),
         F.when(F.col("gender") != "", F.col("gender")).alias("f_gender"),
     )
+    ages = F.array_join(F.array_sort(F.array_distinct("f_ages")), ",")
+    audience = F.concat_ws("/", *(F.coalesce(c, F.lit("all")) for c in (F.col("f_device"), ages, F.col("f_gender"))))
     keywords = spec_keywords(valid)
     rows = log.select("search_id", "searched_at", "keyword", "device", "age_code", "gender")
     # The days any valid spec can ask for: two scalars from the spec table,
@@ -250,17 +251,16 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
         "age_code",
         "gender",
     ).agg(F.count(F.lit(1)).alias("n"))
-    matched = match_normal_forms(counted, keywords.join(s, "request_id"))
-    hit = (
-        matched.where(
-            (F.col("day") >= F.col("start_day"))
-            & (F.col("day") <= F.col("end_day"))
-            & (F.col("f_device").isNull() | (F.col("device") == F.col("f_device")))
-            & (F.col("f_ages").isNull() | F.coalesce(F.array_contains("f_ages", F.col("age_code")), F.lit(False)))
-            & (F.col("f_gender").isNull() | (F.col("gender") == F.col("f_gender")))
-        )
-        .withColumn("period", period_of(F.col("day"), F.col("timeUnit")))
-    )
+    asked = keywords.join(s, "request_id").withColumn("audience", audience)
+    # One daily series per keyword and audience, however many requests share it.
+    distinct = asked.select("keyword", "audience", "f_device", "f_ages", "f_gender").dropDuplicates(["keyword", "audience"])
+    daily = match_normal_forms(counted, distinct.withColumn("asked", F.col("keyword"))).where(
+        (F.col("f_device").isNull() | (F.col("device") == F.col("f_device")))
+        & (F.col("f_ages").isNull() | F.coalesce(F.array_contains("f_ages", F.col("age_code")), F.lit(False)))
+        & (F.col("f_gender").isNull() | (F.col("gender") == F.col("f_gender")))
+    ).groupBy(F.col("asked").alias("keyword"), "audience", "day").agg(F.sum("n").alias("n"))
+    hit = asked.join(daily, ["keyword", "audience"]).where(F.col("day").between(F.col("start_day"), F.col("end_day")))
+    hit = hit.withColumn("period", period_of(F.col("day"), F.col("timeUnit")))
     series = hit.groupBy("request_id", "group_pos", "title", "period").agg(F.sum("n").cast("bigint").alias("hits"))
     w = Window.partitionBy("request_id")
     return series.withColumn("ratio", F.lit(100.0) * F.col("hits") / F.max("hits").over(w))

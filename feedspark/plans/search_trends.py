@@ -80,12 +80,10 @@ def keyword_trend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_trend_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing request at weekly and monthly resolution."""
-    log = _log(spark, data_dir)
-    parts = []
-    for unit in ("week", "month"):
-        req = TrendRequest(**{**STANDING_REQUEST.__dict__, "time_unit": unit})
-        parts.append(S.keyword_trend(log, req).select(F.lit(unit).alias("time_unit"), "title", "period", "hits"))
-    return parts[0].unionByName(parts[1])
+    daily = S.keyword_trend(_log(spark, data_dir), STANDING_REQUEST)
+    units = daily.withColumn("time_unit", F.explode(F.array(F.lit("week"), F.lit("month"))))
+    periods = units.withColumn("period", S.period_of(F.col("period"), F.col("time_unit")))
+    return periods.groupBy("time_unit", "title", "period").agg(F.sum("hits").alias("hits"))
 
 
 def keyword_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:

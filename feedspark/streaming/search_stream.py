@@ -1,10 +1,9 @@
 """Streaming jobs over the search log: exactly-once de-duplication and live
 hourly keyword-group counts.
 
-Redelivered copies of an event are identical, including ``logged_at``, and
-the log arrives in ``logged_at`` order.  A watermark on ``logged_at`` therefore
-bounds the de-duplication state without dropping first copies, while events
-searched long before they were logged still count.
+Redelivered copies of an event are identical, including ``logged_at``, so a
+batch is compared only with stored events logged on the same days.  The order in
+which the log's files land doesn't matter.
 """
 
 from __future__ import annotations
@@ -12,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedspark.functions.keywords import normal_form_key
 from feedspark.functions.times import FEED_TZ, local_hour_start
-from feedspark.operators.search import TrendRequest, keyword_group_table
-from feedspark.plans.air_store import latest_per_key
+from feedspark.operators.search import TrendRequest, keyword_group_table, match_groups
 from feedspark.plans.search_trends import STANDING_GROUPS, STANDING_GROUPS_SQL
 from feedspark.session import run_folder, ship_package
 from feedspark.streaming.air_stream import landed_glob, read_landed_stream
+from feedspark.streaming.first_copies import keep_first_copies, utc_day
 
 # The keyword groups counted live: the project's standing request groups.
 LIVE_GROUPS = TrendRequest(
@@ -30,17 +28,19 @@ LIVE_GROUPS = TrendRequest(
 SEARCH_COLUMNS = ("search_id", "searched_at", "logged_at", "user_id", "keyword", "device", "age_code", "gender")
 
 
-def deduped_searches(log: DataFrame, redelivery_within: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies, keeping state for ``redelivery_within`` of arrival time."""
-    return log.withWatermark("logged_at", redelivery_within).dropDuplicatesWithinWatermark(["search_id"])
+def _start(stream: DataFrame, write_batch, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_search_dedup(spark: SparkSession, source: str, schema, sink: str, checkpoint: str, available_now: bool = True):
-    """Append each search event once to a Parquet file sink."""
-    stream = deduped_searches(read_landed_stream(spark, source, schema)).select(*SEARCH_COLUMNS)
-    writer = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Append each search event once to the Parquet folders under ``sink``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        keep_first_copies(batch, batch_id, sink, ["search_id"], utc_day("logged_at"))
+
+    return _start(read_landed_stream(spark, source, schema).select(*SEARCH_COLUMNS), write_batch, checkpoint, available_now)
 
 
 def search_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,37 +49,36 @@ def search_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/search_log.parquet").schema
     q = start_search_dedup(spark, landed_glob(data_dir, "search_log"), schema, f"{folder}/sink", f"{folder}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/sink").select(*SEARCH_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{folder}/sink").select(*SEARCH_COLUMNS)
 
 
-def hourly_group_counts(log: DataFrame, groups: DataFrame, tz: str = FEED_TZ) -> DataFrame:
-    """Streaming hourly searches per group title (distinct search events)."""
-    once = deduped_searches(log.select("search_id", "searched_at", "logged_at", "keyword"))
-    matched = once.withColumn("keyword", normal_form_key("keyword")).join(F.broadcast(groups), "keyword")
-    return matched.groupBy("title", local_hour_start("searched_at", tz).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("searches")
-    )
+def hourly_group_counts(searches: DataFrame, groups: DataFrame, tz: str = FEED_TZ) -> DataFrame:
+    """Searches per group title and hour; counted by raw keyword before matching."""
+    per_raw = searches.groupBy("keyword", local_hour_start("searched_at", tz).alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
+    return match_groups(per_raw, groups).groupBy("title", "hour_start").agg(F.sum("n").alias("searches"))
 
 
 def start_keyword_trend_stream(spark: SparkSession, source: str, schema, updates: str, checkpoint: str, available_now: bool = True):
-    """Keep hourly group counts up to date; each micro-batch's updated counts are
-    written to ``updates/batch_id=N``, replacing that folder if the batch is retried."""
+    """Keep hourly group counts up to date.
+
+    Each micro-batch stores its new events under ``updates/events`` and what they
+    add to the counts under ``updates/counts``; a retried batch replaces both.
+    """
     ship_package(spark)
     groups = keyword_group_table(spark, LIVE_GROUPS).select("title", "keyword")
-    counts = hourly_group_counts(read_landed_stream(spark, source, schema), groups)
+    columns = ["search_id", "searched_at", "logged_at", "keyword"]
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        keep_first_copies(batch, batch_id, f"{updates}/events", ["search_id"], utc_day("logged_at"))
+        new = batch.sparkSession.read.schema(batch.schema).parquet(f"{updates}/events/batch_id={batch_id}")
+        hourly_group_counts(new, groups).write.mode("overwrite").parquet(f"{updates}/counts/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_updates)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(read_landed_stream(spark, source, schema).select(*columns), write_batch, checkpoint, available_now)
 
 
 def current_counts(spark: SparkSession, updates: str) -> DataFrame:
-    """The latest count of every (title, hour_start) across the written updates."""
-    rows = spark.read.parquet(updates)
-    return latest_per_key(rows, ["title", "hour_start"], "batch_id", ["searches"]).select("title", "hour_start", "searches")
+    """The count of every (title, hour_start) over all written batches."""
+    return spark.read.parquet(f"{updates}/counts").groupBy("title", "hour_start").agg(F.sum("searches").alias("searches"))
 
 
 def keyword_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,35 @@ def test_air_stream_dedup_keeps_one_version_per_station_hour(spark, sf_mid):
     assert with_key.count() == with_key.select(*key).distinct().count()
     assert deduped.select(*key).distinct().count() == appended.select(*key).distinct().count()
     assert deduped.count() < appended.count()
+
+
+def _land(table, folder, part: int, parts: int):
+    """Land every ``parts``-th row as one file, so that the files overlap in time."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(table.take(list(range(part, table.num_rows, parts))), folder / f"part-{part}.parquet")
+
+
+def test_files_out_of_order_lose_and_repeat_no_search(spark, odd_dir, tmp_path):
+    log = pq.read_table(f"{odd_dir}/search_log.parquet")
+    log = log.take(pc.sort_indices(log, sort_keys=[("logged_at", "descending")]))
+    schema = spark.read.parquet(f"{odd_dir}/search_log.parquet").schema
+    src, sink, updates = tmp_path / "landed", str(tmp_path / "sink"), str(tmp_path / "updates")
+    for part in range(3):
+        _land(log, src, part, 3)
+        search_stream.start_search_dedup(spark, str(src), schema, sink, str(tmp_path / "ck1")).awaitTermination()
+        search_stream.start_keyword_trend_stream(spark, str(src), schema, updates, str(tmp_path / "ck2")).awaitTermination()
+    assert_same(spark.read.parquet(sink).select(*search_stream.SEARCH_COLUMNS), duck(odd_dir), SEARCH_DEDUP_SQL)
+    assert_same(search_stream.current_counts(spark, updates), duck(odd_dir), search_stream.KEYWORD_TREND_STREAM_SQL)
+
+
+def test_files_out_of_order_keep_every_station_hour(spark, sf_mid, tmp_path):
+    responses = pq.read_table(f"{sf_mid}/air_responses.parquet")
+    schema = spark.read.parquet(f"{sf_mid}/air_responses.parquet").schema
+    src, out = tmp_path / "landed", str(tmp_path / "out")
+    for part in range(3):
+        _land(responses, src, part, 3)
+        kept = air_stream.run_air_stream(spark, str(src), schema, out, first_only=True)
+    key = ["sidoName", "stationName", "event_time"]
+    every = air_stream.air_stream_append(spark, sf_mid).select(*key).distinct()
+    assert kept.count() == every.count()
+    assert kept.select(*key).exceptAll(every).isEmpty()
