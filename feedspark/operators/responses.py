@@ -4,8 +4,9 @@ A landed response row carries ``status`` and the raw ``body`` text.  Bodies are
 parsed by Spark's JSON reader against a declared schema, so no value's type
 depends on one batch, and nothing leaves the JVM.
 
-A body is *one complete JSON document* when the reader parses it without a
-corrupt record and nothing but white space follows the closing bracket.
+A body is *one complete JSON document* when, put between brackets, it reads as an
+array of exactly one element.  The feeds' arrays are first read as texts and each
+element is then parsed on its own, so one odd value never loses its neighbours.
 """
 
 from __future__ import annotations
@@ -41,21 +42,8 @@ def string_struct(fields) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
-def air_body_schema(item_fields=AIR_COLUMNS, with_total: bool = False) -> T.StructType:
-    """Schema of an air-feed body: response.body.items is an array of records.
-
-    Item fields are declared as strings: the feed sends text, and any other
-    JSON value is kept as its JSON text rather than failing the record.
-    """
-    body_fields = [T.StructField("items", T.ArrayType(string_struct(item_fields)))]
-    if with_total:
-        body_fields.append(T.StructField("totalCount", T.StringType()))
-    return T.StructType(
-        [
-            T.StructField("response", T.StructType([T.StructField("body", T.StructType(body_fields))])),
-            T.StructField(CORRUPT, T.StringType()),
-        ]
-    )
+#: What is read of an air-feed body: the records as texts, and the total.
+AIR_BODY = "struct<response:struct<body:struct<items:array<string>,totalCount:string>>>"
 
 
 def status_ok(status: Column | str = "status") -> Column:
@@ -111,9 +99,20 @@ def parse_responses(responses: DataFrame, schema: T.StructType, on_error: str =
     return parsed
 
 
+def json_documents(body: Column, schema: str) -> Column:
+    """The JSON documents in ``body``, each read as ``schema``; null when the text is not JSON or doesn't fit."""
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", options)
+
+
+def sole_document(documents: Column, body: Column) -> Column:
+    """The document that ``json_documents`` found, or null when there isn't exactly one."""
+    return F.when((F.size(documents) == 1) & ends_complete(body), documents[0])
+
+
 def is_json(body: Column) -> Column:
     """True when ``body`` is one complete JSON document of any shape."""
-    return F.get_json_object(body, "$").isNotNull() & ends_complete(body)
+    return F.coalesce((F.size(json_documents(body, "string")) == 1) & ends_complete(body), F.lit(False))
 
 
 def status_gate(responses: DataFrame, on_error: str = "drop", status: str = "status") -> DataFrame:
@@ -127,7 +126,7 @@ def status_gate(responses: DataFrame, on_error: str = "drop", status: str = "sta
     if on_error == "keep":
         return responses
     if on_error == "drop":
-        return responses.where(status_ok(status))
+        return responses.where(F.col(status) == 200)  # drops nulls too, and reaches the Parquet scan
     if on_error == "fail":
         guard = F.when(status_ok(status), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("response status is not 200: "), F.coalesce(F.col(status).cast("string"), F.lit("null"))))
@@ -143,21 +142,20 @@ def classify_air_responses(responses: DataFrame, item_fields=AIR_COLUMNS) -> Dat
     no_items, ok.  ``items`` holds the parsed records for ok responses only.
     """
     b = F.col("body")
-    parsed = parse_json_body(responses, air_body_schema(item_fields), out="_doc")
-    doc_items = F.col("_doc.response.body.items")
-    # The typed parse rejects a document whose items are not records; the
-    # schema-free check tells such a document apart from text that is not JSON.
+    parsed = responses.withColumn("_docs", json_documents(b, AIR_BODY))
+    parsed = parsed.withColumn("_texts", sole_document(F.col("_docs"), b)["response"]["body"]["items"])
     outcome = (
         F.when(~status_ok("status"), F.lit(BAD_STATUS))
         .when(b.isNull() | (F.length(b) == 0), F.lit(NO_BODY))
-        .when(doc_items.isNotNull(), F.lit(OK))
+        .when(F.col("_texts").isNotNull(), F.lit(OK))
         .when(~is_json(b), F.lit(NOT_JSON))
         .otherwise(F.lit(NO_ITEMS))
     )
+    records = F.transform("_texts", lambda text: F.from_json(text, string_struct(item_fields)))
     return (
         parsed.withColumn("outcome", outcome)
-        .withColumn("items", F.when(F.col("outcome") == OK, doc_items))
-        .drop("_doc")
+        .withColumn("items", F.when(F.col("outcome") == OK, records))
+        .drop("_docs", "_texts")
     )
 
 
@@ -167,13 +165,15 @@ def accepted_air_items(responses: DataFrame, item_fields=AIR_COLUMNS, keep=(), c
     Accepted: status exactly 200 (unless ``check_status`` is false) and a body
     that is one complete JSON document with an array at response.body.items.
     Columns: ``keep`` (response columns carried along), then the item fields
-    as text exactly as sent.  No action runs, so batch and streaming share it.
+    as text exactly as sent; an element that is no record has them null.  No
+    action runs, so batch and streaming share it.
     """
-    parsed = parse_json_body(responses, air_body_schema(item_fields), out="_doc")
-    if check_status:
-        parsed = parsed.where(status_ok("status"))
-    items = F.col("_doc.response.body.items")
-    return parsed.where(items.isNotNull()).select(*keep, F.inline(items))
+    rows = status_gate(responses) if check_status else responses
+    parsed = rows.select(*keep, "body", json_documents(F.col("body"), AIR_BODY).alias("_docs"))
+    texts = sole_document(F.col("_docs"), F.col("body"))["response"]["body"]["items"]
+    # The outer form with a test of the position keeps Spark from parsing each body again in a filter.
+    items = parsed.select(*keep, F.posexplode_outer(texts).alias("_pos", "_text")).where("_pos is not null")
+    return items.select(*keep, F.from_json("_text", string_struct(item_fields)).alias("_item")).select(*keep, "_item.*")
 
 
 def unnest_records(df: DataFrame, path: str, keep=()) -> DataFrame:

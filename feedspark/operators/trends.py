@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedspark.functions.keywords import normal_form_key
 from feedspark.functions.times import FEED_TZ, local_date
@@ -21,30 +20,18 @@ from feedspark.operators.responses import (
     NO_RESULTS,
     NOT_JSON,
     OK,
-    CORRUPT,
     is_json,
-    parse_json_body,
+    json_documents,
+    sole_document,
+    status_gate,
     status_ok,
 )
 from feedspark.operators.search import MAX_GROUPS, MAX_KEYWORDS, date_range_filter, match_normal_forms, normalize_device, period_of, searches_deduped
 
-POINT = T.StructType([T.StructField("period", T.StringType()), T.StructField("ratio", T.DoubleType())])
-RESULT = T.StructType(
-    [
-        T.StructField("title", T.StringType()),
-        T.StructField("keywords", T.ArrayType(T.StringType())),
-        T.StructField("data", T.ArrayType(POINT)),
-    ]
-)
-TREND_BODY = T.StructType(
-    [
-        T.StructField("startDate", T.StringType()),
-        T.StructField("endDate", T.StringType()),
-        T.StructField("timeUnit", T.StringType()),
-        T.StructField("results", T.ArrayType(RESULT)),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
+#: What is read of a trend answer, level by level: results, points, then their values.
+TREND_BODY = "struct<results:array<string>>"
+RESULT = "title string, data array<string>"
+POINT = "period string, ratio double"
 
 REQUEST_FIELDS = ("startDate", "endDate", "timeUnit", "keywordGroups", "device", "ages", "gender")
 
@@ -136,16 +123,22 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
 def classify_trend_responses(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` (bad_status, no_body, not_json, no_results, ok) and ``results``."""
     b = F.col("body")
-    parsed = parse_json_body(responses, TREND_BODY, out="_doc")
-    results = F.col("_doc.results")
+    parsed = responses.withColumn("_docs", json_documents(b, TREND_BODY))
+    parsed = parsed.withColumn("_texts", sole_document(F.col("_docs"), b)["results"])
     outcome = (
         F.when(~status_ok("status"), F.lit(BAD_STATUS))
         .when(b.isNull() | (F.length(b) == 0), F.lit(NO_BODY))
-        .when(results.isNotNull(), F.lit(OK))
+        .when(F.col("_texts").isNotNull(), F.lit(OK))
         .when(~is_json(b), F.lit(NOT_JSON))
         .otherwise(F.lit(NO_RESULTS))
     )
-    return parsed.withColumn("outcome", outcome).withColumn("results", F.when(F.col("outcome") == OK, results)).drop("_doc")
+    series = F.transform(F.transform("_texts", lambda text: F.from_json(text, RESULT)), _with_points)
+    return parsed.withColumn("outcome", outcome).withColumn("results", F.when(F.col("outcome") == OK, series)).drop("_docs", "_texts")
+
+
+def _with_points(result: Column) -> Column:
+    """A result with each element of its data read as a point; a ratio that is no number is null."""
+    return F.struct(result["title"].alias("title"), F.transform(result["data"], lambda text: F.from_json(text, POINT)).alias("data"))
 
 
 def point_count(results: Column) -> Column:
@@ -157,8 +150,8 @@ def point_count(results: Column) -> Column:
 
 def accepted_results(responses: DataFrame, keep=()) -> DataFrame:
     """One row per result of every accepted response: ``keep``, group_pos, result."""
-    checked = classify_trend_responses(responses)
-    return checked.where(F.col("outcome") == OK).select(*keep, F.posexplode("results").alias("group_pos", "result"))
+    checked = classify_trend_responses(status_gate(responses))
+    return checked.select(*keep, F.posexplode_outer("results").alias("group_pos", "result")).where("group_pos is not null")
 
 
 def series_points(results: DataFrame, keep=(), first_n: int | None = None) -> DataFrame:
@@ -170,7 +163,7 @@ def series_points(results: DataFrame, keep=(), first_n: int | None = None) -> Da
     data = F.col("result.data")
     if first_n is not None:
         data = F.slice(data, 1, first_n)
-    exploded = results.select(*keep, "group_pos", F.col("result.title").alias("title"), F.posexplode(data).alias("pos", "p"))
+    exploded = results.select(*keep, "group_pos", F.col("result.title").alias("title"), F.posexplode_outer(data).alias("pos", "p")).where("pos is not null")
     return exploded.select(
         *keep,
         F.col("group_pos").cast("int").alias("group_pos"),

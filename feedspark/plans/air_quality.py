@@ -13,13 +13,13 @@ from feedspark.functions.numbers import decimal_value
 from feedspark.functions.times import local_date
 from feedspark.operators import air as A
 from feedspark.operators.responses import (
+    AIR_BODY,
     OK,
     accepted_air_items,
-    air_body_schema,
     classify_air_responses,
-    parse_json_body,
+    json_documents,
+    sole_document,
     status_gate,
-    status_ok,
 )
 from feedspark.sources.tables import read_table
 
@@ -60,12 +60,10 @@ def air_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch time (the largest total on a tie); pages 1..ceil(total/100).
     """
     responses = _responses(spark, data_dir).select("params", "fetched_at", "status", "body")
-    parsed = parse_json_body(responses.where(status_ok("status")), air_body_schema(item_fields=(), with_total=True))
-    accepted = parsed.where(F.col("doc.response.body.items").isNotNull()).select(
-        F.col("params")["sidoName"].alias("sidoName"),
-        "fetched_at",
-        F.expr("try_cast(doc.response.body.totalCount AS DOUBLE)").alias("total"),
-    )
+    parsed = status_gate(responses).withColumn("docs", json_documents(F.col("body"), AIR_BODY))
+    page = sole_document(F.col("docs"), F.col("body"))["response"]["body"]
+    accepted = parsed.select(F.col("params")["sidoName"].alias("sidoName"), "fetched_at", page.alias("page")).where("page.items is not null")
+    accepted = accepted.select("sidoName", "fetched_at", F.expr("try_cast(page.totalCount AS DOUBLE)").alias("total"))
     latest = (
         accepted.where(F.col("sidoName").isNotNull())
         .groupBy("sidoName")

@@ -92,6 +92,22 @@ def test_response_outcomes(spark):
     assert len(items) == 1 and items[0].pm10Value == "-" and items[0].so2Value is None
 
 
+def test_one_odd_value_keeps_its_neighbours(spark):
+    # Made-up bodies: odd values inside good documents, and texts that are not one document.
+    good = '{"dataTime": "2023-01-01 01:00", "sidoName": "a", "pm10Value": "7"}'
+    bodies = ['{"response": {"body": {"items": [%s, 5, %s]}}}' % (good, good), "{} {}", "{}}", "{'a': 1}", '{"a": NaN}', "503 Service Unavailable"]
+    df = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id bigint, status int, body string")
+    got = {r.response_id: (r.outcome, len(r["items"] or [])) for r in classify_air_responses(df).collect()}
+    assert got == {0: ("ok", 3)} | {i: ("not_json", 0) for i in range(1, 6)}
+    assert [r.pm10Value for r in accepted_air_items(df).collect()] == ["7", None, "7"]
+    data = '[{"period": "2023-01-01", "ratio": "n/a"}, {"period": "2023-01-02", "ratio": 3.5}]'
+    body = '{"results": [{"title": "a", "keywords": "x", "data": %s}, {"title": "b", "data": "none"}]}' % data
+    trend = spark.createDataFrame([(1, 200, body)], "response_id bigint, status int, body string")
+    assert [r.outcome for r in TR.classify_trend_responses(trend).collect()] == ["ok"]
+    points = TR.series_points(TR.accepted_results(trend)).orderBy("pos").collect()
+    assert [(r.title, r.period, r.ratio) for r in points] == [("a", "2023-01-01", None), ("a", "2023-01-02", 3.5)]
+
+
 def test_page_slice_pages(spark):
     df = spark.createDataFrame([(i, f"k{i:03d}") for i in range(250)], "i int, k string")
     order = [F.col("k").asc()]
