@@ -13,8 +13,10 @@ what its shingles cost:
 
 Equal sets are one node.  Each node is first verified against one partner; only
 pairs between the groups that this leaves are verified next.  Where very many
-nodes hold a shingle, the partner is the first of them, and only nodes outside
-its group are compared with the rest.  No link is lost, and no group forms all pairs.
+nodes hold a shingle, the partner is their leader, the one with the least text
+of its own.  A node that doesn't link with the leader links with another only
+where both differ from the leader in the same shingles, so these differences
+find the remaining pairs.  No link is lost, and no group forms all pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.llm.bit_filter import build_filter, may_hold
@@ -36,7 +38,7 @@ SHINGLE_WORDS = 5
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
 #: Shingles below this hash are counted over the corpus; nearly all prefixes end there.
-_COUNTED = np.uint64(int(0.4 * 2**64))
+_COUNTED = np.uint64(int(0.55 * 2**64))
 #: A shingle in more documents than this is costly; so many nodes or fewer form pairs at once.
 _COSTLY = 32
 #: A prefix grows by one for every so many shingles of the text.
@@ -138,11 +140,15 @@ def _pairs(postings: DataFrame) -> DataFrame:
 
 
 def _stars(postings: DataFrame) -> DataFrame:
-    """Where very many nodes hold a shingle, each of them with the first."""
-    large = postings.where(F.col("nodes") > _COSTLY)
-    first = F.first(F.struct("node", "n")).over(Window.partitionBy("token").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
-    stars = large.select("node", "n", first.alias("leader")).where((F.col("leader.node") < F.col("node")) & _near_in_size("leader.n", "n"))
-    return stars.select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
+    """Stored pairs of the nodes of each shingle that very many hold with their leader: leader, node.
+
+    The leader has the most such shingles in its prefix, so the least text of its
+    own: among copies with different changes, it is the nearest to all others.
+    """
+    large = postings.where(F.col("nodes") > _COSTLY).select("token", "node")
+    held = large.groupBy("node").agg(F.count("*").alias("held"))
+    leaders = large.join(held, "node").groupBy("token").agg(F.min(F.struct(-F.col("held"), "node")).alias("most"))
+    return large.join(leaders.select("token", F.col("most.node").alias("leader")), "token").where("leader <> node").select("leader", "node").distinct().checkpoint()
 
 
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -169,6 +175,26 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(enough).select("a", "b").checkpoint()
 
 
+def _differences(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """Stored comparison of each node with its leader: leader, node, n, linked, least, most.
+
+    ``least`` and ``most`` hold shingles that only one of the two has, those of the
+    node first.  Let D be all of them, |D| = d, for nodes x and y of sizes n and m
+    and a leader of size l.  Sets link when 7 |difference| <= sum of sizes.  If x
+    and y link but x and the leader don't, then D(x) and D(y) share at least
+    (7 d(y) + l + 1 - m) / 14 shingles, and at least d(x) - n / 3.  So ``least`` of y
+    and ``most`` of x, each D without all but one of these, have one in common.
+    """
+    led, own = (sets.select(F.col("node").alias(key), F.col("tokens").alias(name)) for key, name in (("leader", "led"), ("node", "own")))
+    apart = stars.join(led, "leader").join(own, "node").select("leader", "node", F.size("own").alias("n"), F.size("led").alias("l"), F.concat(F.array_except("own", "led"), F.array_except("led", "own")).alias("apart"))
+    d = F.size("apart")
+    shared_least = F.ceil((7 * d + F.col("l") + 1 - F.col("n")) / 14).cast("int")
+    shared_most = F.greatest(F.lit(1), d - F.floor(F.col("n") / 3).cast("int"))
+    linked = 7 * d <= F.col("n") + F.col("l")
+    most = F.when(~linked, F.slice("apart", F.lit(1), d - shared_most + 1))
+    return apart.select("leader", "node", "n", linked.alias("linked"), F.slice("apart", F.lit(1), d - shared_least + 1).alias("least"), most.alias("most")).checkpoint()
+
+
 def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs whose ends are not in one group yet."""
     for end in "ab":
@@ -176,12 +202,12 @@ def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
-def _rest_of_large(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs left where very many nodes hold a shingle: nodes outside the leader's group against all other groups."""
-    large = postings.where(F.col("nodes") > _COSTLY).join(groups, "node", "left").select("token", "node", "n", F.coalesce("component_id", "node").alias("own"))
-    leader = F.first("own").over(Window.partitionBy("token").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
-    outside = large.withColumn("leader", leader).where("own <> leader").select("token", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "own")))
-    met = outside.join(large, "token").where((F.col("own") != F.col("own_b")) & _near_in_size("n", "n_b"))
+def _rest_of_stars(compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs left among the nodes of one leader: those that don't link with it against all that differ from it alike."""
+    compared = compared.join(groups, "node", "left").withColumn("own", F.coalesce("component_id", "node"))
+    outside = compared.where(~F.col("linked")).select("leader", F.explode("most").alias("token"), *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "own")))
+    met = compared.select("leader", F.explode("least").alias("token"), "node", "n", "own").join(outside, ["leader", "token"])
+    met = met.where((F.col("own") != F.col("own_b")) & _near_in_size("n", "n_b"))
     return met.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
@@ -200,14 +226,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nodes = rows.where("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").cast("long").alias("node"), F.any_value("matches").alias("matches"), F.any_value("prefix").alias("prefix"))
     nodes = nodes.where("node is not null").checkpoint()
     postings = nodes.select(F.explode("prefix").alias("token"), "node", F.col("n_shingles").alias("n"), "matches")
-    postings = postings.withColumn("nodes", F.count("*").over(Window.partitionBy("token"))).where("nodes > 1").checkpoint()
-    pairs = _pairs(postings)
+    postings = postings.join(postings.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 1"), "token").checkpoint()
+    pairs, stars = _pairs(postings), _stars(postings)
     in_large = postings.where(F.col("nodes") > _COSTLY).select("node")
     sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).union(in_large))
     # One partner for each node first: most groups come together, and only pairs between groups are left.
-    links = _verify(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").union(_stars(postings)).distinct(), sets)
+    compared = _differences(stars, sets)
+    links = _verify(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets).union(compared.where("linked").select("leader", "node"))
     groups = connected_components(links)
-    links = links.union(_verify(_between(pairs, groups).union(_rest_of_large(postings, groups)).distinct(), sets))
+    links = links.union(_verify(_between(pairs, groups).union(_rest_of_stars(compared, groups)).distinct(), sets))
     groups = nodes.select("print", "n_shingles", "node").join(connected_components(links), "node", "left")
     groups = groups.select("print", "n_shingles", F.coalesce("component_id", "node").alias("component_id"))
     joined = rows.select("doc_id", "n_shingles", "print").join(groups, ["print", "n_shingles"], "left")
