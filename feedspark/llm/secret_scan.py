@@ -2,9 +2,10 @@
 
 Patterns find assigned passwords, access key ids and long hex digests.  Keys
 without a telling prefix are found by two first-order Markov models over
-characters: one of random strings, one of ordinary identifiers.  A long run of
-key characters is reported when the random model explains it far better
-(log-likelihood ratio).  Both models are trained from labelled samples.
+characters: one of random strings over the usual key alphabets, one of the
+corpus' own words, numbers and identifiers.  The part of a long run of key
+characters that the random model explains far better (log-likelihood ratio) is
+reported, so a key is also found at the end of a path.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedspark.llm.toxicity import maximal_segments
 from feedspark.llm.words import text_bytes, text_slices
 from feedspark.session import ship_package
 from feedspark.sources.tables import read_table
@@ -31,14 +33,29 @@ PATTERNS = (
 _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 #: Keys are long runs of these characters; matches of ``access`` and ``hex`` lie inside such a run.
 _RUN_LENGTH = 16
-_OUTSIDE = ~np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"))
-#: Log-likelihood ratio (nats) above which a run counts as random.
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+_CHARACTERS = _UPPER + _LOWER + _DIGITS + "+/_=-"
+_OUTSIDE = ~np.isin(np.arange(256), list(_CHARACTERS.encode()))
+#: Log-likelihood ratio (nats) above which a part of a run counts as random.
 MIN_RATIO = 20.0
 
-_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
-_STATES = len(_CHARACTERS) + 1  # the last one is the start
-_STATE = np.full(128, 0, np.int64)
-_STATE[[ord(c) for c in _CHARACTERS]] = np.arange(len(_CHARACTERS))
+_STATES = len(_CHARACTERS) + 1  # the last one stands for all other characters and the start
+_STATE = np.full(256, _STATES - 1, np.int64)
+_STATE[list(_CHARACTERS.encode())] = np.arange(len(_CHARACTERS))
+
+_DIGIT, _LETTER = re.compile(b"[0-9]"), re.compile(b"[A-Za-z]")
+
+#: Alphabets that keys are drawn from: base62, base64 and its form for URLs, upper case with digits, hex.
+KEY_ALPHABETS = (
+    _UPPER + _LOWER + _DIGITS,
+    _UPPER + _LOWER + _DIGITS + "+/",
+    _UPPER + _LOWER + _DIGITS + "-_",
+    _UPPER + _DIGITS,
+    _DIGITS + "abcdef",
+    _DIGITS + "ABCDEF",
+)
+#: Random strings of each alphabet that the model learns from, and their length.
+_KEYS, _KEY_LENGTH = 2000, 40
 
 Span = tuple[int, int, int]
 
@@ -94,44 +111,60 @@ def _transitions(value: bytes) -> np.ndarray:
     return states[:-1] * _STATES + states[1:]
 
 
+def random_keys() -> list[str]:
+    """Random strings over every key alphabet, the same in each call."""
+    rng = np.random.default_rng(20240229)
+    return ["".join(key) for letters in KEY_ALPHABETS for key in rng.choice(list(letters), (_KEYS, _KEY_LENGTH))]
+
+
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Values labelled by the patterns: what they match is random, other long runs are ordinary.
+    """Samples of both classes: random keys, and the texts of ``docs`` without what may be a key.
 
-    Returns value, is_random.  Runs that touch a match are left out.
+    Pattern matches and long runs that mix letters with digits are left out, else
+    a corpus whose only capitals or digits are in keys would teach that keys are ordinary.
+    Returns value, is_random.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            values, random = [], []
-            for _, text, spans, runs in find_spans(texts):
-                values += [PATTERNS[k][1].fullmatch(text, a, b).group(PATTERNS[k][2]).decode() for a, b, k in spans]
-                values += [text[a:b].decode() for a, b, _ in runs]
-                random += [True] * len(spans) + [False] * len(runs)
-            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(random, pa.bool_())], ["value", "is_random"])
+            data, offsets = text_bytes(texts)
+            data = data.copy()
+            for i, text, spans, runs in find_spans(texts):
+                for start, end, _ in spans + [run for run in runs if _DIGIT.search(text, *run[:2]) and _LETTER.search(text, *run[:2])]:
+                    data[offsets[i] + start : offsets[i] + end] = 0x20
+            values = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
+            yield pa.RecordBatch.from_arrays([values.cast(pa.string()), pa.array(np.zeros(len(texts), bool))], ["value", "is_random"])
 
-    return docs.select("text").mapInArrow(label, "value string, is_random boolean")
+    keys = spark.createDataFrame([(key, True) for key in random_keys()], "value string, is_random boolean")
+    return docs.select("text").mapInArrow(ordinary, keys.schema).union(keys)
 
 
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of every character pair, random against ordinary.
 
-    ``samples`` has value (characters of keys only) and is_random.  Tasks count
-    pairs; at most two tables of 68 x 68 counts reach the driver.  Without any
-    samples every ratio is 0, so that nothing is ever reported.
+    ``samples`` has value (any text; only pairs that end in a key character
+    count) and is_random.  Tasks count pairs; at most two tables of 68 x 68
+    counts reach the driver.  Without samples of both classes every ratio is 0,
+    so that nothing is ever reported.
     """
     ship_package(samples.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * _STATES * _STATES, np.int64)
-        for batch in batches:
-            for value, random in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if value and random is not None:
-                    np.add.at(counts, _transitions(value.encode()) + random * _STATES * _STATES, 1)
+        for batch, texts in text_slices(batches, "value"):
+            data, offsets = text_bytes(texts)
+            states = _STATE[data]
+            before = np.concatenate(([_STATES - 1], states))[:-1]
+            before[offsets[:-1][np.diff(offsets) > 0]] = _STATES - 1
+            random = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
+            pairs = (random * _STATES + before) * _STATES + states
+            counts += np.bincount(pairs[states < _STATES - 1], minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["pair", "n"])
 
-    rows = samples.select("value", "is_random").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    rows = samples.where("is_random is not null").select("value", "is_random").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(2 * _STATES * _STATES)
     for pair, n in rows:
         counts[pair] = n
@@ -144,6 +177,31 @@ def train(samples: DataFrame) -> np.ndarray:
     return (chance[1] - chance[0]).ravel()
 
 
+def random_parts(run: bytes, ratios: np.ndarray, min_ratio: float) -> list[tuple[int, int]]:
+    """Starts and ends of the parts of a run that are long and random enough for a key.
+
+    A part starts and ends with a letter or digit and reaches to the next other
+    sign, so neither a path before a key nor a piece of the key is split off wrongly.
+    """
+    scores = ratios[_transitions(run)]
+    if scores[scores > 0].sum() < min_ratio:
+        return []
+    parts = []
+    for start, end, score in maximal_segments(scores):
+        if score >= min_ratio:
+            inner = run[start:end].strip(b"+/_=-")
+            start = run.index(inner, start)
+            end = start + len(inner)
+            while start > 0 and run[start - 1 : start].isalnum():
+                start -= 1
+            while end < len(run) and run[end : end + 1].isalnum():
+                end += 1
+            if parts and start <= parts[-1][1]:
+                start = parts.pop()[0]
+            parts.append((start, end))
+    return [(start, end) for start, end in parts if end - start >= _RUN_LENGTH]
+
+
 def scan_secrets(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> DataFrame:
     """Find the secrets of every text of ``docs`` (doc_id, text).
 
@@ -160,7 +218,7 @@ def scan_secrets(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RAT
         for batch, texts in text_slices(batches):
             found = [[]] * len(texts)
             for i, text, spans, runs in find_spans(texts):
-                random = [(a, b, k) for a, b, k in runs if ratios[_transitions(text[a:b])].sum() >= min_ratio]
+                random = [(a + start, a + end, k) for a, b, k in runs for start, end in random_parts(text[a:b], ratios, min_ratio)]
                 place = lambda at, text=text: len(text[:at].decode())
                 found[i] = [{"start": place(a), "end": place(b), "kind": names[k]} for a, b, k in sorted(spans + random, key=lambda s: (s[0], s[2]))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], ["doc_id", "spans"])
