@@ -55,9 +55,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Even out the shards, moving as few bytes as possible; adds shard."""
-    home = sharding.stored_shard(SHARDS)
-    return sharding.assign_shards(docs, home, sharding.plan_resharding(docs, home, SHARDS))
+    """Rewrite the shards to even sizes, moving as few bytes as possible; adds shard."""
+    return sharding.reshard_by_source(docs, SHARDS)
 
 
 STAGES = [

@@ -11,12 +11,15 @@ take blocks are rewritten.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedspark.session import run_folder
 from feedspark.sources.tables import read_table
 
 #: Blocks of each old shard.  The block table has at most old shards x BLOCKS rows.
@@ -83,7 +86,7 @@ def equal_capacities(total: int, shards: int) -> np.ndarray:
 
 @dataclass
 class Plan:
-    """Where each block goes: old_shard, block, n_bytes, n_rows, shard, first_slot."""
+    """Where each block goes: old_shard, block, n_bytes, shard."""
 
     blocks: pd.DataFrame
     flow: np.ndarray
@@ -105,7 +108,7 @@ def plan_resharding(docs: DataFrame, old_shard: Column, capacities: np.ndarray |
     MAX_SHARDS x BLOCKS rows, reach the driver.  An empty table gives no blocks.
     """
     sizes = docs.select(old_shard.cast("int").alias("old_shard"), block_of().alias("block"), text_size().alias("size"))
-    sizes = sizes.groupBy("old_shard", "block").agg(F.sum("size").alias("n_bytes"), F.count("*").alias("n_rows"))
+    sizes = sizes.groupBy("old_shard", "block").agg(F.sum("size").alias("n_bytes"))
     blocks = sizes.limit(MAX_SHARDS * BLOCKS + 1).toArrow().to_pandas().astype(np.int64)
     if len(blocks) > MAX_SHARDS * BLOCKS:
         raise ValueError(f"over {MAX_SHARDS} old shards")
@@ -125,8 +128,6 @@ def plan_resharding(docs: DataFrame, old_shard: Column, capacities: np.ndarray |
         due[i, j] -= size
         room[j] -= size
     blocks["shard"] = chosen
-    blocks = blocks.sort_values(["shard", "old_shard", "block"], ignore_index=True)
-    blocks["first_slot"] = blocks.groupby("shard").n_rows.cumsum() - blocks.n_rows
     return Plan(blocks, flow)
 
 
@@ -146,14 +147,15 @@ def assign_shards(docs: DataFrame, old_shard: Column, plan: Plan) -> DataFrame:
     )
 
 
-def rewrite_shards(spark: SparkSession, store: str, capacities: np.ndarray | int, target: str) -> DataFrame:
+def rewrite_shards(spark: SparkSession, store: str, capacities: np.ndarray | int, target: str, schema: StructType | None = None) -> DataFrame:
     """Reshard a Parquet table kept in folders ``store/shard=K``.
 
     Shards that keep all their blocks are left as they are; the others are
     written to ``target/shard=K``.  Nothing in ``store`` is changed.  Returns
-    the new layout: shard, path (an emptied shard has no folder).
+    the new layout: shard, path (an emptied shard has no folder).  ``schema`` is
+    the table's, with shard; a store without rows can't be read without it.
     """
-    stored = spark.read.parquet(store)
+    stored = (spark.read.schema(schema) if schema else spark.read).parquet(store)
     plan = plan_resharding(stored, F.col("shard"), capacities)
     touched = plan.touched()
     if touched:
@@ -168,20 +170,44 @@ def stored_shard(shards: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col("source"), F.lit(""))), F.lit(shards)).cast("int")
 
 
+def read_layout(spark: SparkSession, layout: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in the folders of ``layout`` (shard, path); ``schema`` includes shard, which the folders name."""
+    folders: dict[str, list[str]] = {}
+    for row in layout.collect():
+        folders.setdefault(row.path.rpartition("/")[0], []).append(row.path)
+    parts = [spark.read.schema(schema).option("basePath", base).parquet(*paths) for base, paths in folders.items()]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
+def reshard_by_source(docs: DataFrame, shards: int) -> DataFrame:
+    """Store ``docs`` in the shards of their sources, even these out and read the new files.
+
+    Returns the columns of ``docs`` with shard (int), replacing a column of that name.
+    """
+    spark = docs.sparkSession
+    folder = run_folder(spark, "shards")
+    filed = docs.drop("shard").withColumn("shard", stored_shard(shards))
+    filed.write.partitionBy("shard").parquet(f"{folder}/stored")
+    layout = rewrite_shards(spark, f"{folder}/stored", shards, f"{folder}/rewritten", filed.schema)
+    return read_layout(spark, layout, filed.schema)
+
+
 def reshard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """Even out the shards of the documents, which were filed by source.
+    """Even out the shards of the documents, which were filed by source, and describe the new files' rows.
 
     Returns doc_id, size (text bytes plus 1), text_crc32, law, shard, slot (0 up
     without gaps in each shard), grown_shard (null: sizes, not keys, decide) and
     old_shard.
     """
-    docs = read_table(spark, data_dir, "documents")
-    home = stored_shard(shards)
-    plan = plan_resharding(docs, home, shards)
-    rows = docs.select("doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), home.alias("old_shard"), block_of().alias("block"))
-    targets = spark.createDataFrame(plan.blocks[["old_shard", "block", "shard", "first_slot"]], "old_shard int, block int, shard int, first_slot long")
+    docs = reshard_by_source(read_table(spark, data_dir, "documents"), shards)
+    place = ["shard", "old_shard", "block"]
+    rows = docs.select("doc_id", text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard", stored_shard(shards).alias("old_shard"), block_of().alias("block"))
+    # At most shards x BLOCKS rows, as a block lies in one shard.
+    blocks = rows.groupBy(*place).count().toArrow().to_pandas().astype(np.int64).sort_values(place, ignore_index=True)
+    blocks["first_slot"] = blocks.groupby("shard")["count"].cumsum() - blocks["count"]
+    slots = spark.createDataFrame(blocks[[*place, "first_slot"]], "shard int, old_shard int, block int, first_slot long")
     in_block = Window.partitionBy("old_shard", "block").orderBy("doc_id", "text_crc32")
-    return rows.join(F.broadcast(targets), ["old_shard", "block"]).select(
+    return rows.join(F.broadcast(slots), place).select(
         "doc_id",
         "size",
         "text_crc32",
