@@ -1,12 +1,12 @@
 """Score texts by prediction by partial matching (PPM) over bytes.
 
 The corpus is counted once: which byte follows which context of up to four
-bytes.  The most frequent contexts form a trie.  Its nodes predict the next
-byte from what followed them; a byte never seen there costs an escape and is
-then predicted by the context one byte shorter, with the bytes already ruled
-out excluded.  As the trie is trained before scoring, every node's whole
-distribution is worked out once, and a text's code length takes a walk down the
-trie and one lookup per byte.
+bytes.  A context predicts the next byte from what followed it; a byte never
+seen there costs an escape and is then predicted by the context one byte
+shorter, with the bytes already ruled out excluded.  The most frequent contexts
+form a trie that travels with the tasks, with every node's whole distribution
+worked out once.  All contexts are stored as a table; bytes that the trie can't
+predict by a full context are counted per text and get their values by a join.
 
 A unigram word model of the same training texts gives a base line.  Counts of
 frequent words travel with the tasks; the unbounded rest is joined.
@@ -15,6 +15,7 @@ frequent words travel with the tasks; the unbounded rest is joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from feedspark.llm.words import find_words, lower_ascii, text_bytes, text_slices
 from feedspark.session import checkpoint_root, ship_package
 from feedspark.sources.tables import read_table
 
-#: Bytes of context at most, and contexts (trie nodes) kept at most, which bounds the model to 32 MB.
+#: Bytes of context at most, and contexts (trie nodes) that travel with the tasks at most (32 MB).
 DEPTH = 4
 MAX_NODES = 1 << 14
 #: Words whose counts travel with the tasks at most (12 MB).
@@ -61,6 +62,14 @@ def framed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, np.flatnonzero(predicted), lengths + 1
 
 
+def run_codes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The bytes at ``at`` with the DEPTH bytes before them as numbers, the predicted byte lowest."""
+    code = np.zeros(len(at), np.int64)
+    for k in range(DEPTH, -1, -1):
+        code = code << 8 | data[at - k]
+    return code
+
+
 class _Counter:
     """Adds up the occurrences of 64-bit keys."""
 
@@ -100,10 +109,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
             words.add(find_words(texts).hashes.view(np.int64))
             words.add(np.full(len(texts), _END_WORD.view(np.int64)))
             data, at, _ = framed(*text_bytes(texts))
-            code = np.zeros(len(at), np.int64)
-            for k in range(DEPTH, -1, -1):
-                code = code << 8 | data[at - k]
-            runs.add(code)
+            runs.add(run_codes(data, at))
             for kind, counter in enumerate((words, runs)):
                 if len(counter.keys) > 2 * _GATHER:
                     yield counter.drain(kind)
@@ -115,10 +121,14 @@ def count_corpus(docs: DataFrame) -> DataFrame:
 
 
 def _threshold(counts: DataFrame, rows: int) -> int:
-    """Least n that at most ``rows`` rows of ``counts`` reach."""
-    sizes = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().toArrow().to_pandas().sort_values("n", ascending=False)
-    over = sizes["count"].cumsum() > rows
-    return int(sizes.n[over].iloc[0]) + 1 if over.any() else 1
+    """An n that at most ``rows`` rows of ``counts`` reach, close to the least one.
+
+    Counts are grouped by their leading 11 bits, so few groups reach the driver however large they are.
+    """
+    low = F.expr("shiftleft(shiftright(n, greatest(length(bin(n)) - 11, 0)), greatest(length(bin(n)) - 11, 0))")
+    sizes = counts.groupBy(low.alias("low")).count().toArrow().to_pandas().sort_values("low", ascending=False)
+    fits = sizes.low[sizes["count"].cumsum() <= rows]
+    return int(fits.iloc[-1]) if len(fits) else 2 * int(sizes.low.max()) + 1 if len(sizes) else 1
 
 
 class PpmModel:
@@ -127,18 +137,16 @@ class PpmModel:
     def __init__(self, child: np.ndarray, log10: np.ndarray):
         self.child, self.log10 = child, log10
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        framed_data, at, counts = framed(data, offsets)
+    def predict(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each byte at ``at`` of framed texts, and whether a context of DEPTH bytes gave it."""
         child, log10 = self.child.ravel(), self.log10.ravel()
         node = np.zeros(len(at), np.int32)
         on = np.ones(len(at), bool)
         for k in range(1, DEPTH + 1):
-            deeper = child[(node << 8) + framed_data[at - k]]
+            deeper = child[(node << 8) + data[at - k]]
             on &= deeper > 0
             node = np.where(on, deeper, node)
-        each = log10[(node << 8) + framed_data[at]]
-        return np.add.reduceat(each, np.concatenate(([0], np.cumsum(counts)[:-1])), dtype=np.float64) if len(counts) else np.zeros(0)
+        return log10[(node << 8) + data[at]], on
 
 
 def build_trie(followers: pd.DataFrame) -> PpmModel:
@@ -175,37 +183,88 @@ def build_trie(followers: pd.DataFrame) -> PpmModel:
     return PpmModel(child, np.log10(np.maximum(np.concatenate(tables), 1e-30)).astype(np.float32))
 
 
-def train_ppm(counts: DataFrame, max_nodes: int = MAX_NODES) -> PpmModel:
-    """Build the trie of the ``max_nodes`` most frequent contexts from ``count_corpus``.
-
-    At most ``max_nodes`` x 256 rows reach the driver.  Without training text
-    every byte is equally likely.
-    """
+def count_followers(counts: DataFrame) -> DataFrame:
+    """What followed every context of 0 to DEPTH bytes in ``count_corpus``: a stored table of depth, context, byte, n."""
     runs = counts.where("kind = 1")
     parts = [
         runs.groupBy(F.lit(k).alias("depth"), F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
         for k in range(DEPTH + 1)
     ]
-    followers = parts[0]
-    for part in parts[1:]:
-        followers = followers.union(part)
-    followers = followers.checkpoint()
+    return reduce(DataFrame.union, parts).checkpoint()
+
+
+def frequent_trie(followers: DataFrame, max_nodes: int = MAX_NODES) -> PpmModel:
+    """Build the trie of the most frequent contexts, at most ``max_nodes``, of ``count_followers``.
+
+    At most ``max_nodes`` x 256 rows reach the driver.  Without training text
+    every byte is equally likely.
+    """
     contexts = followers.groupBy("depth", "context").agg(F.sum("n").alias("n"))
     kept = contexts.where(F.col("n") >= _threshold(contexts, max_nodes)).select("depth", "context")
     return build_trie(followers.join(F.broadcast(kept), ["depth", "context"]).toArrow().to_pandas())
 
 
-def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
+def train_ppm(counts: DataFrame, max_nodes: int = MAX_NODES) -> PpmModel:
+    """The trie of the most frequent contexts of ``count_corpus``."""
+    return frequent_trie(count_followers(counts), max_nodes)
+
+
+def _step(depth: Column | int, code: Column, escape: bool = False) -> Column:
+    """Key of a context of ``depth`` bytes with its next byte, or of its escape (``code`` without a next byte)."""
+    depth = F.lit(depth) if isinstance(depth, int) else depth
+    return (depth + (DEPTH + 1 if escape else 0)).cast("long") * (1 << 8 * (DEPTH + 1)) + code
+
+
+def ppm_steps(followers: DataFrame) -> DataFrame:
+    """log10 values of all contexts of ``count_followers``: a stored table of step, value.
+
+    A byte seen after a context has its probability there.  Any other byte's is
+    the context's escape times its probability after the shorter context.
+    """
+    contexts = followers.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.count("*").alias("distinct"))
+    seen = followers.join(contexts, ["depth", "context"]).withColumn("p", F.col("n") / (F.col("total") + F.col("distinct")))
+    seen = seen.withColumn("step", _step(F.col("depth"), F.col("context") * 256 + F.col("byte"))).checkpoint()
+    # All bytes seen after a context were seen after the shorter one too.
+    shorter = F.expr("context & (shiftleft(1L, 8 * greatest(depth - 1, 0)) - 1)") * 256 + F.col("byte")
+    below = seen.where("depth > 0").withColumn("step", _step(F.col("depth") - 1, shorter)).join(seen.select("step", F.col("p").alias("below")), "step")
+    columns = ["depth", "context", "total", "distinct", "below"]
+    below = below.select(columns).union(seen.where("depth = 0").withColumn("below", F.lit(1 / 256)).select(columns))
+    left = F.greatest(1 - F.sum("below"), F.lit(1e-30))
+    escapes = below.groupBy("depth", "context").agg((F.first("distinct") / (F.first("total") + F.first("distinct")) / left).alias("p"))
+    escapes = escapes.withColumn("step", _step(F.col("depth"), F.col("context"), escape=True))
+    return seen.select("step", F.log10("p").alias("value")).union(escapes.select("step", F.log10("p").alias("value"))).checkpoint()
+
+
+def run_values(runs: DataFrame, steps: DataFrame) -> DataFrame:
+    """log10 probability of the last byte of each distinct run (``run_codes``) of ``runs``: run, value."""
+    last = runs.select("run").distinct().withColumn("step", _step(DEPTH, F.col("run"))).join(steps, "step", "left").select("run", "value").checkpoint()
+    # Runs never seen in training go through their shorter contexts.
+    parts = []
+    for k in range(DEPTH + 1):
+        code = F.col("run").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
+        parts += [F.struct(F.lit(k).alias("depth"), F.lit(escape).alias("escape"), _step(k, F.shiftright(code, 8) if escape else code, escape).alias("step")) for escape in (False, True)]
+    found = last.where("value is null").select("run", F.inline(F.array(*parts))).join(steps, "step", "left")
+    found = found.groupBy("run").agg(
+        F.max(F.when(~F.col("escape") & F.col("value").isNotNull(), F.struct("depth", "value"))).alias("seen"),
+        F.collect_list(F.when(F.col("escape") & F.col("value").isNotNull(), F.struct("depth", "value"))).alias("escapes"),
+    )
+    value = F.expr(f"coalesce(seen.value, {float(np.log10(1 / 256))!r}D) + aggregate(escapes, 0D, (sum, e) -> sum + if(e.depth > coalesce(seen.depth, -1), e.value, 0D))")
+    return last.where("value is not null").union(found.select("run", value))
+
+
+def score_texts(docs: DataFrame, counts: DataFrame, max_nodes: int = MAX_NODES) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) with models of ``counts``.
 
     Returns doc_id, n_tokens (words and the end), n_known (seen in training),
     train_tokens, base_score (unigram words) and score (PPM), both log10
     probabilities of the lower-cased text.  A null text counts as empty: its end
-    alone is scored.  Repeated rows are scored each.
+    alone is scored.  Repeated rows are scored each.  ``max_nodes`` contexts
+    travel with the tasks; their number doesn't change the scores.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    model = spark.sparkContext.broadcast(train_ppm(counts))
+    followers = count_followers(counts)
+    model = spark.sparkContext.broadcast(frequent_trie(followers, max_nodes))
     words = counts.where("kind = 0").select(F.col("key").alias("word"), "n")
     total, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
     least = _threshold(words, MAX_HEAD_WORDS)
@@ -226,23 +285,36 @@ def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
             each = np.where(hit, values[at], 0.0) if len(known) else np.zeros(len(hashes))
             rest = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(~hit)))[first].astype(np.int32)), pa.array(hashes[~hit]))
             base, n_known = np.add.reduceat(each, first[:-1]), np.add.reduceat(hit.astype(np.int64), first[:-1])
-            columns = [np.diff(first).astype(np.int64), n_known, base, model.value.score(found.data, found.offsets)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns), rest], ["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
-
-    schema = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rest array<long>"
+            data, places, lengths = framed(found.data, found.offsets)
+            chances, full = model.value.predict(data, places)
+            ppm = np.add.reduceat(np.where(full, chances, 0.0), np.cumsum(lengths) - lengths, dtype=np.float64)
+            # The number of the text stands above the run's bytes.
+            owner = np.repeat(np.arange(len(texts)), lengths)[~full]
+            runs, times = np.unique(owner << 8 * (DEPTH + 1) | run_codes(data, places[~full]), return_counts=True)
+            borders = np.searchsorted(runs, np.arange(len(texts) + 1) << 8 * (DEPTH + 1)).astype(np.int32)
+            runs = pa.StructArray.from_arrays([pa.array(runs & ((1 << 8 * (DEPTH + 1)) - 1)), pa.array(times.astype(np.int64))], ["run", "times"])
+            columns = [np.diff(first).astype(np.int64), n_known, base, ppm]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *map(pa.array, columns), rest, pa.ListArray.from_arrays(pa.array(borders), runs)],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rest", "runs"],
+            )
+
+    schema = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rest array<long>, runs array<struct<run:long,times:long>>"
     scored = docs.select("doc_id", "text").mapInArrow(score, schema).checkpoint().withColumn("_row", F.monotonically_increasing_id())
     # Words outside the table are rare or new: their counts come by a join.
     rare = scored.select("_row", F.explode("rest").alias("word")).join(words.where(F.col("n") < least), "word", "left")
     value = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - float(scale)
     more = rare.groupBy("_row").agg(F.count("n").alias("more_known"), F.sum(value).alias("more_score"))
-    joined = scored.join(more, "_row", "left")
+    runs = scored.select("_row", F.inline("runs"))
+    deep = runs.join(run_values(runs, ppm_steps(followers)), "run").groupBy("_row").agg(F.sum(F.col("times") * F.col("value")).alias("deep_score"))
+    joined = scored.drop("rest", "runs").join(more, "_row", "left").join(deep, "_row", "left")
     return joined.select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("deep_score", F.lit(0.0))).alias("score"),
     )
 
 
