@@ -35,9 +35,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and repeated rows once."""
     groups = ngram_join.similar_groups(docs)
-    return _without(docs, groups.where("doc_id <> component_id")).select(*COLUMNS)
+    kept = _without(docs, groups.where("doc_id <> component_id")).select(*COLUMNS)
+    # Only rows whose id occurs again are compared in full, so other texts aren't shuffled.
+    again = kept.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    return _without(kept, again).union(kept.join(again, "doc_id", "left_semi").select(*COLUMNS).distinct())
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
