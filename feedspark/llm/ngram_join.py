@@ -11,12 +11,8 @@ what its shingles cost:
   shingles, and must then share ``extra`` more of them with a partner before the
   pair is verified.  Texts that have just a passage in common fail this test.
 
-Equal sets are one node.  Each node is first verified against one partner; only
-pairs between the groups that this leaves are verified next.  Where very many
-nodes hold a shingle, the partner is their leader, the one with the least text
-of its own.  A node that doesn't link with the leader links with another only
-where both differ from the leader in the same shingles, so these differences
-find the remaining pairs.  No link is lost, and no group forms all pairs.
+Equal sets are one node.  ``near_sets`` verifies the candidates on whole sets; where
+very many nodes hold a shingle it compares them with one leader instead of all pairs.
 """
 
 from __future__ import annotations
@@ -25,49 +21,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.llm.bit_filter import build_filter, may_hold
-from feedspark.llm.components import connected_components
-from feedspark.llm.words import Words, find_words, mix, shingles, text_slices
+from feedspark.llm.near_sets import MANY, linked_groups, list_array, near_in_size, set_print, shingle_sets, stars, whole_sets
+from feedspark.llm.words import find_words, text_slices
 from feedspark.session import checkpoint_root, ship_package
 from feedspark.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 75
-#: Shingles below this hash are counted over the corpus; nearly all prefixes end there.
+#: Shingles in more than MANY documents are costly.  Those below this hash are counted over the corpus; nearly all prefixes end there.
 _COUNTED = np.uint64(int(0.55 * 2**64))
-#: A shingle in more documents than this is costly; so many nodes or fewer form pairs at once.
-_COSTLY = 32
 #: A prefix grows by one for every so many shingles of the text.
 _EXTRA_EVERY = 16
 
 
-def shingle_sets(words: Words) -> Iterator[np.ndarray]:
-    """Distinct shingle hashes of each text, in rising order.
-
-    A text of one to four words has one: its whole sequence.
-    """
-    runs = shingles(words.hashes, SHINGLE_WORDS)
-    for first, end in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-        if end - first >= SHINGLE_WORDS:
-            own = np.sort(runs[first : end - SHINGLE_WORDS + 1])
-            yield own[np.concatenate(([True], own[1:] != own[:-1]))]
-        elif end > first:
-            yield mix(shingles(words.hashes[first:end], end - first) + np.uint64(end - first))
-        else:
-            yield runs[:0]
-
-
 def _count_shared(docs: DataFrame) -> DataFrame:
     """Shingles below _COUNTED that occur in two documents or more: token, n."""
 
     def low(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for _, texts in text_slices(batches):
-            for own in shingle_sets(find_words(texts)):
+            for own in shingle_sets(find_words(texts), SHINGLE_WORDS):
                 waiting.append(own[: np.searchsorted(own, _COUNTED)])
                 size += len(waiting[-1])
             if size > 1 << 20:
@@ -105,32 +83,25 @@ def _prefixes(docs: DataFrame, shared: np.ndarray, costly: np.ndarray) -> DataFr
         shared, costly = filters.value
         for batch, texts in text_slices(batches):
             sizes, prints, matches, prefixes = [], [], [], []
-            for own in shingle_sets(find_words(texts)):
+            for own in shingle_sets(find_words(texts), SHINGLE_WORDS):
                 prefix, needed = prefix_of(own, shared, costly)
                 sizes.append(len(own))
-                prints.append(mix(own ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64))
+                prints.append(set_print(own))
                 matches.append(needed)
                 prefixes.append(prefix)
-            ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes).view(np.int64)))
-            columns = [pa.array(sizes, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)), pa.array(matches, pa.int32()), lists]
+            columns = [pa.array(sizes, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)), pa.array(matches, pa.int32()), list_array(prefixes)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "print", "matches", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, n_shingles long, print long, matches int, prefix array<long>").checkpoint()
 
 
-def _near_in_size(a: str, b: str) -> Column:
-    """Sets further apart in size than PERCENT can't link."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
-
-
 def _pairs(postings: DataFrame) -> DataFrame:
     """Pairs (a < b) that share enough of the prefix shingles that few nodes hold."""
-    large = postings.where(F.col("nodes") > _COSTLY)
+    large = postings.where(F.col("nodes") > MANY)
     in_large = large.groupBy("node").agg(F.count("*").alias("large"))
-    small = postings.where(F.col("nodes") <= _COSTLY).select("token", "node", "n", "matches")
+    small = postings.where(F.col("nodes") <= MANY).select("token", "node", "n", "matches")
     other = small.select("token", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "matches")))
-    met = small.join(other, "token").where((F.col("node") < F.col("node_b")) & _near_in_size("n", "n_b"))
+    met = small.join(other, "token").where((F.col("node") < F.col("node_b")) & near_in_size("n", "n_b", PERCENT))
     met = met.groupBy(F.col("node").alias("a"), F.col("node_b").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("matches", "matches_b")).alias("needed"))
     # Shingles that many nodes hold may be among the shared ones; they were not counted.
     for end in "ab":
@@ -139,78 +110,6 @@ def _pairs(postings: DataFrame) -> DataFrame:
     return met.where(F.col("met") + unseen >= F.col("needed")).select("a", "b").checkpoint()
 
 
-def _stars(postings: DataFrame) -> DataFrame:
-    """Stored pairs of the nodes of each shingle that very many hold with their leader: leader, node.
-
-    The leader has the most such shingles in its prefix, so the least text of its
-    own: among copies with different changes, it is the nearest to all others.
-    """
-    large = postings.where(F.col("nodes") > _COSTLY).select("token", "node")
-    held = large.groupBy("node").agg(F.count("*").alias("held"))
-    leaders = large.join(held, "node").groupBy("token").agg(F.min(F.struct(-F.col("held"), "node")).alias("most"))
-    return large.join(leaders.select("token", F.col("most.node").alias("leader")), "token").where("leader <> node").select("leader", "node").distinct().checkpoint()
-
-
-def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Stored table of the whole sets of ``nodes`` (node) and a few others: node, tokens."""
-    wanted = docs.sparkSession.sparkContext.broadcast(build_filter(nodes))
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for part, texts in text_slices(iter([batch.filter(pa.array(may_hold(wanted.value, ids)))])):
-                sets = list(shingle_sets(find_words(texts)))
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), lists], ["node", "tokens"])
-
-    return docs.select("doc_id", "text").mapInArrow(collect, "node long, tokens array<long>").checkpoint()
-
-
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose whole sets overlap enough."""
-    one, two = (sets.select(F.col("node").alias(end), F.col("tokens").alias(name)) for end, name in (("a", "one"), ("b", "two")))
-    common = F.size(F.array_intersect("one", "two"))
-    enough = 100 * common >= PERCENT * (F.size("one") + F.size("two") - common)
-    return pairs.join(one, "a").join(two, "b").where(enough).select("a", "b").checkpoint()
-
-
-def _differences(stars: DataFrame, sets: DataFrame) -> DataFrame:
-    """Stored comparison of each node with its leader: leader, node, n, linked, least, most.
-
-    ``least`` and ``most`` hold shingles that only one of the two has, those of the
-    node first.  Let D be all of them, |D| = d, for nodes x and y of sizes n and m
-    and a leader of size l.  Sets link when 7 |difference| <= sum of sizes.  If x
-    and y link but x and the leader don't, then D(x) and D(y) share at least
-    (7 d(y) + l + 1 - m) / 14 shingles, and at least d(x) - n / 3.  So ``least`` of y
-    and ``most`` of x, each D without all but one of these, have one in common.
-    """
-    led, own = (sets.select(F.col("node").alias(key), F.col("tokens").alias(name)) for key, name in (("leader", "led"), ("node", "own")))
-    apart = stars.join(led, "leader").join(own, "node").select("leader", "node", F.size("own").alias("n"), F.size("led").alias("l"), F.concat(F.array_except("own", "led"), F.array_except("led", "own")).alias("apart"))
-    d = F.size("apart")
-    shared_least = F.ceil((7 * d + F.col("l") + 1 - F.col("n")) / 14).cast("int")
-    shared_most = F.greatest(F.lit(1), d - F.floor(F.col("n") / 3).cast("int"))
-    linked = 7 * d <= F.col("n") + F.col("l")
-    most = F.when(~linked, F.slice("apart", F.lit(1), d - shared_most + 1))
-    return apart.select("leader", "node", "n", linked.alias("linked"), F.slice("apart", F.lit(1), d - shared_least + 1).alias("least"), most.alias("most")).checkpoint()
-
-
-def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs whose ends are not in one group yet."""
-    for end in "ab":
-        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component_id").alias(f"group_{end}")), end, "left")
-    return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-
-
-def _rest_of_stars(compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs left among the nodes of one leader: those that don't link with it against all that differ from it alike."""
-    compared = compared.join(groups, "node", "left").withColumn("own", F.coalesce("component_id", "node"))
-    outside = compared.where(~F.col("linked")).select("leader", F.explode("most").alias("token"), *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "own")))
-    met = compared.select("leader", F.explode("least").alias("token"), "node", "n", "own").join(outside, ["leader", "token"])
-    met = met.where((F.col("own") != F.col("own_b")) & _near_in_size("n", "n_b"))
-    return met.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-
-
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Group the texts of ``docs`` (doc_id: integer, text) by similarity links.
 
@@ -222,20 +121,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     checkpoint_root(spark)
     counted = _count_shared(docs)
-    rows = _prefixes(docs, build_filter(counted.select("token")), build_filter(counted.where(F.col("n") > _COSTLY).select("token")))
+    rows = _prefixes(docs, build_filter(counted.select("token")), build_filter(counted.where(F.col("n") > MANY).select("token")))
     nodes = rows.where("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").cast("long").alias("node"), F.any_value("matches").alias("matches"), F.any_value("prefix").alias("prefix"))
     nodes = nodes.where("node is not null").checkpoint()
     postings = nodes.select(F.explode("prefix").alias("token"), "node", F.col("n_shingles").alias("n"), "matches")
     postings = postings.join(postings.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 1"), "token").checkpoint()
-    pairs, stars = _pairs(postings), _stars(postings)
-    in_large = postings.where(F.col("nodes") > _COSTLY).select("node")
-    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).union(in_large))
-    # One partner for each node first: most groups come together, and only pairs between groups are left.
-    compared = _differences(stars, sets)
-    links = _verify(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets).union(compared.where("linked").select("leader", "node"))
-    groups = connected_components(links)
-    links = links.union(_verify(_between(pairs, groups).union(_rest_of_stars(compared, groups)).distinct(), sets))
-    groups = nodes.select("print", "n_shingles", "node").join(connected_components(links), "node", "left")
+    pairs, large = _pairs(postings), postings.where(F.col("nodes") > MANY).select("token", "node")
+    sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).union(large.select("node")), SHINGLE_WORDS)
+    linked = linked_groups(pairs, stars(large), sets, PERCENT)
+    groups = nodes.select("print", "n_shingles", "node").join(linked, "node", "left")
     groups = groups.select("print", "n_shingles", F.coalesce("component_id", "node").alias("component_id"))
     joined = rows.select("doc_id", "n_shingles", "print").join(groups, ["print", "n_shingles"], "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component_id", F.col("doc_id").cast("long")).alias("component_id"))
