@@ -4,8 +4,8 @@ A landed response row carries ``status`` and the raw ``body`` text.  Bodies are
 parsed by Spark's JSON reader against a declared schema, so no value's type
 depends on one batch, and nothing leaves the JVM.
 
-A body is *one complete JSON document* when, put between brackets, it reads as an
-array of exactly one element.  The feeds' arrays are first read as texts and each
+A body is *one complete JSON document* when, put between brackets with a mark
+behind it, it reads as an array of itself and the mark.  The feeds' arrays are first read as texts and each
 element is then parsed on its own, so one odd value never loses its neighbours.
 """
 
@@ -26,9 +26,6 @@ AIR_COLUMNS = (
     "pm10Value",
 )
 
-CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
 # Outcome labels of a landed response, in the order they are tested.
 BAD_STATUS = "bad_status"
 NO_BODY = "no_body"
@@ -52,25 +49,6 @@ def status_ok(status: Column | str = "status") -> Column:
     return F.coalesce(s == 200, F.lit(False))
 
 
-def ends_complete(body: Column) -> Column:
-    """False when text follows the closing bracket of a top-level object or array.
-
-    The JSON reader stops after the first value; this catches a body that has
-    more after it.
-    """
-    first = F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
-    last = F.regexp_extract(body, r"(.)[ \t\n\r]*$", 1)
-    return ((first == "{") & (last == "}")) | ((first == "[") & (last == "]")) | ~first.isin("{", "[")
-
-
-def parse_json_body(df: DataFrame, schema: T.StructType, body: str = "body", out: str = "doc") -> DataFrame:
-    """Add ``out``: the parsed body, or null when the body is not one complete JSON document."""
-    b = F.col(body)
-    parsed = F.from_json(b, schema, _JSON_OPTIONS)
-    complete = parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_complete(b)
-    return df.withColumn(out, F.when(complete, parsed))
-
-
 def parse_responses(responses: DataFrame, schema: T.StructType, on_error: str = "fail", body: str = "body", out: str = "doc") -> DataFrame:
     """Add ``out``: each body parsed against ``schema``.
 
@@ -83,11 +61,11 @@ def parse_responses(responses: DataFrame, schema: T.StructType, on_error: str =
     """
     if on_error not in ("fail", "drop", "null"):
         raise ValueError(f"unknown on_error mode: {on_error!r}")
-    added = CORRUPT not in schema.fieldNames()
-    full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())]) if added else schema
-    parsed = parse_json_body(responses, full, body, out)
-    if added:
-        parsed = parsed.withColumn(out, F.col(out).dropFields(CORRUPT))
+    corrupt = "_corrupt_record"
+    text = T.StructType([*(f for f in schema.fields if f.name != corrupt), T.StructField(corrupt, T.StringType())])
+    read = F.from_json(F.col(body), text, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
+    whole = read.isNotNull() & read[corrupt].isNull() & is_json(F.col(body))
+    parsed = responses.withColumn(out, F.when(whole, read if corrupt in schema.fieldNames() else read.dropFields(corrupt)))
     doc = F.col(out)
     if on_error == "drop":
         return parsed.where(doc.isNotNull())
@@ -99,20 +77,38 @@ def parse_responses(responses: DataFrame, schema: T.StructType, on_error: str =
     return parsed
 
 
-def json_documents(body: Column, schema: str) -> Column:
-    """The JSON documents in ``body``, each read as ``schema``; null when the text is not JSON or doesn't fit."""
+#: Field of the mark that is read after each body.
+_MARK = "_after_body"
+
+
+def _documents(body: Column, mark: Column, schema: str) -> Column:
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", options)
+    return F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), schema, options)
+
+
+def json_documents(body: Column, schema: str) -> Column:
+    """The JSON documents in ``body``, each read as ``schema`` (a struct), and a mark after them.
+
+    Null when the text is not JSON or doesn't fit.
+    """
+    mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(body).cast("string"), F.lit("}"))
+    return _documents(body, mark, f"array<{schema.replace('struct<', f'struct<{_MARK}:bigint,', 1)}>")
 
 
 def sole_document(documents: Column, body: Column) -> Column:
-    """The document that ``json_documents`` found, or null when there isn't exactly one."""
-    return F.when((F.size(documents) == 1) & ends_complete(body), documents[0])
+    """The document that ``json_documents`` found, or null when ``body`` isn't exactly one.
+
+    The mark comes second only after one complete document: more of them move it
+    back, and a bracket too many ends the reading before it.
+    """
+    return F.when((F.size(documents) == 2) & (documents[1][_MARK] == F.xxhash64(body)), documents[0].dropFields(_MARK))
 
 
 def is_json(body: Column) -> Column:
     """True when ``body`` is one complete JSON document of any shape."""
-    return F.coalesce((F.size(json_documents(body, "string")) == 1) & ends_complete(body), F.lit(False))
+    mark = F.xxhash64(body).cast("string")
+    texts = _documents(body, mark, "array<string>")
+    return F.coalesce((F.size(texts) == 2) & (texts[1] == mark), F.lit(False))
 
 
 def status_gate(responses: DataFrame, on_error: str = "drop", status: str = "status") -> DataFrame:

@@ -303,3 +303,19 @@ def test_unnest_series_matches_python(spark):
     )
     assert got == want
     assert unnest_series(df, keep=("request_id",)).columns == ["request_id", "group_pos", "pos", "period", "ratio", "title"]
+
+
+def test_a_body_with_two_documents_is_refused(spark):
+    """Bodies that hold more than one document are made up for the test."""
+    from pyspark.sql import types as T
+
+    from feedspark.operators.responses import classify_air_responses, parse_responses
+
+    one = '{"response":{"body":{"items":[{"sidoName":"a"}],"totalCount":1}}}'
+    bodies = [one, f" \n{one}\t\n", f"{one}][{one}", f"{one}],[{one}", f"{one}{one}", f"{one},{one}", f"{one}]", f"{one}}}", f"{one},", f"{one} x", "[]", "5", "{}"]
+    frame = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id long, status int, body string")
+    got = {r.response_id: r.outcome for r in classify_air_responses(frame).collect()}
+    assert got == {0: "ok", 1: "ok"} | dict.fromkeys(range(2, 10), "not_json") | dict.fromkeys((10, 11, 12), "no_items")
+    schema = T.StructType([T.StructField("response", T.StringType())])
+    kept = parse_responses(frame, schema, on_error="drop").collect()
+    assert {0, 1} <= {r.response_id for r in kept} <= {0, 1, 12}

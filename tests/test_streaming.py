@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from feedspark.plans.search_trends import SEARCH_DEDUP_SQL
 from feedspark.streaming import air_stream, search_stream
@@ -72,6 +73,8 @@ def test_air_stream_dedup_keeps_one_version_per_station_hour(spark, sf_mid):
     with_key = deduped.where("sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL")
     assert with_key.count() == with_key.select(*key).distinct().count()
     assert deduped.select(*key).distinct().count() == appended.select(*key).distinct().count()
+    unread = [df.where("event_time IS NULL").select("sidoName", "stationName", "dataTime").distinct() for df in (deduped, appended)]
+    assert unread[0].count() == unread[1].count() and unread[1].exceptAll(unread[0]).isEmpty()
     assert deduped.count() < appended.count()
 
 
@@ -101,7 +104,18 @@ def test_files_out_of_order_keep_every_station_hour(spark, sf_mid, tmp_path):
     for part in range(3):
         _land(responses, src, part, 3)
         kept = air_stream.run_air_stream(spark, str(src), schema, out, first_only=True)
-    key = ["sidoName", "stationName", "event_time"]
+    key = ["sidoName", "stationName", "event_time", F.when(F.col("event_time").isNull(), F.col("dataTime")).alias("unread")]
     every = air_stream.air_stream_append(spark, sf_mid).select(*key).distinct()
     assert kept.count() == every.count()
     assert kept.select(*key).exceptAll(every).isEmpty()
+
+
+def test_readings_with_unreadable_times_are_kept(spark, tmp_path):
+    """Times that can't be read are made up for the test."""
+    item = lambda time: f'{{"dataTime":{time},"sidoName":"s","stationName":"a","pm10Value":"1"}}'
+    bodies = [[item('"soon"'), item('"later"'), item("null")], [item('"later"'), item('"2023-01-01 01:00"'), item('"2023-01-01 99:00"')]]
+    rows = [(i, 200, '{"response":{"body":{"items":[%s]}}}' % ",".join(b)) for i, b in enumerate(bodies)]
+    frame = spark.createDataFrame(rows, "response_id long, status int, body string")
+    frame.coalesce(1).write.parquet(str(tmp_path / "landed"))
+    kept = air_stream.run_air_stream(spark, str(tmp_path / "landed"), frame.schema, str(tmp_path / "out"), first_only=True)
+    assert sorted(str(r.dataTime) for r in kept.collect()) == ["2023-01-01 01:00", "2023-01-01 99:00", "None", "later", "soon"]
