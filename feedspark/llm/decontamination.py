@@ -22,8 +22,8 @@ from feedspark.sources.tables import read_table
 
 #: Word positions that count (1) in a window.
 MASKS = ("1101101011", "1011100111", "11100101101")
-#: For items shorter than the masks; shorter ones still are too common to tell.
-SHORT_MASK = "11111"
+#: For items shorter than those: five words without one, so that any single changed word leaves a hit.
+SHORT_MASKS = ("01111", "10111", "11011", "11101", "11110")
 #: Matching words that prove a passage, or this share of a shorter item.
 MIN_MATCHES = 12
 MIN_SHARE = 0.8
@@ -35,6 +35,7 @@ _AROUND = 64
 _REGION_WORDS = 4096
 
 _LONGEST = max(map(len, MASKS))
+_SHORT = len(SHORT_MASKS[0])
 
 
 def seed_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -68,7 +69,7 @@ def benchmark_seeds(items: DataFrame) -> DataFrame:
             own, seeds = [], []
             for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
                 hashes = words.hashes[a:b]
-                masks = MASKS if b - a >= _LONGEST else (SHORT_MASK,)
+                masks = MASKS if b - a >= _LONGEST else SHORT_MASKS
                 own.append(hashes.view(np.int64).tolist())
                 seeds.append([{"seed": s, "place": p} for m in masks for p, s in enumerate(seed_hashes(hashes, m).view(np.int64).tolist())])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.list_(pa.int64())), pa.array(seeds, pa.list_(seed))], ["item_id", "words", "seeds"])
@@ -76,8 +77,8 @@ def benchmark_seeds(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(hashed, f"item_id {kind}, words array<long>, seeds array<struct<seed:long,place:long>>").checkpoint()
 
 
-def _regions(docs: DataFrame, seeds: np.ndarray) -> DataFrame:
-    """Stored stretches of texts around possible hits: doc_id, words, hits (seed, place in words)."""
+def _regions(docs: DataFrame, seeds: np.ndarray, masks: tuple[str, ...]) -> DataFrame:
+    """Stored stretches of texts around possible hits of ``masks``: doc_id, words, hits (seed, place in words)."""
     wanted = docs.sparkSession.sparkContext.broadcast(seeds)
     kind = docs.schema["doc_id"].dataType.simpleString()
     hit = pa.struct([("seed", pa.int64()), ("place", pa.int64())])
@@ -85,7 +86,7 @@ def _regions(docs: DataFrame, seeds: np.ndarray) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             words = find_words(texts, PUNCTUATION)
-            hits = [(s[found], p[found]) for s, p in _seeds(words, (*MASKS, SHORT_MASK)) for found in [may_hold(wanted.value, s)]]
+            hits = [(s[found], p[found]) for s, p in _seeds(words, masks) for found in [may_hold(wanted.value, s)]]
             found, places = (np.concatenate(x) for x in zip(*hits, strict=True))
             if not len(found):
                 continue
@@ -109,11 +110,16 @@ def _regions(docs: DataFrame, seeds: np.ndarray) -> DataFrame:
 
 
 def best_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
-    """Words and matching words of the best overlap of ``item`` with ``text`` when it starts at word ``shift``."""
+    """Words and matching words of the best overlap of ``item`` with ``text`` when it starts at word ``shift``.
+
+    An item that matches by MIN_SHARE counts whole, changed words near its ends included.
+    """
     first, end = max(0, -shift), min(len(item), len(text) - shift)
     if end <= first:
         return 0, 0
     same = item[first:end] == text[first + shift : end + shift]
+    if same.sum() >= MIN_SHARE * len(item):
+        return end - first, int(same.sum())
     sums = np.concatenate(([0.0], np.cumsum(np.where(same, 1.0, MISMATCH))))
     gains = sums - np.minimum.accumulate(sums)
     b = int(gains.argmax())
@@ -124,9 +130,10 @@ def best_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, i
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of ``docs`` (doc_id, text) and benchmark ``items`` (item_id, text) that share a passage.
 
-    A passage needs 12 matching words, or four fifths of a shorter item, in an
-    overlap where no stretch differs more than it agrees.  Case and punctuation don't count.
-    Null texts and items of under five words match nothing.  Returns doc_id,
+    A passage has four fifths of an item's words in their places, or 12 matching
+    words in an overlap where no stretch differs more than it agrees.  Case and punctuation don't count.
+    Null texts match nothing, nor do items of under five words: they are
+    phrases of everyday text, no proof of a passage.  Returns doc_id,
     item_id, overlap_words, matched_words, item_words; repeated rows of a
     document give one row.
     """
@@ -134,7 +141,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     known = benchmark_seeds(items)
     seeds = known.select("item_id", F.inline("seeds"))
-    regions = _regions(docs, build_filter(seeds.select("seed")))
+    short = known.where(F.size("words").between(_SHORT, _LONGEST - 1)).limit(1).count() > 0
+    regions = _regions(docs, build_filter(seeds.select("seed")), (*MASKS, *SHORT_MASKS) if short else MASKS)
     hits = regions.select("region", F.inline("hits")).join(seeds.withColumnRenamed("place", "item_place"), "seed")
     hits = hits.select("region", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
 

@@ -150,13 +150,14 @@ def _choose_offsets(sizes: DataFrame, solved: DataFrame, few: bool, most: float,
 def mix_copies(docs: DataFrame, plan: DataFrame, most: float = MOST_COPIES, least: float = 0.0) -> DataFrame:
     """Add source_size, target and copies to ``docs`` (doc_id, source, size and more).
 
-    Columns of these names are replaced.  Reruns give the same copies.
+    Columns of these names are replaced; any others stay.  Reruns give the same
+    copies.  A document without words adds nothing to the mix and has one.
     """
-    few = plan.count() <= _BROADCAST_SOURCES
-    table = plan.select(*(F.col(c).alias(f"_{c}") for c in plan.columns))
-    joined = docs.join(F.broadcast(table) if few else table, F.col("source").eqNullSafe(F.col("_source")))
-    copies = _copies(F.col("_tilt"), F.col("_offset"), most, least)
-    return joined.withColumns({"source_size": F.col("_source_size"), "target": F.col("_target"), "copies": copies}).drop(*table.columns)
+    docs = docs.drop("source_size", "target", "copies").alias("docs")
+    table = (F.broadcast(plan) if plan.count() <= _BROADCAST_SOURCES else plan).alias("plan")
+    joined = docs.join(table, F.col("docs.source").eqNullSafe(F.col("plan.source")))
+    copies = F.when(F.col("size") > 0, _copies(F.col("plan.tilt"), F.col("plan.offset"), most, least)).otherwise(1)
+    return joined.select("docs.*", "plan.source_size", "plan.target", copies.alias("copies"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

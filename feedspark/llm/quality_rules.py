@@ -33,14 +33,15 @@ class Bands:
     ``whole`` lists (bytes, lowest share, highest share) in rising order; between
     two lengths the limits follow the logarithm of the length, since longer texts
     compress better.  The defaults lie a little outside the shares of texts
-    labelled good.  Every full chunk of ``chunk_bytes`` of a longer text has a
-    share too; more than ``max_bad_chunks`` of them outside ``chunk`` reject it.
+    labelled good.  Every chunk of ``chunk_bytes`` of a longer text has a share
+    too, its last ``chunk_bytes`` included; more than ``max_bad_chunks`` of them
+    outside ``chunk`` reject it.
     """
 
     whole: tuple[tuple[int, float, float], ...] = ((256, 0.50, 0.90), (512, 0.49, 0.85), (1024, 0.48, 0.75), (2048, 0.45, 0.68), (4096, 0.43, 0.63), (8192, 0.415, 0.60), (16384, 0.405, 0.58), (65536, 0.40, 0.56))
     chunk_bytes: int = 4096
-    chunk: tuple[float, float] = (0.40, 0.75)
-    max_bad_chunks: float = 0.34
+    chunk: tuple[float, float] = (0.42, 0.65)
+    max_bad_chunks: float = 0.2
 
     def limits(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         steps, low, high = map(np.array, zip(*self.whole, strict=True))
@@ -80,11 +81,15 @@ def duplicate_lines(text: bytes) -> int:
 
 
 def compressed_shares(compressor: zstandard.ZstdCompressor, text: bytes, chunk: int) -> tuple[float, np.ndarray]:
-    """Compressed share of a whole text and of each of its full chunks."""
+    """Compressed share of a whole text and, if it is longer than one chunk, of each of its chunks.
+
+    The last chunk ends with the text and so overlaps the one before.
+    """
     whole = len(compressor.compress(text)) / max(1, len(text))
-    if len(text) < 2 * chunk:
+    if len(text) <= chunk:
         return whole, np.zeros(0)
-    return whole, np.array([len(compressor.compress(text[i : i + chunk])) / chunk for i in range(0, len(text) - chunk + 1, chunk)])
+    starts = [*range(0, len(text) - chunk, chunk), len(text) - chunk]
+    return whole, np.array([len(compressor.compress(text[i : i + chunk])) / chunk for i in starts])
 
 
 def measure_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
@@ -102,7 +107,7 @@ def measure_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=1)
         for batch, texts in text_slices(batches):
-            words = find_words(texts)
+            words = find_words(texts, keep_case=True)
             first, offsets = words.first, words.offsets
             repeats, lines, shares, bad = (np.zeros(len(texts), t) for t in (np.int64, np.int64, float, float))
             raw = words.data.tobytes()

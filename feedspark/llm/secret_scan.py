@@ -74,7 +74,7 @@ def _long_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def find_spans(texts: pa.Array) -> Iterator[tuple[int, bytes, list[Span], list[Span]]]:
-    """Texts with a pattern match or a long run: index, bytes, matches, runs that touch no match.
+    """Texts with a pattern match or a long run: index, bytes, matches, and what matches leave of the runs.
 
     Spans are (start, end, index in PATTERNS) in bytes; matches are the leftmost
     non-overlapping ones of each kind, by start.
@@ -102,7 +102,20 @@ def find_spans(texts: pa.Array) -> Iterator[tuple[int, bytes, list[Span], list[S
         spans += [(match, kind) for kind in (1, 2) for start, end in runs for match in PATTERNS[kind][1].finditer(text, start, end)]
         kept = sorted((m.start(), m.end(), k) for m, k in spans if len(m.group(PATTERNS[k][2])) >= PATTERNS[k][3])
         kept.sort(key=lambda s: (s[0], s[2]))
-        yield i, text, kept, [(a, b, len(PATTERNS)) for a, b in runs if not any(a < end and start < b for start, end, _ in kept)]
+        yield i, text, kept, [(a, b, len(PATTERNS)) for a, b in outside(runs, kept) if b - a >= _RUN_LENGTH]
+
+
+def outside(runs: list[tuple[int, int]], spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of ``runs`` that no span covers; both are in rising order of their starts."""
+    k, covered = 0, 0
+    for start, end in runs:
+        while k < len(spans) and spans[k][0] < end:
+            if spans[k][0] > max(start, covered):
+                yield max(start, covered), spans[k][0]
+            covered = max(covered, spans[k][1])
+            k += 1
+        if end > max(start, covered):
+            yield max(start, covered), end
 
 
 def _transitions(value: bytes) -> np.ndarray:
@@ -191,12 +204,14 @@ def random_parts(run: bytes, ratios: np.ndarray, min_ratio: float) -> list[tuple
         if score >= min_ratio:
             inner = run[start:end].strip(b"+/_=-")
             start = run.index(inner, start)
-            end = start + len(inner)
-            while start > 0 and run[start - 1 : start].isalnum():
+            end, done = start + len(inner), parts[-1][1] if parts else 0
+            if end <= done:
+                continue
+            while start > done and run[start - 1 : start].isalnum():
                 start -= 1
             while end < len(run) and run[end : end + 1].isalnum():
                 end += 1
-            if parts and start <= parts[-1][1]:
+            if parts and start <= done:
                 start = parts.pop()[0]
             parts.append((start, end))
     return [(start, end) for start, end in parts if end - start >= _RUN_LENGTH]
@@ -219,8 +234,11 @@ def scan_secrets(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RAT
             found = [[]] * len(texts)
             for i, text, spans, runs in find_spans(texts):
                 random = [(a + start, a + end, k) for a, b, k in runs for start, end in random_parts(text[a:b], ratios, min_ratio)]
-                place = lambda at, text=text: len(text[:at].decode())
-                found[i] = [{"start": place(a), "end": place(b), "kind": names[k]} for a, b, k in sorted(spans + random, key=lambda s: (s[0], s[2]))]
+                if spans or random:
+                    spans = np.array(sorted(spans + random, key=lambda s: (s[0], s[2])))
+                    # Code points before each byte: all bytes but UTF-8 continuations start one.
+                    before = np.concatenate(([0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)))
+                    found[i] = [{"start": a, "end": b, "kind": names[k]} for a, b, k in zip(before[spans[:, 0]].tolist(), before[spans[:, 1]].tolist(), spans[:, 2].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], ["doc_id", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, spans array<struct<start:long,end:long,kind:string>>")

@@ -136,15 +136,11 @@ def assign_shards(docs: DataFrame, old_shard: Column, plan: Plan) -> DataFrame:
 
     The plan's table is broadcast: its size is bounded by MAX_SHARDS x BLOCKS.
     """
-    spark = docs.sparkSession
-    table = plan.blocks[["old_shard", "block", "shard"]]
-    targets = spark.createDataFrame(table, "_old int, _block int, _shard int")
-    return (
-        docs.withColumns({"_from": old_shard.cast("int"), "_part": block_of()})
-        .join(F.broadcast(targets), (F.col("_from") == F.col("_old")) & (F.col("_part") == F.col("_block")))
-        .withColumn("shard", F.col("_shard"))
-        .drop("_from", "_part", "_old", "_block", "_shard")
-    )
+    own = "_" * max(map(len, docs.columns))  # longer names than these can't clash
+    old, block, new = f"{own}_old", f"{own}_block", f"{own}_new"
+    targets = docs.sparkSession.createDataFrame(plan.blocks[["old_shard", "block", "shard"]], f"{old} int, {block} int, {new} int")
+    moved = docs.withColumns({old: old_shard.cast("int"), block: block_of()}).join(F.broadcast(targets), [old, block])
+    return moved.withColumn("shard", F.col(new)).drop(old, block, new)
 
 
 def rewrite_shards(spark: SparkSession, store: str, capacities: np.ndarray | int, target: str, schema: StructType | None = None) -> DataFrame:

@@ -34,8 +34,6 @@ MIN_Z = 3.0
 MIN_ODDS = 3.0
 #: Every other token speaks against a passage, so that a segment doesn't run on through clean text.
 OTHER_ODDS = -1.0
-#: Tokens the model keeps at most, the most significant first.
-MAX_TOKENS = 100_000
 #: A text is toxic from this score on.
 TOXIC_SCORE = 0.7
 #: Chance, per text, that clean text reaches the score 0.5.
@@ -84,23 +82,25 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, sum) of one text, from left to right.
 
     One pass that keeps candidate segments with the sums before and after them;
-    a new candidate absorbs earlier ones while that raises its sum.  Runs
-    between positive tokens are taken in one step.
+    a new candidate absorbs earlier ones while that raises its sum.  Each
+    candidate knows the nearest one before it that starts from a lower sum, so the
+    search skips what lies between and the time stays linear.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total = np.concatenate(([0.0], np.cumsum(scores)))
-    for k in np.flatnonzero(scores > 0).tolist():
-        start, end, before, after = k, k + 1, total[k], total[k + 1]
+    places = np.flatnonzero(scores > 0)
+    for k, before, after in zip(places.tolist(), total[places].tolist(), total[places + 1].tolist(), strict=True):
+        start, lower = k, len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= before:
-                j -= 1
-            if j < 0 or found[j][3] >= after:
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= after:
                 break
-            start, before = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, end, before, after))
-    return [(start, end, after - before) for start, end, before, after in found]
+            start, _, before, _, further = found[lower]
+            del found[lower:]
+            lower = further
+        found.append((start, k + 1, before, after, lower))
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 def _sample(labels: DataFrame, rows: int) -> DataFrame:
@@ -121,14 +121,15 @@ def _segment_heights(words: Words, odds: np.ndarray) -> np.ndarray:
 def _significant(counted: DataFrame, n_toxic: float, n_clean: float, min_odds: float = MIN_ODDS) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of ``counted`` (token, toxic, clean) that speak for toxic text, with their log-odds.
 
-    The prior is each token's share of all text.
+    The prior is each token's share of all text.  The tokens are part of the
+    sample's vocabulary, so their number is bounded as the sample is.
     """
     prior = PRIOR_SHARE * (F.col("toxic") + F.col("clean"))
     mass = PRIOR_SHARE * (n_toxic + n_clean)
     against_rest = lambda n, total: F.log(n + prior) - F.log(total + mass - n - prior)
     odds = against_rest(F.col("toxic"), n_toxic) - against_rest(F.col("clean"), n_clean)
     z = odds / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    known = counted.select("token", odds.alias("odds"), z.alias("z")).where((F.col("z") >= MIN_Z) & (F.col("odds") >= min_odds)).orderBy(F.desc("z"), "token").limit(MAX_TOKENS).toArrow().to_pandas()
+    known = counted.select("token", odds.alias("odds"), z.alias("z")).where((F.col("z") >= MIN_Z) & (F.col("odds") >= min_odds)).toArrow().to_pandas()
     order = np.argsort(known.token.to_numpy(np.int64).view(np.uint64))
     return known.token.to_numpy(np.int64).view(np.uint64)[order], known.odds.to_numpy(float)[order]
 

@@ -24,7 +24,8 @@ SPACES = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 PUNCTUATION = ~((_BYTES >= 0x80) | np.isin(_BYTES, list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")))
 
 _FOLDED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
-_CODES = np.random.default_rng(20240117).integers(1, 2**63, 256, dtype=np.uint64)[_FOLDED]
+_EXACT_CODES = np.random.default_rng(20240117).integers(1, 2**63, 256, dtype=np.uint64)
+_CODES = _EXACT_CODES[_FOLDED]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers = {}
@@ -79,8 +80,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, separators: np.ndarray = SPACES) -> Words:
-    """Words (longest runs of non-separator bytes) of each text, hashed with A-Z in lower case."""
+def find_words(texts: pa.Array, separators: np.ndarray = SPACES, keep_case: bool = False) -> Words:
+    """Words (longest runs of non-separator bytes) of each text, hashed with A-Z in lower case unless ``keep_case``."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
     np.logical_not(separators[data], out=inside[:-1])
@@ -91,7 +92,7 @@ def find_words(texts: pa.Array, separators: np.ndarray = SPACES) -> Words:
     starts = np.flatnonzero(inside & (border | ~before))
     ends = np.flatnonzero(before & (border | ~inside))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _power_table(_BASE, len(data) + 1)[:-1], out=sums[1:])
+    np.cumsum((_EXACT_CODES if keep_case else _CODES)[data] * _power_table(_BASE, len(data) + 1)[:-1], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
