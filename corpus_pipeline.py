@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, data_dir), with
 docs as the step before left them, and returns the documents it keeps;
-``run`` stores every step's result before the next one reads it.
+``run`` stores every step's result before the next one reads it.  Only the
+columns in ``COLUMNS`` are carried along.
 """
 
 from __future__ import annotations
