@@ -29,6 +29,16 @@ def normal_form(text: str) -> str:
     return _SPACE_RUN.sub(" ", unicodedata.normalize("NFC", text)).strip().lower()
 
 
+def hangul_pattern(text: str) -> str:
+    """Regex for all canonically equal spellings of Hangul text: each syllable whole, or split into letters."""
+    spellings = []
+    for syllable in unicodedata.normalize("NFC", text):
+        letters = unicodedata.normalize("NFD", syllable)
+        forms = {unicodedata.normalize("NFC", letters[:k]) + letters[k:] for k in range(1, len(letters) + 1)}
+        spellings.append(f"(?:{'|'.join(sorted(forms))})")
+    return "".join(spellings)
+
+
 @F.pandas_udf(T.StringType())
 def _normal_form_udf(keywords: pd.Series) -> pd.Series:
     return keywords.map(normal_form, na_action="ignore")

@@ -65,6 +65,12 @@ def local_date(ts: Column | str, tz: str = FEED_TZ) -> Column:
     return F.date_from_unix_date(days)
 
 
+def utc_day(ts: Column | str) -> Column:
+    """UTC day of an instant as text, the same in every session time zone; "none" for null."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.coalesce(day.cast("string"), F.lit("none"))
+
+
 def local_hour(ts: Column | str, tz: str = FEED_TZ) -> Column:
     """Hour of day, 0 to 23, of instant ``ts`` in ``tz``."""
     in_day = F.pmod(wall_micros(ts, tz), F.lit(_MICROS_PER_DAY))

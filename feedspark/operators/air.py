@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedspark.functions.numbers import POLLUTANT_COLUMNS, POLLUTANT_NAMES, decimal_value
 from feedspark.functions.times import FEED_TZ, local_date, local_hour, month_text, wall_text_to_instant
 from feedspark.operators.responses import AIR_COLUMNS
+from feedspark.operators.runs import equal_runs
 
 POLLUTION_COLUMNS = ("sidoName", "so2Value", "coValue", "o3Value", "no2Value", "pm10Value")
 STATION = ("sidoName", "stationName")
@@ -160,6 +161,17 @@ def pm10_exceedance_hours(df: DataFrame, threshold: float = 80.0, tz: str = FEED
     )
 
 
+def pm10_episodes(df: DataFrame, threshold: float = 80.0, gap_hours: int = 24, tz: str = FEED_TZ) -> DataFrame:
+    """Longest runs of a station's hours with PM10 above ``threshold``: start_time, end_time, hours, peak_pm10.
+
+    An hour at or below the threshold ends an episode, and so does a gap in the
+    data above ``gap_hours``.
+    """
+    per_hour = usable_pm10(df, tz).groupBy(*STATION, "event_time").agg(F.max("pm10").alias("peak_pm10"))
+    runs = equal_runs(per_hour.withColumn("over", F.col("peak_pm10") > threshold), list(STATION), "event_time", ["over"], gap_hours, "peak_pm10")
+    return runs.where("over").select(*STATION, F.col("start").alias("start_time"), F.col("end").alias("end_time"), F.col("rows").alias("hours"), "peak_pm10")
+
+
 def pm10_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile PM10 per province over distinct rows.
 

@@ -155,13 +155,13 @@ def classify_air_responses(responses: DataFrame, item_fields=AIR_COLUMNS) -> Dat
     )
 
 
-def accepted_air_items(responses: DataFrame, item_fields=AIR_COLUMNS, keep=(), check_status: bool = True) -> DataFrame:
+def accepted_air_items(responses: DataFrame, item_fields=AIR_COLUMNS, keep=(), check_status: bool = True, position: str | None = None) -> DataFrame:
     """One row per record of response.body.items of every accepted response.
 
     Accepted: status exactly 200 (unless ``check_status`` is false) and a body
     that is one complete JSON document with an array at response.body.items.
-    Columns: ``keep`` (response columns carried along), then the item fields
-    as text exactly as sent; an element that is no record has them null.  No
+    Columns: ``keep`` (response columns carried along), the record's place in
+    the array as ``position`` if one is named, then the item fields as text exactly as sent; an element that is no record has them null.  No
     action runs, so batch and streaming share it.
     """
     rows = status_gate(responses) if check_status else responses
@@ -169,7 +169,9 @@ def accepted_air_items(responses: DataFrame, item_fields=AIR_COLUMNS, keep=(), c
     texts = sole_document(F.col("_docs"), F.col("body"))["response"]["body"]["items"]
     # The outer form with a test of the position keeps Spark from parsing each body again in a filter.
     items = parsed.select(*keep, F.posexplode_outer(texts).alias("_pos", "_text")).where("_pos is not null")
-    return items.select(*keep, F.from_json("_text", string_struct(item_fields)).alias("_item")).select(*keep, "_item.*")
+    keep = [*keep, *([F.col("_pos").alias(position)] if position else [])]
+    items = items.select(*keep, F.from_json("_text", string_struct(item_fields)).alias("_item"))
+    return items.select(*items.columns[:-1], "_item.*")
 
 
 def unnest_records(df: DataFrame, path: str, keep=()) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedspark.functions.keywords import normal_form_key
+from feedspark.functions.keywords import hangul_pattern, normal_form_key
 from feedspark.functions.times import FEED_TZ, local_date
 from feedspark.operators.responses import (
     BAD_STATUS,
@@ -193,6 +193,47 @@ def peak_periods(results: DataFrame, keep=()) -> DataFrame:
     )
 
 
+def _first_points(data: Column) -> Column:
+    """Points with a period and a finite ratio, by period; of those that repeat a period the first."""
+    placed = F.transform(data, lambda p, i: F.struct(p["period"].alias("period"), i.alias("pos"), p["ratio"].alias("ratio")))
+    return F.array_sort(F.filter(placed, lambda p: p["period"].isNotNull() & (F.abs(p["ratio"]) < float("inf"))))
+
+
+def relative_to_anchor(responses: DataFrame, anchor: str, keep=()) -> DataFrame:
+    """Each series of an answer divided by the series titled ``anchor`` in the same answer.
+
+    Columns: ``keep``, group_pos, title, period, relative.  Periods that the anchor
+    lacks, or has without a positive ratio, are left out, as are answers without
+    it.  Both series lie in one row, so they are joined by a map there, without a shuffle.
+    """
+    answers = classify_trend_responses(status_gate(responses)).select(*keep, "results")
+    titled = F.transform("results", lambda r: F.coalesce(r["title"].rlike(rf"(?U)^\s*{hangul_pattern(anchor)}\s*\z"), F.lit(False)))
+    series = F.transform("results", lambda r: F.struct(r["title"].alias("title"), _first_points(r["data"]).alias("points")))
+    firsts = lambda s: F.filter(s["points"], lambda p, i: (i == 0) | (F.get(s["points"], i - 1)["period"] != p["period"]))
+    answers = answers.select(*keep, F.array_position(titled, True).cast("int").alias("at"), series.alias("series")).where("at > 0")
+    answers = answers.select(*keep, "at", F.transform("series", lambda s: F.struct(s["title"].alias("title"), firsts(s).alias("points"))).alias("series"))
+    measure = F.filter(F.element_at("series", F.col("at"))["points"], lambda p: p["ratio"] > 0)
+    measures = F.map_from_entries(F.transform(measure, lambda p: F.struct(p["period"], p["ratio"])))
+    others = answers.select(*keep, "at", measures.alias("measures"), F.posexplode("series").alias("group_pos", "s")).where("group_pos <> at - 1")
+    points = others.select(*keep, F.col("group_pos").cast("int").alias("group_pos"), F.col("s.title").alias("title"), "measures", F.explode("s.points").alias("p"))
+    relative = F.col("p.ratio") / F.try_element_at("measures", F.col("p.period"))
+    return points.select(*keep, "group_pos", "title", F.col("p.period").alias("period"), relative.alias("relative")).where("relative is not null")
+
+
+def unanswered_requests(specs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Valid specs without any usable answer: request_id, attempts, last_attempt.
+
+    An answer is usable when its status is 200 and its body has an array of
+    results, even an empty one.  Answers are combined per request before they meet the specs.
+    """
+    checked = classify_trend_responses(responses.select("request_id", "fetched_at", "status", "body"))
+    tried = checked.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("fetched_at").alias("last_attempt"), F.max(F.col("outcome") == OK).alias("served")
+    )
+    open_ = validate_requests(specs).where("is_valid").select("request_id").join(tried, "request_id", "left").where("served is null or not served")
+    return open_.select("request_id", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_attempt")
+
+
 # ------------------------------------------------------- batch evaluation
 
 

@@ -116,6 +116,11 @@ def pm10_exceedance_hours(spark: SparkSession, data_dir: str, threshold: float =
     return A.pm10_exceedance_hours(_readings(spark, data_dir), threshold)
 
 
+def pm10_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of bad air at each station: when PM10 was above 80, for how long, and how high."""
+    return A.pm10_episodes(_readings(spark, data_dir))
+
+
 def pm10_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.pm10_quantiles(_readings(spark, data_dir))
 
@@ -385,6 +390,15 @@ SELECT sidoName, stationName, strftime(timezone('Asia/Seoul', event_time), '%Y-%
        count(DISTINCT CASE WHEN pm10 > 80 THEN event_time END) AS hours_over
 FROM usable GROUP BY ALL"""
 
+PM10_EPISODES_SQL = f"""WITH {_USABLE},
+h AS (SELECT sidoName, stationName, event_time, max(pm10) AS pm10 FROM usable GROUP BY ALL),
+f AS (
+    SELECT *, coalesce(lag(pm10) OVER w <= 80 OR event_time - lag(event_time) OVER w > INTERVAL 24 HOUR, TRUE) AS fresh
+    FROM h WINDOW w AS (PARTITION BY sidoName, stationName ORDER BY event_time)),
+r AS (SELECT *, sum(CAST(fresh AS INT)) OVER (PARTITION BY sidoName, stationName ORDER BY event_time) AS episode FROM f WHERE pm10 > 80)
+SELECT sidoName, stationName, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS hours, max(pm10) AS peak_pm10
+FROM r GROUP BY sidoName, stationName, episode"""
+
 STATION_DAILY_MEANS_SQL = f"""WITH d AS (
     SELECT * FROM (SELECT {AIR_COLUMNS_SQL}, {EVENT_TIME_SQL} AS event_time FROM (SELECT DISTINCT {AIR_COLUMNS_SQL} FROM air_readings))
     WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL)

@@ -14,15 +14,17 @@ functions run them on the landed tables with fresh folders under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedspark.functions.times import FEED_TZ, local_date, wall_text_to_instant
+from feedspark.functions.times import FEED_TZ, local_date, utc_day, wall_text_to_instant
 from feedspark.operators import air as A
 from feedspark.operators.responses import AIR_COLUMNS, OK, accepted_air_items, classify_air_responses
+from feedspark.operators.runs import equal_runs
 from feedspark.plans.air_quality import AIR_COLUMNS_SQL, EVENT_TIME_SQL, ITEM_COLUMNS_SQL, ITEMS_SQL
 from feedspark.session import checkpoint_root, run_folder
+from feedspark.sources.keyed_table import merge_latest
 from feedspark.sources.tables import append_table, read_stored, read_table
 
 AIR_TABLE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in AIR_COLUMNS])
@@ -149,34 +151,8 @@ def reading_candidates(responses: DataFrame, tz: str = FEED_TZ) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame, keys, order_col: str, value_cols) -> DataFrame:
-    """One row per key: the one with the largest ``order_col`` (ties broken by values).
-
-    A hash aggregate with a partial step per task, so a hot key is reduced
-    before the shuffle and never gathered into one group.
-    """
-    best = F.max(F.struct(order_col, *value_cols)).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in value_cols], F.col(f"_best.{order_col}").alias(order_col)
-    )
-
-
-def merge_latest(current: DataFrame | None, candidates: DataFrame, keys, order_col: str, value_cols, out: str) -> DataFrame:
-    """Merge ``candidates`` into the keyed snapshot ``current`` and write the new snapshot to ``out``.
-
-    The newest ``order_col`` wins per key.  Merging the same candidates again
-    gives the same snapshot.  Parquet folders are immutable, so each merge
-    writes a new snapshot folder; readers move to it once the write commits.
-    """
-    cols = [*keys, *value_cols, order_col]
-    union = candidates.select(*cols) if current is None else current.select(*cols).unionByName(candidates.select(*cols))
-    merged = latest_per_key(union, keys, order_col, value_cols)
-    merged.write.mode("errorifexists").parquet(out)
-    return candidates.sparkSession.read.parquet(out)
-
-
-def air_readings_upsert_job(responses: DataFrame, current: DataFrame | None, out: str, quarantine: str, tz: str = FEED_TZ) -> DataFrame:
-    """Merge parsed readings into the table keyed by (sidoName, stationName, event_time).
+def air_readings_upsert_job(responses: DataFrame, table: str, quarantine: str, tz: str = FEED_TZ) -> DataFrame:
+    """Merge parsed readings into the table keyed by (sidoName, stationName, event_time), which lies in parts by month.
 
     Candidates missing a key part are written to ``quarantine`` instead.
     """
@@ -184,16 +160,66 @@ def air_readings_upsert_job(responses: DataFrame, current: DataFrame | None, out
     candidates = reading_candidates(responses, tz).checkpoint(eager=True)
     null_key = F.col("sidoName").isNull() | F.col("stationName").isNull() | F.col("event_time").isNull()
     append_table(candidates.where(null_key), quarantine)
-    return merge_latest(current, candidates.where(~null_key), list(UPSERT_KEY), "fetched_at", list(A.POLLUTANT_COLUMNS), out)
+    month = F.substring(utc_day("event_time"), 1, 7)
+    return merge_latest(table, candidates.where(~null_key), list(UPSERT_KEY), "fetched_at", list(A.POLLUTANT_COLUMNS), month)
 
 
 def air_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed readings table after merging every accepted response into an empty table."""
     folder = run_folder(spark, "air-upsert")
-    return air_readings_upsert_job(
-        read_table(spark, data_dir, "air_responses"), None, f"{folder}/v1", f"{folder}/quarantine"
-    ).select(*UPSERT_KEY, *A.POLLUTANT_COLUMNS, "fetched_at")
+    return air_readings_upsert_job(read_table(spark, data_dir, "air_responses"), f"{folder}/air", f"{folder}/quarantine")
+
+
+def reading_history_job(responses: DataFrame, table: str, tz: str = FEED_TZ) -> DataFrame:
+    """Merge deliveries into the stored history, which lies in parts by day, and return every version of each station-hour.
+
+    The history keeps one delivery per station-hour and fetch time: of the largest
+    response_id, the last in its items.  A version is a run of deliveries with equal
+    values, so it follows from all deliveries in whatever order they were loaded.
+    """
+    checkpoint_root(responses.sparkSession)
+    texts = accepted_air_items(responses.select("response_id", "fetched_at", "status", "body"), keep=("response_id", "fetched_at"), position="pos")
+    deliveries = A.keyed_readings(texts, tz).withColumn("delivery", F.struct("response_id", "pos"))
+    key = [*UPSERT_KEY, "fetched_at"]
+    stored = merge_latest(table, deliveries, key, "delivery", list(A.POLLUTANT_COLUMNS), utc_day("event_time"))
+    versions = equal_runs(stored, list(UPSERT_KEY), "fetched_at", list(A.POLLUTANT_COLUMNS))
+    following = F.lead("start").over(Window.partitionBy(*UPSERT_KEY).orderBy("start"))
+    return versions.select(*UPSERT_KEY, *A.POLLUTANT_COLUMNS, F.col("start").alias("valid_from"), following.alias("valid_to"), F.col("rows").alias("deliveries"))
+
+
+def air_reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that the feed gave of each station-hour, and how long it held."""
+    return reading_history_job(read_table(spark, data_dir, "air_responses"), f"{run_folder(spark, 'air-history')}/deliveries")
+
+
+def reconcile_job(responses: DataFrame, readings: DataFrame, reload: str, tz: str = FEED_TZ) -> DataFrame:
+    """Compare what the feed delivered with the stored ``readings``, per province and day.
 
+    Both are sets of versions (station, time and the five values).  Versions that the
+    store lacks are written to ``reload`` in the readings table's columns, ready to
+    append.  Returns sidoName, day, landed, stored, changed and missing.
+    """
+    checkpoint_root(responses.sparkSession)
+    landed = A.keyed_readings(accepted_air_items(responses.select("status", "body")), tz).withColumn("is_stored", F.lit(False))
+    held = A.keyed_readings(A.air_project(readings), tz).withColumn("is_stored", F.lit(True))
+    version = [*UPSERT_KEY, *A.POLLUTANT_COLUMNS]
+    sent = F.min(F.when(~F.col("is_stored"), F.col("dataTime"))).alias("dataTime")  # null where only the store has it
+    versions = landed.unionByName(held).groupBy(*version).agg(sent, F.max("is_stored").alias("is_stored")).checkpoint()
+    append_table(A.air_project(versions.where("dataTime is not null and not is_stored")), reload)
+    was_sent = F.col("dataTime").isNotNull()
+    hours = versions.groupBy(*UPSERT_KEY).agg(F.count(F.when(was_sent, 1)).alias("landed"), F.count(F.when(was_sent & F.col("is_stored"), 1)).alias("stored"), F.max("is_stored").alias("known"))
+    lacking = F.col("landed") - F.col("stored")
+    return hours.where("landed > 0").groupBy("sidoName", local_date("event_time", tz).alias("day")).agg(
+        F.sum("landed").alias("landed"),
+        F.sum("stored").alias("stored"),
+        F.sum(F.when(F.col("known"), lacking).otherwise(0)).alias("changed"),
+        F.sum(F.when(F.col("known"), 0).otherwise(lacking)).alias("missing"),
+    )
+
+
+def air_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored readings hold all that the feed delivered, and what must be loaded again."""
+    return reconcile_job(read_table(spark, data_dir, "air_responses"), read_table(spark, data_dir, "air_readings"), f"{run_folder(spark, 'air-reconcile')}/reload")
 
 
 # ---------------------------------------------------------------------------
@@ -231,3 +257,39 @@ SELECT sidoName, stationName, event_time, so2Value, coValue, o3Value, no2Value,
         pm10Value DESC NULLS LAST) AS rn
     FROM keyed WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL)
 WHERE rn = 1"""
+
+_KEYED_SQL = "sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL"
+
+AIR_READING_HISTORY_SQL = f"""WITH items AS (
+    SELECT response_id, fetched_at, unnest(json_extract(body, '$.response.body.items[*]')) AS it,
+           generate_subscripts(json_extract(body, '$.response.body.items[*]'), 1) AS pos
+    FROM air_responses WHERE status = 200 AND json_valid(body) AND json_type(body, '$.response.body.items') = 'ARRAY'),
+c AS (SELECT {ITEM_COLUMNS_SQL}, fetched_at, response_id, pos FROM items),
+d AS (
+    SELECT *, {EVENT_TIME_SQL} AS event_time, [so2Value, coValue, o3Value, no2Value, pm10Value] AS v FROM c WHERE {_KEYED_SQL}
+    QUALIFY row_number() OVER (PARTITION BY sidoName, stationName, event_time, fetched_at ORDER BY response_id DESC, pos DESC) = 1),
+f AS (SELECT *, v IS DISTINCT FROM lag(v) OVER w AS fresh FROM d WINDOW w AS (PARTITION BY sidoName, stationName, event_time ORDER BY fetched_at)),
+n AS (SELECT *, sum(CAST(fresh AS INT)) OVER (PARTITION BY sidoName, stationName, event_time ORDER BY fetched_at) AS version FROM f),
+g AS (
+    SELECT sidoName, stationName, event_time, version, any_value(v) AS v, min(fetched_at) AS valid_from, count(*) AS deliveries
+    FROM n GROUP BY ALL)
+SELECT sidoName, stationName, event_time, v[1] AS so2Value, v[2] AS coValue, v[3] AS o3Value, v[4] AS no2Value, v[5] AS pm10Value, valid_from,
+       lead(valid_from) OVER (PARTITION BY sidoName, stationName, event_time ORDER BY valid_from) AS valid_to, deliveries
+FROM g"""
+
+_VERSION_SQL = f"SELECT DISTINCT sidoName, stationName, {EVENT_TIME_SQL} AS event_time, so2Value, coValue, o3Value, no2Value, pm10Value"
+
+AIR_STORE_RECONCILE_SQL = f"""WITH {ITEMS_SQL},
+c AS (SELECT {ITEM_COLUMNS_SQL} FROM items WHERE status = 200),
+landed AS (SELECT * FROM ({_VERSION_SQL} FROM c) WHERE {_KEYED_SQL}),
+held AS (SELECT * FROM ({_VERSION_SQL} FROM air_readings) WHERE {_KEYED_SQL}),
+hours AS (SELECT DISTINCT sidoName, stationName, event_time FROM held),
+marked AS (
+    SELECT l.sidoName, l.event_time, h.event_time IS NOT NULL AS known, FALSE AS stored
+    FROM (SELECT * FROM landed EXCEPT SELECT * FROM held) l
+    LEFT JOIN hours h ON l.sidoName = h.sidoName AND l.stationName = h.stationName AND l.event_time = h.event_time
+    UNION ALL
+    SELECT sidoName, event_time, TRUE, TRUE FROM (SELECT * FROM landed INTERSECT SELECT * FROM held))
+SELECT sidoName, CAST(timezone('Asia/Seoul', event_time) AS DATE) AS day, count(*) AS landed, count(*) FILTER (stored) AS stored,
+       count(*) FILTER (known AND NOT stored) AS changed, count(*) FILTER (NOT known) AS missing
+FROM marked GROUP BY ALL"""

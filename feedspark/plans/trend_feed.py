@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from feedspark.operators import trends as TR
 from feedspark.operators.responses import OK
-from feedspark.plans.air_store import merge_latest
 from feedspark.plans.search_trends import normal_form_sql
 from feedspark.session import checkpoint_root, run_folder, ship_package
+from feedspark.sources.keyed_table import merge_latest
 from feedspark.sources.tables import append_table, read_stored, read_table
 
 
+#: The series that all others are measured by: cherry blossom.
+ANCHOR = "벚꽃"
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trend_requests")
 
@@ -99,17 +103,36 @@ def trend_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 TREND_KEY = ("request_id", "group_pos", "period")
 
 
-def trend_points_upsert_job(responses: DataFrame, current: DataFrame | None, out: str) -> DataFrame:
-    """Merge series points into the table keyed by (request_id, group_pos, period), newest fetch winning."""
+#: Requests in one part of the keyed trend table.
+REQUESTS_PER_PART = 10_000
+
+
+def trend_points_upsert_job(responses: DataFrame, table: str) -> DataFrame:
+    """Merge series points into the table keyed by (request_id, group_pos, period), newest fetch winning.
+
+    The table lies in parts by request_id, since answers come for recent requests.
+    """
+    checkpoint_root(responses.sparkSession)
     results = TR.accepted_results(responses.select("request_id", "fetched_at", "status", "body"), keep=("request_id", "fetched_at"))
     points = TR.series_points(results, keep=("request_id", "fetched_at")).where(F.col("period").isNotNull())
-    return merge_latest(current, points, list(TREND_KEY), "fetched_at", ["title", "ratio"], out)
+    part = F.floor(F.coalesce("request_id", F.lit(0)) / REQUESTS_PER_PART)
+    return merge_latest(table, points, list(TREND_KEY), "fetched_at", ["title", "ratio"], part)
 
 
 def trend_points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "trend-upsert")
-    merged = trend_points_upsert_job(_responses(spark, data_dir), None, f"{folder}/v1")
-    return merged.select(*TREND_KEY, "title", "ratio", "fetched_at")
+    return trend_points_upsert_job(_responses(spark, data_dir), f"{folder}/points")
+
+
+def trend_anchor_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answered series relative to cherry blossom in the same answer, so that separate requests compare."""
+    answers = _responses(spark, data_dir).select("response_id", "request_id", "status", "body")
+    return TR.relative_to_anchor(answers, ANCHOR, keep=("response_id", "request_id"))
+
+
+def trend_resend_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid requests that no answer serves yet, to be posted again."""
+    return TR.unanswered_requests(_requests(spark, data_dir), _responses(spark, data_dir))
 
 
 def trend_service_parity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,3 +284,21 @@ SELECT response_id, request_id, group_pos, title, count(*) AS periods,
        count(CASE WHEN computed IS NULL THEN 1 END) AS only_reported,
        count(CASE WHEN reported IS NULL THEN 1 END) AS only_computed
 FROM both_sides GROUP BY ALL"""
+
+TREND_ANCHOR_SCALE_SQL = f"""WITH {_OK_TREND}, {_RESULTS}, {_POINTS},
+anchor AS (
+    SELECT response_id, CAST(min(group_pos) AS INT) AS anchor_pos FROM res
+    WHERE regexp_replace(nfc_normalize(json_extract_string(r, '$.title')), '^\\s+|\\s+$', '', 'g') = '{ANCHOR}' GROUP BY response_id),
+firsts AS (
+    SELECT * FROM points WHERE period IS NOT NULL AND ratio IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY response_id, group_pos, period ORDER BY pos) = 1)
+SELECT f.response_id, f.request_id, f.group_pos, f.title, f.period, f.ratio / b.ratio AS relative
+FROM firsts f JOIN anchor a ON f.response_id = a.response_id AND f.group_pos <> a.anchor_pos
+JOIN firsts b ON b.response_id = a.response_id AND b.group_pos = a.anchor_pos AND b.period = f.period AND b.ratio > 0"""
+
+TREND_RESEND_PLAN_SQL = f"""WITH v AS ({TREND_REQUEST_VALID_SQL}),
+{_OK_TREND},
+a AS (SELECT request_id, count(*) AS attempts, max(fetched_at) AS last_attempt FROM trend_responses GROUP BY request_id)
+SELECT v.request_id, coalesce(a.attempts, 0) AS attempts, a.last_attempt
+FROM v LEFT JOIN a ON v.request_id = a.request_id
+WHERE v.is_valid AND v.request_id NOT IN (SELECT request_id FROM ok WHERE request_id IS NOT NULL)"""

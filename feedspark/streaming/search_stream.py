@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedspark.functions.times import FEED_TZ, local_hour_start
+from feedspark.functions.times import FEED_TZ, local_hour_start, utc_day
 from feedspark.operators.search import TrendRequest, keyword_group_table, match_groups
 from feedspark.plans.search_trends import STANDING_GROUPS, STANDING_GROUPS_SQL
 from feedspark.session import run_folder, ship_package
 from feedspark.streaming.air_stream import landed_glob, read_landed_stream
-from feedspark.streaming.first_copies import keep_first_copies, utc_day
+from feedspark.streaming.batch_folders import read_batches, write_batch
+from feedspark.streaming.first_copies import keep_first_copies
 
 # The keyword groups counted live: the project's standing request groups.
 LIVE_GROUPS = TrendRequest(
@@ -28,8 +29,8 @@ LIVE_GROUPS = TrendRequest(
 SEARCH_COLUMNS = ("search_id", "searched_at", "logged_at", "user_id", "keyword", "device", "age_code", "gender")
 
 
-def _start(stream: DataFrame, write_batch, checkpoint: str, available_now: bool):
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+def _start(stream: DataFrame, keep, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -37,10 +38,10 @@ def _start(stream: DataFrame, write_batch, checkpoint: str, available_now: bool)
 def start_search_dedup(spark: SparkSession, source: str, schema, sink: str, checkpoint: str, available_now: bool = True):
     """Append each search event once to the Parquet folders under ``sink``."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def keep(batch: DataFrame, batch_id: int) -> None:
         keep_first_copies(batch, batch_id, sink, ["search_id"], utc_day("logged_at"))
 
-    return _start(read_landed_stream(spark, source, schema).select(*SEARCH_COLUMNS), write_batch, checkpoint, available_now)
+    return _start(read_landed_stream(spark, source, schema).select(*SEARCH_COLUMNS), keep, checkpoint, available_now)
 
 
 def search_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def search_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/search_log.parquet").schema
     q = start_search_dedup(spark, landed_glob(data_dir, "search_log"), schema, f"{folder}/sink", f"{folder}/checkpoint")
     q.awaitTermination()
-    return spark.read.schema(schema).parquet(f"{folder}/sink").select(*SEARCH_COLUMNS)
+    return read_batches(spark, f"{folder}/sink", schema).select(*SEARCH_COLUMNS)
 
 
 def hourly_group_counts(searches: DataFrame, groups: DataFrame, tz: str = FEED_TZ) -> DataFrame:
@@ -68,17 +69,20 @@ def start_keyword_trend_stream(spark: SparkSession, source: str, schema, updates
     groups = keyword_group_table(spark, LIVE_GROUPS).select("title", "keyword")
     columns = ["search_id", "searched_at", "logged_at", "keyword"]
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        keep_first_copies(batch, batch_id, f"{updates}/events", ["search_id"], utc_day("logged_at"))
-        new = batch.sparkSession.read.schema(batch.schema).parquet(f"{updates}/events/batch_id={batch_id}")
-        hourly_group_counts(new, groups).write.mode("overwrite").parquet(f"{updates}/counts/batch_id={batch_id}")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = keep_first_copies(batch, batch_id, f"{updates}/events", ["search_id"], utc_day("logged_at"))
+        write_batch(hourly_group_counts(new, groups), f"{updates}/counts", batch_id, combine=_add_up)
 
-    return _start(read_landed_stream(spark, source, schema).select(*columns), write_batch, checkpoint, available_now)
+    return _start(read_landed_stream(spark, source, schema).select(*columns), count, checkpoint, available_now)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("title", "hour_start").agg(F.sum("searches").alias("searches"))
 
 
 def current_counts(spark: SparkSession, updates: str) -> DataFrame:
     """The count of every (title, hour_start) over all written batches."""
-    return spark.read.parquet(f"{updates}/counts").groupBy("title", "hour_start").agg(F.sum("searches").alias("searches"))
+    return _add_up(read_batches(spark, f"{updates}/counts", "title string, hour_start timestamp, searches long"))
 
 
 def keyword_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:

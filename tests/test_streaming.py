@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feedspark.plans.search_trends import SEARCH_DEDUP_SQL
-from feedspark.streaming import air_stream, search_stream
+from feedspark.streaming import air_stream, batch_folders, search_stream
+from feedspark.streaming.batch_folders import read_batches
+from feedspark.streaming.first_copies import keep_first_copies
 from tests.compare import assert_same, duck
 
 
@@ -51,7 +53,7 @@ def test_search_dedup_stream_restart(spark, sf_mid, tmp_path):
     search_stream.start_search_dedup(spark, str(src), schema, sink, ck).awaitTermination()
     pq.write_table(later, src / "part-2.parquet")
     search_stream.start_search_dedup(spark, str(src), schema, sink, ck).awaitTermination()
-    result = spark.read.parquet(sink).select(*search_stream.SEARCH_COLUMNS)
+    result = read_batches(spark, sink, schema).select(*search_stream.SEARCH_COLUMNS)
     assert_same(result, duck(sf_mid), SEARCH_DEDUP_SQL)
 
 
@@ -93,7 +95,7 @@ def test_files_out_of_order_lose_and_repeat_no_search(spark, odd_dir, tmp_path):
         _land(log, src, part, 3)
         search_stream.start_search_dedup(spark, str(src), schema, sink, str(tmp_path / "ck1")).awaitTermination()
         search_stream.start_keyword_trend_stream(spark, str(src), schema, updates, str(tmp_path / "ck2")).awaitTermination()
-    assert_same(spark.read.parquet(sink).select(*search_stream.SEARCH_COLUMNS), duck(odd_dir), SEARCH_DEDUP_SQL)
+    assert_same(read_batches(spark, sink, schema).select(*search_stream.SEARCH_COLUMNS), duck(odd_dir), SEARCH_DEDUP_SQL)
     assert_same(search_stream.current_counts(spark, updates), duck(odd_dir), search_stream.KEYWORD_TREND_STREAM_SQL)
 
 
@@ -119,3 +121,17 @@ def test_readings_with_unreadable_times_are_kept(spark, tmp_path):
     frame.coalesce(1).write.parquet(str(tmp_path / "landed"))
     kept = air_stream.run_air_stream(spark, str(tmp_path / "landed"), frame.schema, str(tmp_path / "out"), first_only=True)
     assert sorted(str(r.dataTime) for r in kept.collect()) == ["2023-01-01 01:00", "2023-01-01 99:00", "None", "later", "soon"]
+
+
+def test_folders_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    """Batches repeat earlier rows; two are run again, as after a stop before they were committed."""
+    monkeypatch.setattr(batch_folders, "FAN", 3)
+    store, seen = str(tmp_path / "store"), set()
+    for k in [0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9, 10]:
+        ids = [k, k * k % 7, 100 + k // 2]
+        seen |= set(ids)
+        keep_first_copies(spark.createDataFrame([(i,) for i in ids], "id long").coalesce(1), k, store, ["id"], F.lit("2023-01-01"))
+        kept = read_batches(spark, store, "id long")
+        assert sorted(r.id for r in kept.collect()) == sorted(seen)
+        assert len({f.rpartition("/stored_month")[0] for f in kept.inputFiles()}) <= 5
+    assert all(len(batch_folders.covering(store, n)) <= 2 * 5 for n in range(3**5))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import unicodedata
 
 import pytest
 
+from feedspark.operators.trends import relative_to_anchor
 from feedspark.plans import trend_feed as Q
 from tests.compare import assert_same, duck
 
@@ -18,6 +20,8 @@ CASES = [
     (Q.trend_points_upsert, Q.TREND_POINTS_UPSERT_SQL),
     (Q.trend_batch_evaluate, Q.TREND_BATCH_EVALUATE_SQL),
     (Q.trend_service_parity, Q.TREND_SERVICE_PARITY_SQL),
+    (Q.trend_anchor_scale, Q.TREND_ANCHOR_SCALE_SQL),
+    (Q.trend_resend_plan, Q.TREND_RESEND_PLAN_SQL),
 ]
 
 
@@ -58,9 +62,12 @@ def test_request_body_round_trip(spark, request, folder):
 
 def test_trend_upsert_rerun_leaves_table_unchanged(spark, odd_dir, tmp_path):
     responses = spark.read.parquet(f"{odd_dir}/trend_responses.parquet")
-    first = Q.trend_points_upsert_job(responses, None, str(tmp_path / "v1"))
-    second = Q.trend_points_upsert_job(responses, first, str(tmp_path / "v2"))
-    assert sorted(first.collect()) == sorted(second.collect())
+    table = tmp_path / "points"
+    files = lambda: {f: f.stat().st_mtime_ns for f in table.rglob("*.parquet")}
+    first = Q.trend_points_upsert_job(responses, str(table))
+    rows, written = sorted(map(str, first.collect())), files()
+    second = Q.trend_points_upsert_job(responses, str(table))
+    assert sorted(map(str, second.collect())) == rows and files() == written
     keys = first.select("request_id", "group_pos", "period")
     assert keys.count() == keys.distinct().count()
 
@@ -71,3 +78,19 @@ def test_trend_ingest_quarantines_rejects(spark, odd_dir, tmp_path):
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     checked = Q.trend_response_check(spark, odd_dir)
     assert quarantine.count() == checked.where("outcome <> 'ok'").count()
+
+
+def test_series_relative_to_the_anchor(spark):
+    """Answers made up for the test: spellings of the anchor, repeated and missing periods, ratios that are no numbers."""
+    anchor = unicodedata.normalize("NFC", Q.ANCHOR)
+    point = lambda period, ratio: {"period": period, "ratio": ratio}
+    series = lambda title, *points: {"title": title, "data": [point(*p) for p in points]}
+    answers = [
+        [series("a", ("d1", 10), ("d2", 5), ("d1", 99), ("d3", 1)), series(f" {unicodedata.normalize('NFD', anchor)}\t", ("d1", 20), ("d2", 0), ("d4", 8), ("d1", 1)), series(anchor, ("d4", 4), (None, 1))],
+        [series("\ubc84\u11bd\uaf43", ("d1", 2.5)), series("b", ("d1", "5"), ("d1", 5))],
+        [series(anchor + anchor, ("d1", 1)), series("c", ("d1", 1))],
+        [],
+    ]
+    rows = [(k, 200, json.dumps({"results": results})) for k, results in enumerate(answers)] + [(9, 500, json.dumps({"results": answers[0]})), (10, 200, None)]
+    out = relative_to_anchor(spark.createDataFrame(rows, "response_id long, status int, body string"), Q.ANCHOR, keep=("response_id",))
+    assert sorted(map(tuple, out.collect())) == [(0, 0, "a", "d1", 0.5), (0, 2, anchor, "d4", 0.5), (1, 1, "b", "d1", 2.0)]
