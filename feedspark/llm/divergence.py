@@ -47,7 +47,7 @@ def _spell(words: Words, picked: np.ndarray) -> pa.Array:
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """Stored counts of each term: lang, source, term, n (occurrences), documents."""
+    """Counts of each term: lang, source, term, n (occurrences), documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, max_bytes=_SLICE_BYTES):
@@ -69,7 +69,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "documents"])
 
     counted = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, documents long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")).checkpoint()
+    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def _weight(n: str, total: str, terms: str) -> Column:
