@@ -172,6 +172,25 @@ def pm10_episodes(df: DataFrame, threshold: float = 80.0, gap_hours: int = 24, t
     return runs.where("over").select(*STATION, F.col("start").alias("start_time"), F.col("end").alias("end_time"), F.col("rows").alias("hours"), "peak_pm10")
 
 
+def station_bias(df: DataFrame, tz: str = FEED_TZ) -> DataFrame:
+    """How far each station's PM10 lies from the median of its province's other stations: hours, bias, spread.
+
+    A province's hour has one value per station, so its sorted list is as short as
+    the network.  Leaving a station out moves the middle by one place at most.
+    """
+    per_hour = usable_pm10(air_dedup(df), tz).groupBy("sidoName", "event_time", "stationName").agg(F.avg("pm10").alias("pm10"))
+    hours = per_hour.groupBy("sidoName", "event_time").agg(F.array_sort(F.collect_list(F.struct("pm10", "stationName"))).alias("sorted")).where(F.size("sorted") > 1)
+    others = F.size("sorted") - 1
+
+    def apart(own: Column, at: Column) -> Column:
+        middle = [F.floor(place / 2).cast("int") for place in (others - 1, others)]
+        low, high = (F.get("sorted", F.when(k < at, k).otherwise(k + 1))["pm10"] for k in middle)
+        return F.struct(own["stationName"].alias("stationName"), (own["pm10"] - (low + high) / 2).alias("apart"))
+
+    compared = hours.select("sidoName", F.inline(F.transform("sorted", apart)))
+    return compared.groupBy(*STATION).agg(F.count("apart").alias("hours"), F.avg("apart").alias("bias"), F.avg(F.abs("apart")).alias("spread"))
+
+
 def pm10_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile PM10 per province over distinct rows.
 

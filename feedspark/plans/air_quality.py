@@ -121,6 +121,11 @@ def pm10_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.pm10_episodes(_readings(spark, data_dir))
 
 
+def station_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that read high or low against the rest of their province, as faulty or badly placed sensors do."""
+    return A.station_bias(_readings(spark, data_dir))
+
+
 def pm10_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.pm10_quantiles(_readings(spark, data_dir))
 
@@ -399,6 +404,14 @@ r AS (SELECT *, sum(CAST(fresh AS INT)) OVER (PARTITION BY sidoName, stationName
 SELECT sidoName, stationName, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS hours, max(pm10) AS peak_pm10
 FROM r GROUP BY sidoName, stationName, episode"""
 
+STATION_BIAS_SQL = f"""WITH {_USABLE},
+h AS (SELECT sidoName, stationName, event_time, avg(pm10) AS pm10 FROM (SELECT DISTINCT * FROM usable) GROUP BY ALL),
+d AS (
+    SELECT a.sidoName, a.stationName, a.pm10 - median(b.pm10) AS apart
+    FROM h a JOIN h b ON a.sidoName = b.sidoName AND a.event_time = b.event_time AND a.stationName <> b.stationName
+    GROUP BY a.sidoName, a.stationName, a.event_time, a.pm10)
+SELECT sidoName, stationName, count(*) AS hours, avg(apart) AS bias, avg(abs(apart)) AS spread FROM d GROUP BY ALL"""
+
 STATION_DAILY_MEANS_SQL = f"""WITH d AS (
     SELECT * FROM (SELECT {AIR_COLUMNS_SQL}, {EVENT_TIME_SQL} AS event_time FROM (SELECT DISTINCT {AIR_COLUMNS_SQL} FROM air_readings))
     WHERE sidoName IS NOT NULL AND stationName IS NOT NULL AND event_time IS NOT NULL)

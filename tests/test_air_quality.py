@@ -22,6 +22,7 @@ CASES = [
     (Q.station_hour_gaps, Q.STATION_HOUR_GAPS_SQL),
     (Q.pm10_exceedance_hours, Q.PM10_EXCEEDANCE_HOURS_SQL),
     (Q.pm10_episodes, Q.PM10_EPISODES_SQL),
+    (Q.station_bias, Q.STATION_BIAS_SQL),
     (Q.station_daily_means, Q.STATION_DAILY_MEANS_SQL),
     (Q.sido_hourly_pm10, Q.SIDO_HOURLY_PM10_SQL),
     (Q.pm10_rolling_24h, Q.PM10_ROLLING_24H_SQL),
