@@ -7,6 +7,9 @@ time before anything is ordered.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,3 +122,42 @@ def keyword_seasons(log: DataFrame, year: int, tz: str = FEED_TZ) -> DataFrame:
     best = F.min(F.struct(F.date_diff("day", "start.day").alias("length"), (-held).alias("least"), F.col("start.day").alias("first"), F.col("day").alias("last"), held.alias("held")))
     out = stretch.groupBy("keyword").agg(F.first("all").alias("searches"), best.alias("best"))
     return out.select("keyword", "searches", F.col("best.first").alias("season_start"), F.col("best.last").alias("season_end"), F.col("best.held").alias("season_searches"))
+
+
+def keyword_lead_lag(log: DataFrame, leaders: list[str], year: int, most_days: int = 28, tz: str = FEED_TZ) -> DataFrame:
+    """By how many days each keyword's searches in ``year`` follow those of ``leaders``: keyword, searches, lag_days, correlation.
+
+    ``lag_days`` is the shift, up to ``most_days`` either way, at which the daily
+    searches go best together (Pearson); it is negative for keywords that run
+    ahead.  Near ties go to the smallest shift, then the positive one.  The leading
+    series has one number a day, so its standardised shifts are a small table, and each
+    keyword needs one sum per shift over the days on which it was searched.
+    """
+    days = keyword_days(log, tz).checkpoint()
+    first, last = dt.date(year, 1, 1), dt.date(year, 12, 31)
+    span = dt.timedelta(days=most_days)
+    leading = days.where(F.col("keyword").isin(leaders) & F.col("day").between(first - span, last + span))
+    level = {r.day: float(r.n) for r in leading.groupBy("day").agg(F.sum("searches").alias("n")).collect()}  # a row a day
+    dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    lags = sorted(range(-most_days, most_days + 1), key=lambda lag: (abs(lag), -lag))
+    shifted = []
+    for lag in lags:
+        series = [level.get(day - dt.timedelta(days=lag), 0.0) for day in dates]
+        mean = math.fsum(series) / len(series)
+        size = math.sqrt(math.fsum((v - mean) ** 2 for v in series))
+        shifted.append([(v - mean) / size if min(series) < max(series) else None for v in series])
+    shifts = log.sparkSession.createDataFrame(list(zip(dates, map(list, zip(*shifted)))), "day date, shifts array<double>")
+
+    x = F.col("searches").cast("double")
+    sums = days.where(~F.col("keyword").isin(leaders)).join(F.broadcast(shifts), "day").groupBy("keyword").agg(
+        F.sum("searches").alias("searches"), F.sum(x * x).alias("squares"), F.count(F.lit(1)).alias("days"), F.min("searches").alias("low"),
+        F.max("searches").alias("high"), F.array(*[F.sum(x * F.col("shifts")[i]) for i in range(len(lags))]).alias("together"),
+    )
+    changes = (F.col("days") < len(dates)) | (F.col("low") < F.col("high"))
+    own = F.sqrt(F.col("squares") - F.col("searches").cast("double") * F.col("searches") / len(dates))
+    found = sums.select("keyword", "searches", F.when(changes, F.transform("together", lambda s: s / own)).alias("fits"))
+    found = found.withColumn("correlation", F.array_max("fits"))
+    near = F.transform("fits", lambda f: F.coalesce(f >= F.col("correlation") - 1e-9, F.lit(False)))
+    place = F.array_position(near, True).cast("int")
+    lag_days = F.when(place > 0, F.element_at(F.array(*map(F.lit, lags)), F.when(place > 0, place)))
+    return found.select("keyword", "searches", lag_days.alias("lag_days"), "correlation")

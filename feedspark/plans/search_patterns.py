@@ -11,6 +11,7 @@ from feedspark.session import checkpoint_root, ship_package
 from feedspark.sources.tables import read_table
 
 SEASON_YEAR = 2023
+BLOSSOM = ["벚꽃", "cherry blossom"]
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,12 @@ def keyword_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.keyword_seasons(_log(spark, data_dir), SEASON_YEAR)
 
 
+def keyword_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keywords' searches run ahead of or behind the cherry-blossom searches of 2023, and by how many days."""
+    checkpoint_root(spark)
+    return P.keyword_lead_lag(_log(spark, data_dir), BLOSSOM, SEASON_YEAR)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating each job's result from the stored tables.
 
@@ -83,3 +90,20 @@ x AS (
 SELECT keyword, searches, season_start, season_end, season_searches FROM x JOIN t USING (keyword)
 WHERE 2 * season_searches >= searches
 QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY season_end - season_start, season_searches DESC, season_start) = 1"""
+
+
+KEYWORD_LEAD_LAG_SQL = f"""WITH {_DAILY},
+b AS (SELECT day, sum(searches) AS n FROM d WHERE keyword IN ('벚꽃', 'cherry blossom') GROUP BY day),
+y AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+l AS (
+    SELECT y.day, g.lag, coalesce(b.n, 0) AS blossom
+    FROM y CROSS JOIN (SELECT CAST(unnest(range(-28, 29)) AS INT) AS lag) g LEFT JOIN b ON b.day = y.day - g.lag),
+k AS (SELECT keyword, CAST(sum(searches) AS BIGINT) AS total FROM d WHERE year(day) = 2023 AND keyword NOT IN ('벚꽃', 'cherry blossom') GROUP BY keyword),
+x AS (SELECT k.keyword, k.total, y.day, coalesce(d.searches, 0) AS searches FROM k CROSS JOIN y LEFT JOIN d ON d.keyword = k.keyword AND d.day = y.day),
+c AS (
+    SELECT keyword, total, lag, CASE WHEN min(searches) < max(searches) AND min(blossom) < max(blossom) THEN corr(searches, blossom) END AS r
+    FROM x JOIN l USING (day) GROUP BY ALL),
+m AS (SELECT *, max(r) OVER (PARTITION BY keyword) AS highest FROM c)
+SELECT keyword, total AS searches, CASE WHEN highest IS NOT NULL THEN lag END AS lag_days, highest AS correlation FROM m
+WHERE highest IS NULL OR r >= highest - 1e-9
+QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY abs(lag), lag DESC) = 1"""

@@ -17,6 +17,7 @@ CASES = [
     (Q.rising_keywords_weekly, Q.RISING_KEYWORDS_WEEKLY_SQL),
     (Q.keyword_air_correlation, Q.KEYWORD_AIR_CORRELATION_SQL),
     (Q.keyword_season, Q.KEYWORD_SEASON_SQL),
+    (Q.keyword_lead_lag, Q.KEYWORD_LEAD_LAG_SQL),
 ]
 
 
@@ -57,3 +58,16 @@ def test_correlation_of_constant_series_is_null(spark):
     flat = spark.createDataFrame([(d, 5.0) for d, _ in air], "day date, air double")
     assert {r.correlation for r in P.keyword_air_correlation(log, flat).collect()} == {None}
     assert P.keyword_air_correlation(log, flat.limit(0)).count() == 0
+
+
+def test_lead_lag_of_shifted_series(spark):
+    """Keywords that repeat the leading series some days later or earlier, one in even tie, one searched every day alike."""
+    day = lambda d: dt.datetime(2023, 6, 1, 3, tzinfo=dt.timezone.utc) + dt.timedelta(days=d)
+    counts = {0: 5, 1: 9, 2: 4}
+    rows = [(day(d + lag), word) for word, lag in (("lead", 0), ("late", 7), ("early", -3)) for d, n in counts.items() for _ in range(n)]
+    rows += [(day(d), "flat") for d in range(-151, 214)]
+    log = spark.createDataFrame([(i, at, word) for i, (at, word) in enumerate(rows)], "search_id long, searched_at timestamp, keyword string")
+    got = {r.keyword: (r.searches, r.lag_days, r.correlation) for r in P.keyword_lead_lag(log, ["lead"], 2023).collect()}
+    assert got == {"late": (18, 7, pytest.approx(1.0)), "early": (18, -3, pytest.approx(1.0)), "flat": (365, None, None)}
+    none = P.keyword_lead_lag(log, ["absent"], 2023).collect()
+    assert len(none) == 4 and {(r.lag_days, r.correlation) for r in none} == {(None, None)}
