@@ -23,14 +23,16 @@ BLENDS = tuple((a / 4, b / 4, (4 - a - b) / 4) for a in range(5) for b in range(
 LAST_VALUE = (1.0, 0.0, 0.0)
 
 
-def _between(name: str, order: Window, gap: int) -> Column:
+def _on_line(name: str, gap: int) -> Column:
     """The hour's own value, or the point on the line between the nearest values at most ``gap`` apart."""
-    point = F.when(F.col(name).isNotNull(), F.struct("at", F.col(name).alias("value")))
-    before = F.last(point, ignorenulls=True).over(order.rangeBetween(-gap, 0))
-    after = F.first(point, ignorenulls=True).over(order.rangeBetween(0, gap))
-    apart = after["at"] - before["at"]
-    on_line = before["value"] + (after["value"] - before["value"]) * (F.col("at") - before["at"]) / apart
-    return F.coalesce(F.col(name), F.when((apart > 0) & (apart <= gap), on_line))
+    before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+    apart = after["t"] - before["t"]
+    line = before[name] + (after[name] - before[name]) * (F.col("at") - before["t"]) / apart
+    return F.coalesce(_own(name), F.when(apart <= gap, line))
+
+
+def _own(name: str) -> Column:
+    return F.when(F.col("at") == F.col("t"), F.col(name))
 
 
 def hourly_series(df: DataFrame, gap_hours: int = 24, block_hours: int = 24 * 30, tz: str = FEED_TZ) -> DataFrame:
@@ -46,17 +48,20 @@ def hourly_series(df: DataFrame, gap_hours: int = 24, block_hours: int = 24 * 30
     hours = rows.groupBy(*STATION, "t").agg(*[F.avg(n).alias(n) for n in POLLUTANT_NAMES])
     nearby = F.sequence(F.floor((F.col("t") - gap) / block), F.floor((F.col("t") + gap) / block))
     spread = hours.withColumn("block", F.explode(nearby))
-    following = F.lead("t").over(Window.partitionBy(*STATION, "block").orderBy("t"))
-    until = F.when(following - F.col("t") <= gap, F.greatest("t", following - MICROS_PER_HOUR)).otherwise(F.col("t"))
-    grid = spread.withColumn("until", until).withColumn("at", F.explode(F.sequence("t", "until", F.lit(MICROS_PER_HOUR))))
-    own = {n: F.when(F.col("at") == F.col("t"), F.col(n)) for n in POLLUTANT_NAMES}
-    grid = grid.select(*STATION, "block", "at", *[c.alias(n) for n, c in own.items()])
-    order = Window.partitionBy(*STATION, "block").orderBy("at")
-    series = grid.select("*", *[_between(n, order, gap).alias(f"{n}_whole") for n in POLLUTANT_NAMES])
-    filled = sum((F.col(n).isNull() & F.col(f"{n}_whole").isNotNull()).cast("int") for n in POLLUTANT_NAMES)
-    return series.where(F.floor(F.col("at") / block) == F.col("block")).select(
-        *STATION, F.timestamp_micros("at").alias("hour_start"), *[F.col(f"{n}_whole").alias(n) for n in POLLUTANT_NAMES], filled.alias("filled")
+    station = Window.partitionBy(*STATION, "block")
+    so_far = station.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_come = station.orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, -1)
+    points = {n: F.when(F.col(n).isNotNull(), F.struct("t", n)) for n in POLLUTANT_NAMES}
+    known = spread.select(
+        "*", F.lead("t").over(station.orderBy("t")).alias("following"),
+        *[F.last(p, ignorenulls=True).over(so_far).alias(f"{n}_before") for n, p in points.items()],
+        *[F.last(p, ignorenulls=True).over(to_come).alias(f"{n}_after") for n, p in points.items()],
     )
+    # Each stored hour also stands for the missing ones up to the next, unless the gap is too long.
+    until = F.when(F.col("following") - F.col("t") <= gap, F.greatest("t", F.col("following") - MICROS_PER_HOUR)).otherwise(F.col("t"))
+    grid = known.withColumn("at", F.explode(F.sequence("t", until, F.lit(MICROS_PER_HOUR)))).where(F.floor(F.col("at") / block) == F.col("block"))
+    filled = sum((_own(n).isNull() & _on_line(n, gap).isNotNull()).cast("int") for n in POLLUTANT_NAMES)
+    return grid.select(*STATION, F.timestamp_micros("at").alias("hour_start"), *[_on_line(n, gap).alias(n) for n in POLLUTANT_NAMES], filled.alias("filled"))
 
 
 def _blend(shares: tuple[float, float, float]) -> Column:
