@@ -14,7 +14,7 @@ functions run them on the landed tables with fresh folders under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,15 +119,21 @@ def partitioned_store_job(readings: DataFrame, table: str, tz: str = FEED_TZ) ->
     rows = with_partition_day(A.air_project(readings), tz)
     tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(tasks, "sidoName", "day", "stationName")
-    ranged.write.mode("append").partitionBy("sidoName", "day").parquet(table)
+    ranged.withColumn("sidoName", _folder_text("sidoName")).write.mode("append").partitionBy("sidoName", "day").parquet(table)
     return read_partitioned(readings.sparkSession, table)
 
 
+def _folder_text(column: str) -> Column:
+    """The text as a folder can hold it: folders have no empty names, so "" becomes "~", "~" becomes "~~" and so on."""
+    return F.when(F.col(column).rlike(r"^~*$"), F.concat(column, F.lit("~"))).otherwise(F.col(column))
+
+
 def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
     """Read the partitioned readings table with declared types, so filters on
     ``sidoName`` and ``day`` prune folders and partition values keep their text."""
     schema = T.StructType(list(AIR_TABLE_SCHEMA.fields) + [T.StructField("day", T.DateType())])
-    return spark.read.schema(schema).parquet(table).select(*AIR_COLUMNS, "day")
+    stored = F.when(F.col("sidoName").rlike("^~+$"), F.expr("substring(sidoName, 2)")).otherwise(F.col("sidoName"))
+    return spark.read.schema(schema).parquet(table).withColumn("sidoName", stored).select(*AIR_COLUMNS, "day")
 
 
 def air_readings_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:

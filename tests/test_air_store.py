@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedspark.operators import air as A
+from feedspark.operators.responses import AIR_COLUMNS
 from feedspark.plans import air_store as S
 from feedspark.streaming import air_stream
 from tests.compare import assert_same, duck
@@ -129,3 +130,15 @@ def test_status_gate_modes(spark, odd_dir, tmp_path):
     assert not (tmp_path / "gated" / "_SUCCESS").exists()
     clean = responses.where("status = 200")
     assert status_gate(clean, on_error="fail").count() == clean.count()
+
+
+def test_partitions_keep_odd_provinces(spark, tmp_path):
+    """Empty, missing and unusual province names come back as they were, and a filter still picks folders."""
+    names = ["", None, "~", "~~", "서울", "a/b=c ", "~x"]
+    rows = spark.createDataFrame([("2023-05-01 24:00", n, "s", None, "-", "", "1", "2") for n in names], ", ".join(f"{c} string" for c in AIR_COLUMNS))
+    table = S.partitioned_store_job(rows, str(tmp_path / "air"))
+    assert sorted(map(repr, table.select(*AIR_COLUMNS).collect())) == sorted(map(repr, rows.collect()))
+    one = table.where("sidoName = '서울'")
+    assert one.count() == 1 and len(one.inputFiles()) >= 1
+    scans = [line for line in one._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line]
+    assert scans and all("PartitionFilters: []" not in line for line in scans)
