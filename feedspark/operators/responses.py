@@ -39,8 +39,12 @@ def string_struct(fields) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
+def _within(name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind)])
+
+
 #: What is read of an air-feed body: the records as texts, and the total.
-AIR_BODY = "struct<response:struct<body:struct<items:array<string>,totalCount:string>>>"
+AIR_BODY = _within("response", _within("body", _within("items", T.ArrayType(T.StringType())).add("totalCount", T.StringType())))
 
 
 def status_ok(status: Column | str = "status") -> Column:
@@ -49,11 +53,12 @@ def status_ok(status: Column | str = "status") -> Column:
     return F.coalesce(s == 200, F.lit(False))
 
 
-def parse_responses(responses: DataFrame, schema: T.StructType, on_error: str = "fail", body: str = "body", out: str = "doc") -> DataFrame:
+def parse_responses(responses: DataFrame, schema: T.StructType, on_error: str = "fail", strict: bool = True, body: str = "body", out: str = "doc") -> DataFrame:
     """Add ``out``: each body parsed against ``schema``.
 
-    A body that is not one complete JSON document (or is null) is handled by
-    ``on_error``:
+    With ``strict``, each value must be of its field's type; without it, a value
+    of another type is null, and each body is parsed only once.  A body that is
+    not one complete JSON document (or is null) is handled by ``on_error``:
 
     * ``"fail"``: the job fails, naming the first such body it meets;
     * ``"drop"``: the row is removed;
@@ -61,11 +66,13 @@ def parse_responses(responses: DataFrame, schema: T.StructType, on_error: str =
     """
     if on_error not in ("fail", "drop", "null"):
         raise ValueError(f"unknown on_error mode: {on_error!r}")
-    corrupt = "_corrupt_record"
-    text = T.StructType([*(f for f in schema.fields if f.name != corrupt), T.StructField(corrupt, T.StringType())])
-    read = F.from_json(F.col(body), text, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
-    whole = read.isNotNull() & read[corrupt].isNull() & is_json(F.col(body))
-    parsed = responses.withColumn(out, F.when(whole, read if corrupt in schema.fieldNames() else read.dropFields(corrupt)))
+    read = responses.withColumn("_read", _json_documents(F.col(body), schema))
+    found = _sole_document(F.col("_read"), F.col(body))
+    if strict:
+        corrupt = "_corrupt_record"
+        typed = F.from_json(F.col(body), T.StructType([*schema.fields, T.StructField(corrupt, T.StringType())]), {"columnNameOfCorruptRecord": corrupt})
+        found = F.when(typed[corrupt].isNull(), found)
+    parsed = read.withColumn(out, found).drop("_read")
     doc = F.col(out)
     if on_error == "drop":
         return parsed.where(doc.isNotNull())
@@ -81,22 +88,22 @@ def parse_responses(responses: DataFrame, schema: T.StructType, on_error: str =
 _MARK = "_after_body"
 
 
-def _documents(body: Column, mark: Column, schema: str) -> Column:
+def _documents(body: Column, mark: Column, schema: T.ArrayType) -> Column:
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     return F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), schema, options)
 
 
-def json_documents(body: Column, schema: str) -> Column:
-    """The JSON documents in ``body``, each read as ``schema`` (a struct), and a mark after them.
+def _json_documents(body: Column, schema: T.StructType) -> Column:
+    """The JSON documents in ``body``, each read as ``schema``, and a mark after them.
 
     Null when the text is not JSON or doesn't fit.
     """
     mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(body).cast("string"), F.lit("}"))
-    return _documents(body, mark, f"array<{schema.replace('struct<', f'struct<{_MARK}:bigint,', 1)}>")
+    return _documents(body, mark, T.ArrayType(T.StructType([T.StructField(_MARK, T.LongType()), *schema.fields])))
 
 
-def sole_document(documents: Column, body: Column) -> Column:
-    """The document that ``json_documents`` found, or null when ``body`` isn't exactly one.
+def _sole_document(documents: Column, body: Column) -> Column:
+    """The document that ``_json_documents`` found, or null when ``body`` isn't exactly one.
 
     The mark comes second only after one complete document: more of them move it
     back, and a bracket too many ends the reading before it.
@@ -107,7 +114,7 @@ def sole_document(documents: Column, body: Column) -> Column:
 def is_json(body: Column) -> Column:
     """True when ``body`` is one complete JSON document of any shape."""
     mark = F.xxhash64(body).cast("string")
-    texts = _documents(body, mark, "array<string>")
+    texts = _documents(body, mark, T.ArrayType(T.StringType()))
     return F.coalesce((F.size(texts) == 2) & (texts[1] == mark), F.lit(False))
 
 
@@ -138,8 +145,7 @@ def classify_air_responses(responses: DataFrame, item_fields=AIR_COLUMNS) -> Dat
     no_items, ok.  ``items`` holds the parsed records for ok responses only.
     """
     b = F.col("body")
-    parsed = responses.withColumn("_docs", json_documents(b, AIR_BODY))
-    parsed = parsed.withColumn("_texts", sole_document(F.col("_docs"), b)["response"]["body"]["items"])
+    parsed = parse_responses(responses, AIR_BODY, on_error="null", strict=False, out="_doc").withColumn("_texts", F.col("_doc.response.body.items"))
     outcome = (
         F.when(~status_ok("status"), F.lit(BAD_STATUS))
         .when(b.isNull() | (F.length(b) == 0), F.lit(NO_BODY))
@@ -151,7 +157,7 @@ def classify_air_responses(responses: DataFrame, item_fields=AIR_COLUMNS) -> Dat
     return (
         parsed.withColumn("outcome", outcome)
         .withColumn("items", F.when(F.col("outcome") == OK, records))
-        .drop("_docs", "_texts")
+        .drop("_doc", "_texts")
     )
 
 
@@ -165,10 +171,9 @@ def accepted_air_items(responses: DataFrame, item_fields=AIR_COLUMNS, keep=(), c
     action runs, so batch and streaming share it.
     """
     rows = status_gate(responses) if check_status else responses
-    parsed = rows.select(*keep, "body", json_documents(F.col("body"), AIR_BODY).alias("_docs"))
-    texts = sole_document(F.col("_docs"), F.col("body"))["response"]["body"]["items"]
+    parsed = parse_responses(rows.select(*keep, "body"), AIR_BODY, on_error="null", strict=False, out="_doc")
     # The outer form with a test of the position keeps Spark from parsing each body again in a filter.
-    items = parsed.select(*keep, F.posexplode_outer(texts).alias("_pos", "_text")).where("_pos is not null")
+    items = parsed.select(*keep, F.posexplode_outer("_doc.response.body.items").alias("_pos", "_text")).where("_pos is not null")
     keep = [*keep, *([F.col("_pos").alias(position)] if position else [])]
     items = items.select(*keep, F.from_json("_text", string_struct(item_fields)).alias("_item"))
     return items.select(*items.columns[:-1], "_item.*")
@@ -190,10 +195,11 @@ def unnest_series(df: DataFrame, groups: str = "results", points: str = "data",
     group_type = df.schema[groups].dataType.elementType
     parent = [f.name for f in group_type.fields if f.name != points]
     point_fields = group_type[points].dataType.elementType.fieldNames()
-    by_group = df.select(*keep, F.posexplode(groups).alias("group_pos", "_group"))
+    # The outer forms with a test of the position keep Spark from parsing each body again in a filter.
+    by_group = df.select(*keep, F.posexplode_outer(groups).alias("group_pos", "_group"))
     by_point = by_group.select(
-        *keep, "group_pos", *[F.col(f"_group.{n}").alias(n) for n in parent], F.posexplode(f"_group.{points}").alias("pos", "_point")
-    )
+        *keep, "group_pos", *[F.col(f"_group.{n}").alias(n) for n in parent], F.posexplode_outer(f"_group.{points}").alias("pos", "_point")
+    ).where("pos is not null")
     return by_point.select(
         *keep,
         F.col("group_pos").cast("int").alias("group_pos"),

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from feedspark.functions.keywords import normal_form_key, normalize_keyword
 from feedspark.functions.times import FEED_TZ, day_bounds_utc, local_date, month_first, week_monday
+from feedspark.operators.rows import head_per_group
 
 TIME_UNITS = ("date", "week", "month")
 # A trend request holds at most 5 keyword groups of at most 20 keywords each.
@@ -243,9 +244,7 @@ def top_keywords_daily(log: DataFrame, k: int = 10, tz: str = FEED_TZ) -> DataFr
     per_raw = rows.groupBy(local_date("searched_at", tz).alias("day"), "keyword").agg(F.count(F.lit(1)).alias("n"))
     normal = per_raw.where(F.col("keyword").isNotNull()).withColumn("keyword", normalize_keyword("keyword"))
     daily = normal.groupBy("day", "keyword").agg(F.sum("n").cast("bigint").alias("searches"))
-    w = Window.partitionBy("day").orderBy(F.col("searches").desc(), F.col("keyword").asc())
-    ranked = daily.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("day", "rank", "keyword", "searches")
+    return head_per_group(daily, ["day"], [F.col("searches").desc(), "keyword"], k, "rank").select("day", "rank", "keyword", "searches")
 
 
 def late_arrivals(log: DataFrame, late_after_seconds: int = 3600, tz: str = FEED_TZ) -> DataFrame:

@@ -17,6 +17,7 @@ from feedspark.functions.keywords import normal_form_key, normalize_keyword
 from feedspark.functions.numbers import decimal_value
 from feedspark.functions.times import FEED_TZ, local_date, week_monday
 from feedspark.operators.air import air_dedup, with_event_time
+from feedspark.operators.rows import head_per_group, union_batches
 from feedspark.operators.search import searches_deduped
 
 FOLLOWUP_MINUTES = 30
@@ -46,7 +47,7 @@ def keyword_followups(log: DataFrame, minutes: int = FOLLOWUP_MINUTES) -> DataFr
     heads = rows.groupBy("user_id", "block").agg(F.min(F.struct("t", "search_id", "keyword")).alias("head"))
     carried = heads.select("user_id", "head.*", (F.col("block") - 1).alias("block"), F.lit(True).alias("carried"))
     within = Window.partitionBy("user_id", "block").orderBy("t", "search_id")
-    following = rows.withColumn("carried", F.lit(False)).unionByName(carried).select(
+    following = union_batches(rows.withColumn("carried", F.lit(False)), carried).select(
         "user_id", "keyword", "t", "carried", F.lead("keyword").over(within).alias("next_keyword"), F.lead("t").over(within).alias("next_t")
     )
     linked = following.where(~F.col("carried") & (F.col("next_t") - F.col("t") <= length))
@@ -69,9 +70,7 @@ def rising_keywords(log: DataFrame, k: int = 10, weeks: int = RISING_WEEKS, tz:
     rise = F.col("searches") - F.coalesce(F.sum("searches").over(before), F.lit(0)) / F.lit(float(weeks))
     first = log.select(F.date_add(week_monday(local_date(F.min("searched_at"), tz)), 7 * weeks)).scalar()
     rising = weekly.withColumn("rise", rise).where((F.col("rise") > 0) & (F.col("week_start") >= first))
-    order = Window.partitionBy("week_start").orderBy(F.col("rise").desc(), "keyword")
-    ranked = rising.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("week_start", "rank", "keyword", "searches", "rise")
+    return head_per_group(rising, ["week_start"], [F.col("rise").desc(), "keyword"], k, "rank").select("week_start", "rank", "keyword", "searches", "rise")
 
 
 def daily_air(readings: DataFrame, tz: str = FEED_TZ) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedspark.functions.keywords import hangul_pattern, normal_form_key
 from feedspark.functions.times import FEED_TZ, local_date
@@ -21,15 +22,14 @@ from feedspark.operators.responses import (
     NOT_JSON,
     OK,
     is_json,
-    json_documents,
-    sole_document,
+    parse_responses,
     status_gate,
     status_ok,
 )
 from feedspark.operators.search import MAX_GROUPS, MAX_KEYWORDS, date_range_filter, match_normal_forms, normalize_device, period_of, searches_deduped
 
 #: What is read of a trend answer, level by level: results, points, then their values.
-TREND_BODY = "struct<results:array<string>>"
+TREND_BODY = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
 RESULT = "title string, data array<string>"
 POINT = "period string, ratio double"
 
@@ -99,32 +99,13 @@ def tag_title(df: DataFrame, title: Column | str) -> DataFrame:
     return df.withColumn("title", title if isinstance(title, Column) else F.lit(title))
 
 
-def head_per_group(df: DataFrame, keys, order_by, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of every group under ``order_by``.
-
-    Spark runs this as a partial top-n in each task before the shuffle
-    (window group limit), so a large group never reaches one task whole.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
-
-
-def union_batches(*dfs: DataFrame) -> DataFrame:
-    """Append batches by column name, as successive appends to one table do; duplicates stay."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
 # --------------------------------------------------------------- responses
 
 
 def classify_trend_responses(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` (bad_status, no_body, not_json, no_results, ok) and ``results``."""
     b = F.col("body")
-    parsed = responses.withColumn("_docs", json_documents(b, TREND_BODY))
-    parsed = parsed.withColumn("_texts", sole_document(F.col("_docs"), b)["results"])
+    parsed = parse_responses(responses, TREND_BODY, on_error="null", strict=False, out="_doc").withColumn("_texts", F.col("_doc.results"))
     outcome = (
         F.when(~status_ok("status"), F.lit(BAD_STATUS))
         .when(b.isNull() | (F.length(b) == 0), F.lit(NO_BODY))
@@ -133,7 +114,7 @@ def classify_trend_responses(responses: DataFrame) -> DataFrame:
         .otherwise(F.lit(NO_RESULTS))
     )
     series = F.transform(F.transform("_texts", lambda text: F.from_json(text, RESULT)), _with_points)
-    return parsed.withColumn("outcome", outcome).withColumn("results", F.when(F.col("outcome") == OK, series)).drop("_docs", "_texts")
+    return parsed.withColumn("outcome", outcome).withColumn("results", F.when(F.col("outcome") == OK, series)).drop("_doc", "_texts")
 
 
 def _with_points(result: Column) -> Column:
@@ -163,7 +144,8 @@ def series_points(results: DataFrame, keep=(), first_n: int | None = None) -> Da
     data = F.col("result.data")
     if first_n is not None:
         data = F.slice(data, 1, first_n)
-    exploded = results.select(*keep, "group_pos", F.col("result.title").alias("title"), F.posexplode_outer(data).alias("pos", "p")).where("pos is not null")
+    titled = tag_title(results, F.col("result.title"))
+    exploded = titled.select(*keep, "group_pos", "title", F.posexplode_outer(data).alias("pos", "p")).where("pos is not null")
     return exploded.select(
         *keep,
         F.col("group_pos").cast("int").alias("group_pos"),

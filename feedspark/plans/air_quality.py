@@ -17,8 +17,7 @@ from feedspark.operators.responses import (
     OK,
     accepted_air_items,
     classify_air_responses,
-    json_documents,
-    sole_document,
+    parse_responses,
     status_gate,
 )
 from feedspark.sources.tables import read_table
@@ -60,8 +59,8 @@ def air_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch time (the largest total on a tie); pages 1..ceil(total/100).
     """
     responses = _responses(spark, data_dir).select("params", "fetched_at", "status", "body")
-    parsed = status_gate(responses).withColumn("docs", json_documents(F.col("body"), AIR_BODY))
-    page = sole_document(F.col("docs"), F.col("body"))["response"]["body"]
+    parsed = parse_responses(status_gate(responses), AIR_BODY, on_error="null", strict=False)
+    page = F.col("doc.response.body")
     accepted = parsed.select(F.col("params")["sidoName"].alias("sidoName"), "fetched_at", page.alias("page")).where("page.items is not null")
     accepted = accepted.select("sidoName", "fetched_at", F.expr("try_cast(page.totalCount AS DOUBLE)").alias("total"))
     latest = (

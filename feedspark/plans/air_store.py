@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from feedspark.functions.times import FEED_TZ, local_date, utc_day, wall_text_to_instant
 from feedspark.operators import air as A
-from feedspark.operators.responses import AIR_COLUMNS, OK, accepted_air_items, classify_air_responses
+from feedspark.operators.responses import AIR_COLUMNS, OK, accepted_air_items, classify_air_responses, unnest_records
+from feedspark.operators.rows import union_batches
 from feedspark.operators.runs import equal_runs
 from feedspark.plans.air_quality import AIR_COLUMNS_SQL, EVENT_TIME_SQL, ITEM_COLUMNS_SQL, ITEMS_SQL
 from feedspark.session import checkpoint_root, run_folder
@@ -49,8 +50,7 @@ def air_ingest_job(responses: DataFrame, table: str, quarantine: str) -> DataFra
     append_table(
         checked.where(F.col("outcome") != OK).select("response_id", F.col("outcome").alias("reason")), quarantine
     )
-    rows = checked.where(F.col("outcome") == OK).select(F.inline("items")).select(*AIR_COLUMNS)
-    append_table(rows, table)
+    append_table(unnest_records(checked.where(F.col("outcome") == OK), "items").select(*AIR_COLUMNS), table)
     return read_stored(responses.sparkSession, table)
 
 
@@ -76,8 +76,7 @@ def pollution_roundtrip_job(responses: DataFrame, table: str, report: str) -> Da
         "response_id", F.when(F.col("outcome") == OK, F.lit("empty_items")).otherwise(F.col("outcome")).alias("reason")
     )
     append_table(added_nothing, report)
-    rows = checked.where(F.col("outcome") == OK).select(F.inline("items")).select(*A.POLLUTION_COLUMNS)
-    append_table(rows, table)
+    append_table(unnest_records(checked.where(F.col("outcome") == OK), "items").select(*A.POLLUTION_COLUMNS), table)
     return read_stored(responses.sparkSession, table)
 
 
@@ -210,7 +209,7 @@ def reconcile_job(responses: DataFrame, readings: DataFrame, reload: str, tz: st
     held = A.keyed_readings(A.air_project(readings), tz).withColumn("is_stored", F.lit(True))
     version = [*UPSERT_KEY, *A.POLLUTANT_COLUMNS]
     sent = F.min(F.when(~F.col("is_stored"), F.col("dataTime"))).alias("dataTime")  # null where only the store has it
-    versions = landed.unionByName(held).groupBy(*version).agg(sent, F.max("is_stored").alias("is_stored")).checkpoint()
+    versions = union_batches(landed, held).groupBy(*version).agg(sent, F.max("is_stored").alias("is_stored")).checkpoint()
     append_table(A.air_project(versions.where("dataTime is not null and not is_stored")), reload)
     was_sent = F.col("dataTime").isNotNull()
     hours = versions.groupBy(*UPSERT_KEY).agg(F.count(F.when(was_sent, 1)).alias("landed"), F.count(F.when(was_sent & F.col("is_stored"), 1)).alias("stored"), F.max("is_stored").alias("known"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.operators import trends as TR
-from feedspark.operators.responses import OK
+from feedspark.operators.responses import OK, unnest_series
 from feedspark.plans.search_trends import normal_form_sql
 from feedspark.session import checkpoint_root, run_folder, ship_package
 from feedspark.sources.keyed_table import merge_latest
@@ -89,9 +89,7 @@ def trend_ingest_job(responses: DataFrame, table: str, quarantine: str) -> DataF
     checked = TR.classify_trend_responses(responses.select("response_id", "status", "body"))
     checked = checked.select("response_id", "outcome", "results").checkpoint(eager=True)
     append_table(checked.where(F.col("outcome") != OK).select("response_id", F.col("outcome").alias("reason")), quarantine)
-    results = checked.where(F.col("outcome") == OK).select(F.posexplode("results").alias("group_pos", "result"))
-    points = TR.series_points(results).select("period", "ratio", "title")
-    append_table(points, table)
+    append_table(unnest_series(checked.where(F.col("outcome") == OK)).select("period", "ratio", "title"), table)
     return read_stored(responses.sparkSession, table)
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedspark.operators.rows import union_batches
+
 
 def latest_per_key(rows: DataFrame, keys: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
     """One row per key: the one with the largest ``order_col`` (ties broken by values).
@@ -44,11 +46,7 @@ def _read(spark: SparkSession, table: str, schema: StructType, parts: dict[str,
         return spark.createDataFrame([], schema)
     folders = [f"{table}/rows/{folder}/part={part}" for part, folder in sorted(parts.items())]
     bases = sorted({f"{table}/rows/{folder}" for folder in parts.values()})
-    reads = (spark.read.schema(schema).option("basePath", base).parquet(*(f for f in folders if f.startswith(f"{base}/"))) for base in bases)
-    out = next(reads)
-    for more in reads:
-        out = out.union(more)
-    return out
+    return union_batches(*(spark.read.schema(schema).option("basePath", base).parquet(*(f for f in folders if f.startswith(f"{base}/"))) for base in bases))
 
 
 def read_keyed(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:

@@ -16,6 +16,7 @@ from feedspark.operators import air as A
 from feedspark.operators import search as S
 from feedspark.operators import trends as TR
 from feedspark.operators.responses import accepted_air_items, classify_air_responses
+from feedspark.operators.rows import head_per_group, union_batches
 
 UTC = dt.timezone.utc
 
@@ -236,11 +237,13 @@ def test_station_gaps_small(spark, n_rows):
 
 def test_small_table_operators(spark):
     df = spark.createDataFrame([("g", i) for i in range(8)] + [("h", 1)], "k string, v int")
-    head = TR.head_per_group(df, ["k"], [F.col("v").desc()], n=3).collect()
+    head = head_per_group(df, ["k"], [F.col("v").desc()], n=3).collect()
     assert sorted((r.k, r.v) for r in head) == [("g", 5), ("g", 6), ("g", 7), ("h", 1)]
+    ranked = head_per_group(df, ["k"], [F.col("v").desc()], n=2, rank="rank").collect()
+    assert sorted(tuple(r) for r in ranked) == [("g", 6, 2), ("g", 7, 1), ("h", 1, 1)]
     a = spark.createDataFrame([("x", 1)], "period string, ratio int")
     b = spark.createDataFrame([(2, "y", "t")], "ratio int, period string, title string")
-    both = TR.union_batches(a, b, a).collect()
+    both = union_batches(a, b, a).collect()
     assert sorted((r.period, r.ratio, r.title) for r in both) == [("x", 1, None), ("x", 1, None), ("y", 2, "t")]
     assert [r.title for r in TR.tag_title(a, "벚꽃").collect()] == ["벚꽃"]
 
