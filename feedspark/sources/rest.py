@@ -2,8 +2,9 @@
 
 A request frame has one row per call (``request_id``, ``url``, ``params``,
 optional ``headers`` and ``body``).  ``rest_scan`` spreads the rows over
-partitions and runs the calls with ``mapInPandas``; the partition count caps
-concurrency against the remote service.  The result is a response frame
+partitions and runs the calls with ``mapInArrow``; the partition count caps
+concurrency against the remote service, and answers leave the worker in batches
+of bounded size.  The result is a response frame
 (``request_id, fetched_at, url, params, status, body, error``) that should be
 landed to storage at once: Spark may run a stage again after a lost executor,
 and parsing from the landed copy never calls the service twice.
@@ -25,12 +26,14 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedspark.functions.batches import with_results
 from feedspark.operators.trends import build_request_body
+from feedspark.session import ship_package
 
 RESPONSE_SCHEMA = T.StructType(
     [
@@ -44,6 +47,18 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
+RESPONSE_ARROW = pa.schema(
+    [
+        ("request_id", pa.int64()),
+        ("fetched_at", pa.timestamp("us", "UTC")),
+        ("url", pa.string()),
+        ("params", pa.map_(pa.string(), pa.string())),
+        ("status", pa.int32()),
+        ("body", pa.string()),
+        ("error", pa.string()),
+    ]
+)
+
 _QUERY = re.compile(r"\?[^\s'\"]*")
 
 
@@ -118,30 +133,20 @@ class RecordedTransport:
 
     def __call__(self, request: dict) -> tuple[int | None, str | None, str | None]:
         status = request.get("recorded_status")
-        status = None if status is None or pd.isna(status) else int(status)
-        return status, request.get("recorded_body"), request.get("recorded_error")
+        return None if status is None else int(status), request.get("recorded_body"), request.get("recorded_error")
 
 
 def _fetcher(transport):
+    def answer(row: pa.RecordBatch) -> tuple:
+        request = row.to_pylist(maps_as_pydicts="strict")[0]
+        status, body, error = transport(request)
+        params = request.get("params")
+        called = _dt.datetime.now(_dt.timezone.utc)
+        return request["request_id"], called, request["url"], None if params is None else list(params.items()), status, body, error
+
     def fetch(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                status, body, error = transport(rec)
-                out.append(
-                    {
-                        "request_id": rec["request_id"],
-                        "fetched_at": _dt.datetime.now(_dt.timezone.utc),
-                        "url": rec["url"],
-                        "params": rec.get("params"),
-                        "status": status,
-                        "body": body,
-                        "error": error,
-                    }
-                )
-            frame = pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
+        for batch in batches:
+            yield from with_results(batch, 0, (answer(batch.slice(k, 1)) for k in range(batch.num_rows)), RESPONSE_ARROW)
 
     return fetch
 
@@ -151,12 +156,13 @@ def rest_scan(requests: DataFrame, transport, partitions: int | None = None) ->
 
     ``partitions`` sets how many calls run at once across the cluster.
     """
+    ship_package(requests.sparkSession)
     rows = requests
     if "params" not in rows.columns:
         rows = rows.withColumn("params", F.lit(None).cast("map<string,string>"))
     if partitions:
         rows = rows.repartition(partitions)
-    return rows.mapInPandas(_fetcher(transport), RESPONSE_SCHEMA)
+    return rows.mapInArrow(_fetcher(transport), RESPONSE_SCHEMA)
 
 
 def rest_get_scan(requests: DataFrame, transport=None, partitions: int | None = None) -> DataFrame:
