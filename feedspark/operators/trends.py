@@ -229,6 +229,10 @@ def spec_keywords(valid_specs: DataFrame) -> DataFrame:
     return words.withColumn("keyword", normal_form_key("raw")).drop("raw").distinct()
 
 
+#: Requests whose answers one task puts together.
+REQUESTS_PER_TASK = 500
+
+
 def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> DataFrame:
     """Answer every valid spec from the raw log: request_id, group_pos, title, period, hits, ratio.
 
@@ -237,6 +241,8 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
     that any spec asks for.  Specs pick their days from these series, so the work
     grows with the answers.  The spec table grows with the data, so the joins are
     left to adaptive execution, which broadcasts only what it measured as small.
+    A series stays one map of days until it is with its request: a task then
+    spreads the days of a fixed number of requests, however many there are.
     """
     valid = validate_requests(specs).where("is_valid")
     s = valid.select(
@@ -254,8 +260,8 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
     rows = log.select("search_id", "searched_at", "keyword", "device", "age_code", "gender")
     # The days any valid spec can ask for: two scalars from the spec table,
     # pushed to the log scan as a range so row groups outside it are skipped.
-    span = s.agg(F.min("start_day").alias("lo"), F.max("end_day").alias("hi")).first()
-    if span is None or span.lo is None:
+    span = s.agg(F.min("start_day").alias("lo"), F.max("end_day").alias("hi"), F.count(F.lit(1)).alias("requests")).first()
+    if span.lo is None:
         rows = rows.limit(0)
     else:
         rows = date_range_filter(rows, "searched_at", span.lo.isoformat(), span.hi.isoformat(), tz)
@@ -275,7 +281,11 @@ def evaluate_requests(specs: DataFrame, log: DataFrame, tz: str = FEED_TZ) -> Da
         & (F.col("f_ages").isNull() | F.coalesce(F.array_contains("f_ages", F.col("age_code")), F.lit(False)))
         & (F.col("f_gender").isNull() | (F.col("gender") == F.col("f_gender")))
     ).groupBy(F.col("asked").alias("keyword"), "audience", "day").agg(F.sum("n").alias("n"))
-    hit = asked.join(daily, ["keyword", "audience"]).where(F.col("day").between(F.col("start_day"), F.col("end_day")))
+    by_day = daily.groupBy("keyword", "audience").agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("days"))
+    within = F.map_filter("days", lambda day, n: day.between(F.col("start_day"), F.col("end_day")))
+    found = asked.join(by_day, ["keyword", "audience"]).select("request_id", "group_pos", "title", "timeUnit", within.alias("days"))
+    found = found.repartition(span.requests // REQUESTS_PER_TASK + 1, "request_id")
+    hit = found.select("request_id", "group_pos", "title", "timeUnit", F.explode("days").alias("day", "n"))
     hit = hit.withColumn("period", period_of(F.col("day"), F.col("timeUnit")))
     series = hit.groupBy("request_id", "group_pos", "title", "period").agg(F.sum("n").cast("bigint").alias("hits"))
     w = Window.partitionBy("request_id")

@@ -6,7 +6,9 @@ import json
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedspark.operators import trends as TR
 from feedspark.operators.trends import relative_to_anchor
 from feedspark.plans import trend_feed as Q
 from tests.compare import assert_same, duck
@@ -94,3 +96,22 @@ def test_series_relative_to_the_anchor(spark):
     rows = [(k, 200, json.dumps({"results": results})) for k, results in enumerate(answers)] + [(9, 500, json.dumps({"results": answers[0]})), (10, 200, None)]
     out = relative_to_anchor(spark.createDataFrame(rows, "response_id long, status int, body string"), Q.ANCHOR, keep=("response_id",))
     assert sorted(map(tuple, out.collect())) == [(0, 0, "a", "d1", 0.5), (0, 2, anchor, "d4", 0.5), (1, 1, "b", "d1", 2.0)]
+
+
+def test_answers_are_spread_by_request(spark, monkeypatch):
+    """Each task answers a fixed number of requests; searches and requests are made up for the test."""
+    monkeypatch.setattr(TR, "REQUESTS_PER_TASK", 2, raising=False)
+    days = ["2023-01-31", "2023-02-01", "2023-02-01", "2023-02-06"]
+    log = spark.createDataFrame([(i, f"{day}T03:00:00Z", "A" if i else "b") for i, day in enumerate(days)], "search_id long, at string, keyword string").select(
+        "search_id", F.to_timestamp("at").alias("searched_at"), "keyword", F.lit("pc").alias("device"), F.lit("1").alias("age_code"), F.lit("f").alias("gender")
+    )
+    units = ["date", "week", "month"] * 8
+    specs = spark.createDataFrame(
+        [(i, "2023-01-31", "2023-02-05", unit, [("g", ["a", "B"])], None, None, None) for i, unit in enumerate(units)],
+        "request_id long, startDate string, endDate string, timeUnit string, keywordGroups array<struct<groupName string, keywords array<string>>>, device string, ages array<string>, gender string",
+    )
+    out = TR.evaluate_requests(specs, log).withColumn("task", F.spark_partition_id()).collect()
+    want = {"date": [("2023-01-31", 1, 50.0), ("2023-02-01", 2, 100.0)], "week": [("2023-01-30", 3, 100.0)], "month": [("2023-01-01", 1, 50.0), ("2023-02-01", 2, 100.0)]}
+    got = sorted((r.request_id, str(r.period), r.hits, r.ratio) for r in out)
+    assert got == [(i, *row) for i, unit in enumerate(units) for row in want[unit]]
+    assert len({r.task for r in out}) > 4
