@@ -62,16 +62,26 @@ def _count_shared(docs: DataFrame) -> DataFrame:
     return counted.where("n > 1").checkpoint()
 
 
-def prefix_of(own: np.ndarray, shared: np.ndarray, costly: np.ndarray) -> tuple[np.ndarray, int]:
-    """Adaptive prefix of a sorted set, without shingles known to be its own, and the matches it needs."""
-    least = -(-PERCENT * len(own) // 100)
-    base = len(own) - least + 1
-    # Costly shingles go last: only as many as may be needed are looked at.
-    late = may_hold(costly, own)
-    ordered = np.concatenate((own[~late], own[late]))
-    useful = (ordered >= _COUNTED) | may_hold(shared, ordered)
-    extra = min(len(own) // _EXTRA_EVERY, least - 1) if useful[:base].any() else 0
-    return ordered[: base + extra][useful[: base + extra]], 1 + extra
+def prefixes_of(sets: list[np.ndarray], shared: np.ndarray, costly: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Adaptive prefix of each sorted set, without shingles known to be its own, and the matches it needs.
+
+    The filters are asked once for all sets, and only for counted shingles: they hold no others.
+    """
+    tokens = np.concatenate(sets)
+    counted = np.flatnonzero(tokens < _COUNTED)
+    late, useful = np.zeros(len(tokens), bool), np.ones(len(tokens), bool)
+    late[counted] = may_hold(costly, tokens[counted])
+    useful[counted] = may_hold(shared, tokens[counted])
+    end = 0
+    for own in sets:
+        start, end = end, end + len(own)
+        least = -(-PERCENT * len(own) // 100)
+        base = len(own) - least + 1
+        # Costly shingles go last: only as many as may be needed are looked at.
+        order = np.argsort(late[start:end], kind="stable")
+        wanted = useful[start:end][order]
+        extra = min(len(own) // _EXTRA_EVERY, least - 1) if wanted[:base].any() else 0
+        yield own[order[: base + extra][wanted[: base + extra]]], 1 + extra
 
 
 def _prefixes(docs: DataFrame, shared: np.ndarray, costly: np.ndarray) -> DataFrame:
@@ -83,8 +93,8 @@ def _prefixes(docs: DataFrame, shared: np.ndarray, costly: np.ndarray) -> DataFr
         shared, costly = filters.value
         for batch, texts in text_slices(batches):
             sizes, prints, matches, prefixes = [], [], [], []
-            for own in shingle_sets(find_words(texts), SHINGLE_WORDS):
-                prefix, needed = prefix_of(own, shared, costly)
+            sets = list(shingle_sets(find_words(texts), SHINGLE_WORDS))
+            for own, (prefix, needed) in zip(sets, prefixes_of(sets, shared, costly), strict=True):
                 sizes.append(len(own))
                 prints.append(set_print(own))
                 matches.append(needed)
