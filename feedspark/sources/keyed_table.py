trend_points_upsert: write rows of new parts without comparing them

Symptom: merging points shuffled every row four times, though the table held nothing to compare them with.
Evidence: at sf0.1 the merge wrote 9 MB of shuffle. Two of its four shuffles, a join with stored rows and a second grouping by key, were over parts that the table did not have.
Fix: when the table has none of the parts that a merge brings, its rows are written as they are, already one per key. Merges that reach a stored part compare and group as before.
Effect: at 1 GB of input CPU 1248 -> 1207 s, shuffle 1.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 73 -> 62 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5398 -> 4709 s, shuffle 9.90 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 212 -> 184 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1381 -> 1145 s, shuffle 1.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 74 -> 66 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -76,11 +76,16 @@ def merge_latest(table: str, candidates: DataFrame, keys: list[str], order_col:
     weight = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in (order_col, *value_cols)))
     same = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in keys]
     beaten = [*same, weight("old") >= weight("new")]
-    winning = newest.alias("new").join(stored(parts_of(newest)).alias("old"), beaten, "left_anti").checkpoint()
-    touched = parts_of(winning)
+    touched = parts_of(newest)
+    # Parts that the table lacks have nothing to compare with: their rows all win, and are one per key already.
+    compared = not touched.isdisjoint(parts)
+    winning = newest
+    if compared:
+        winning = newest.alias("new").join(stored(touched).alias("old"), beaten, "left_anti").checkpoint()
+        touched = parts_of(winning)
     if touched or last < 0:
         folder = uuid.uuid4().hex
-        merged = latest_per_key(stored(touched).union(winning), [*keys, "part"], order_col, value_cols)
+        merged = latest_per_key(stored(touched).union(winning), [*keys, "part"], order_col, value_cols) if compared else winning
         merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{table}/rows/{folder}")
         parts = {**parts, **dict.fromkeys(touched, folder)}
         listed = spark.createDataFrame(sorted(parts.items()), "part string, folder string")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from feedspark.operators import trends as TR
 from feedspark.operators.trends import relative_to_anchor
 from feedspark.plans import trend_feed as Q
+from feedspark.session import checkpoint_root
+from feedspark.sources import keyed_table
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -74,6 +76,25 @@ def test_trend_upsert_rerun_leaves_table_unchanged(spark, odd_dir, tmp_path):
     assert keys.count() == keys.distinct().count()
 
 
+def test_rows_of_new_parts_are_grouped_once(spark, tmp_path, monkeypatch):
+    """Only merges into parts that the table has compare and group a second time; null keys and values merge like others."""
+    checkpoint_root(spark)
+    grouped, latest = [], keyed_table.latest_per_key
+    monkeypatch.setattr(keyed_table, "latest_per_key", lambda *args: grouped.append(args) or latest(*args))
+
+    def merge(*rows):
+        grouped.clear()
+        candidates = spark.createDataFrame(rows, "part_no int, key string, at int, value string")
+        table = keyed_table.merge_latest(str(tmp_path / "table"), candidates, ["part_no", "key"], "at", ["value"], F.col("part_no"))
+        return len(grouped), {(r.part_no, r.key): (r.at, r.value) for r in table.collect()}
+
+    first = {(1, "a"): (2, "y"), (1, None): (1, None)}
+    assert merge((1, "a", 1, "x"), (1, "a", 2, "y"), (1, "a", 2, "y"), (1, None, 1, None)) == (1, first)
+    assert merge((2, "a", 1, "z")) == (1, first | {(2, "a"): (1, "z")})
+    last = {(1, "a"): (2, "y"), (1, None): (3, "n"), (2, "a"): (1, "z"), (3, "c"): (1, "c")}
+    assert merge((1, "a", 1, "old"), (1, None, 3, "n"), (3, "c", 1, "c")) == (2, last)
+
+
 def test_trend_ingest_quarantines_rejects(spark, odd_dir, tmp_path):
     responses = spark.read.parquet(f"{odd_dir}/trend_responses.parquet")
     Q.trend_ingest_job(responses, str(tmp_path / "trend"), str(tmp_path / "quarantine"))
